@@ -61,7 +61,7 @@ def group_spellings(
 
 # Letters with no Unicode decomposition that the collation still equates with
 # a base letter or pair.
-_EXTRA_FOLDS = str.maketrans({"ø": "o", "đ": "d", "ł": "l", "ħ": "h", "æ": "ae", "œ": "oe", "ı": "i"})
+_EXTRA_FOLDS = str.maketrans({"ø": "o", "đ": "d", "ł": "l", "æ": "ae", "œ": "oe"})
 
 
 def _fold_text(value: str | None) -> str | None:
@@ -80,3 +80,16 @@ def fold_key(values: pd.Series) -> pd.Series:
     hash functions do not honour collations.
     """
     return values.map(_fold_text, na_action="ignore")
+
+
+def sql_fold(expr: str) -> str:
+    """A SQL expression (DuckDB dialect) folding ``expr`` the way the collation compares it.
+
+    Used by the reference SQL that checks the jobs: lower case, accents
+    stripped, and the letters without a decomposition mapped like the
+    collation maps them.
+    """
+    folded = f"strip_accents(lower({expr}))"
+    for letter, base in (("ß", "ss"), ("ø", "o"), ("æ", "ae"), ("œ", "oe"), ("đ", "d"), ("ł", "l")):
+        folded = f"replace({folded}, '{letter}', '{base}')"
+    return folded

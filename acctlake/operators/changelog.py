@@ -56,6 +56,11 @@ def last_writes(statements: DataFrame) -> DataFrame:
     return per_user.where(written)
 
 
+def overlay_writes(target: DataFrame, writes: DataFrame) -> DataFrame:
+    """``target`` with the last written values of :func:`last_writes` applied; unwritten columns kept."""
+    return _overlay(target, writes, "left")
+
+
 def _overlay(target: DataFrame, writes: DataFrame, how: str) -> DataFrame:
     joined = target.join(writes, "id_usuario", how)
     return joined.withColumns(

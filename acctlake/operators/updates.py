@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from acctlake.functions.collation import ci_equals, is_state
 from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal
+from acctlake.operators.ids import assign_ids, max_id
 from acctlake.operators.rules import mark_inactive_owner
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, STATE_ACTIVE, STATE_INACTIVE, USUARIO
 
@@ -64,9 +65,9 @@ def password_winners(requests: DataFrame) -> DataFrame:
     return latest_per_key(requests, "usuario_id", "seq", ["hash_password", "salt"])
 
 
-def _credentials_with_winner(creds: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
+def _credentials_with_winner(creds: DataFrame, users: DataFrame, winners: DataFrame) -> DataFrame:
     marked = mark_inactive_owner(creds, users)
-    with_req = marked.join(password_winners(requests), "usuario_id", "left")
+    with_req = marked.join(winners, "usuario_id", "left")
     blocked = is_state("estado", STATE_ACTIVE) & F.col("_owner_inactive")
     return with_req.withColumn("_applies", F.col("_new").isNotNull() & ~blocked).withColumn(
         "_blocked", F.col("_new").isNotNull() & blocked
@@ -75,7 +76,7 @@ def _credentials_with_winner(creds: DataFrame, users: DataFrame, requests: DataF
 
 def rotate_passwords(creds: DataFrame, users: DataFrame, requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Changed credential columns for credentials with a winning request not blocked by the state rule."""
-    staged = _credentials_with_winner(creds, users, requests).where("_applies")
+    staged = _credentials_with_winner(creds, users, password_winners(requests)).where("_applies")
     return staged.select(
         "id_credencial",
         "usuario_id",
@@ -90,7 +91,21 @@ def apply_password_requests(
     creds: DataFrame, users: DataFrame, requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> tuple[DataFrame, DataFrame]:
     """The whole credential table after the password requests, and the rejected requests with a reason."""
-    staged = _credentials_with_winner(creds, users, requests)
+    new_creds, blocked_users = apply_password_winners(creds, users, password_winners(requests), as_of)
+    deduped = requests.dropDuplicates(["seq"])
+    rejected_rule = deduped.join(blocked_users, "usuario_id", "left_semi").withColumn(
+        "motivo", F.lit("credencial ACTIVO de usuario INACTIVO")
+    )
+    owners = creds.select("usuario_id").distinct()
+    rejected_owner = deduped.join(owners, "usuario_id", "left_anti").withColumn("motivo", F.lit("sin credencial"))
+    return new_creds, rejected_rule.unionByName(rejected_owner)
+
+
+def apply_password_winners(
+    creds: DataFrame, users: DataFrame, winners: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
+) -> tuple[DataFrame, DataFrame]:
+    """Credentials after the winning request per owner (``usuario_id``, struct ``_new``), and blocked owners."""
+    staged = _credentials_with_winner(creds, users, winners)
     applies = F.col("_applies")
     new_creds = staged.withColumns(
         {
@@ -101,13 +116,7 @@ def apply_password_requests(
         }
     ).select(*CREDENCIAL.names)
     blocked_users = staged.where("_blocked").select("usuario_id").distinct()
-    deduped = requests.dropDuplicates(["seq"])
-    rejected_rule = deduped.join(blocked_users, "usuario_id", "left_semi").withColumn(
-        "motivo", F.lit("credencial ACTIVO de usuario INACTIVO")
-    )
-    owners = creds.select("usuario_id").distinct()
-    rejected_owner = deduped.join(owners, "usuario_id", "left_anti").withColumn("motivo", F.lit("sin credencial"))
-    return new_creds, rejected_rule.unionByName(rejected_owner)
+    return new_creds, blocked_users
 
 
 def flag_winners(requests: DataFrame) -> DataFrame:
@@ -140,26 +149,29 @@ def exhausted_requests(attempts: DataFrame) -> DataFrame:
     )
 
 
-def attempt_log(attempts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Retry warnings (one per failed attempt) and final errors (one per exhausted request)."""
+LOG_ENTRY_COLUMNS = [
+    "request_id", "id_usuario", "fecha_hora", "procedimiento", "nivel", "codigo_sql", "estado_sql", "mensaje_error",
+    "intentos",
+]
+
+
+def attempt_events(attempts: DataFrame) -> DataFrame:
+    """``(request_id, id_usuario, nivel, intentos)``: a WARN per failed attempt, an ERROR per exhausted request."""
     warns = distinct_attempts(attempts).where(F.col("failed")).select(
-        "request_id",
-        "id_usuario",
-        F.lit("WARN").alias("nivel"),
-        F.concat(F.lit(WARN_MESSAGE), F.col("attempt").cast("string")).alias("mensaje_error"),
-        F.col("attempt").cast("int").alias("intentos"),
+        "request_id", "id_usuario", F.lit("WARN").alias("nivel"), F.col("attempt").cast("int").alias("intentos")
     )
     errors = exhausted_requests(attempts).select(
-        "request_id",
-        "id_usuario",
-        F.lit("ERROR").alias("nivel"),
-        F.concat(F.lit(ERROR_MESSAGE_START), F.col("id_usuario").cast("string"), F.lit(ERROR_MESSAGE_END)).alias(
-            "mensaje_error"
-        ),
-        F.lit(MAX_ATTEMPTS).cast("int").alias("intentos"),
+        "request_id", "id_usuario", F.lit("ERROR").alias("nivel"), F.lit(MAX_ATTEMPTS).cast("int").alias("intentos")
     )
-    rows = warns.unionByName(errors)
-    return rows.select(
+    return warns.unionByName(errors)
+
+
+def log_entries(events: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Error-log rows for retry events, with the procedure's fixed code, state and messages."""
+    message = F.when(
+        F.col("nivel") == "WARN", F.concat(F.lit(WARN_MESSAGE), F.col("intentos").cast("string"))
+    ).otherwise(F.concat(F.lit(ERROR_MESSAGE_START), F.col("id_usuario").cast("string"), F.lit(ERROR_MESSAGE_END)))
+    return events.select(
         "request_id",
         "id_usuario",
         as_of_literal(as_of).alias("fecha_hora"),
@@ -167,15 +179,18 @@ def attempt_log(attempts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
         "nivel",
         F.lit(DEADLOCK_CODE).cast("int").alias("codigo_sql"),
         F.lit(DEADLOCK_STATE).alias("estado_sql"),
-        "mensaje_error",
-        "intentos",
+        message.alias("mensaje_error"),
+        F.col("intentos").cast("int").alias("intentos"),
     )
 
 
+def attempt_log(attempts: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Retry warnings (one per failed attempt) and final errors (one per exhausted request)."""
+    return log_entries(attempt_events(attempts), as_of)
+
+
 def log_rows_with_ids(entries: DataFrame, stored_log: DataFrame) -> DataFrame:
     """Give new log entries ``id_log`` values above the stored maximum, in request and attempt order."""
-    from acctlake.operators.ids import assign_ids, max_id
-
     ordered = entries.withColumn(
         "_order",
         F.col("request_id") * F.lit(8) + F.when(F.col("nivel") == "ERROR", F.lit(7)).otherwise(F.col("intentos")),
@@ -210,22 +225,28 @@ def rejected_state_requests(requests: DataFrame) -> DataFrame:
     return invalid.dropDuplicates(["seq"]).withColumn("motivo", F.lit("estado fuera del dominio"))
 
 
-def state_transitions(requests: DataFrame, users: DataFrame) -> DataFrame:
-    """Per user with an accepted request: final state and whether any request deactivated it.
+def state_aggregates(accepted: DataFrame) -> DataFrame:
+    """Per user: the last accepted state, the last INACTIVO request and the first ACTIVO request.
 
-    Requests apply in ``seq`` order. A change to INACTIVO happens exactly when
-    an INACTIVO request follows a state that is not INACTIVO: for a user that
-    starts non-inactive, any INACTIVO request; for one that starts INACTIVO, an
-    INACTIVO request after an ACTIVO one. That needs only the last request and
-    two extreme sequence numbers, all partial-aggregation friendly, so a busy
-    user's many requests never gather in one task.
+    All three are mergeable aggregates (map-side partial results), so a busy
+    user's many requests never gather in one task, and a stream can keep them
+    as running state.
     """
-    accepted = accepted_state_requests(requests, users)
-    per_user = accepted.groupBy("id_usuario").agg(
+    return accepted.groupBy("id_usuario").agg(
         F.max_by(F.col("_state"), F.col("seq")).alias("_final"),
         F.max(F.when(F.col("_state") == STATE_INACTIVE, F.col("seq"))).alias("_last_inactive"),
         F.min(F.when(F.col("_state") == STATE_ACTIVE, F.col("seq"))).alias("_first_active"),
     )
+
+
+def transitions_from(per_user: DataFrame, users: DataFrame) -> DataFrame:
+    """Final state and whether the requests deactivated the user, from :func:`state_aggregates`.
+
+    Requests apply in ``seq`` order. A change to INACTIVO happens exactly when
+    an INACTIVO request follows a state that is not INACTIVO: for a user that
+    starts non-inactive (NULL included), any INACTIVO request; for one that
+    starts INACTIVO, an INACTIVO request after an ACTIVO one.
+    """
     stored = users.select("id_usuario", "estado").dropDuplicates(["id_usuario"])
     joined = per_user.join(stored, "id_usuario")
     starts_inactive = is_state("estado", STATE_INACTIVE)
@@ -235,9 +256,20 @@ def state_transitions(requests: DataFrame, users: DataFrame) -> DataFrame:
     return joined.select("id_usuario", F.col("_final").alias("estado_final"), deactivates.alias("desactiva"))
 
 
+def state_transitions(requests: DataFrame, users: DataFrame) -> DataFrame:
+    """Per user with an accepted request: final state and whether any request deactivated it."""
+    return transitions_from(state_aggregates(accepted_state_requests(requests, users)), users)
+
+
 def apply_state_requests(users: DataFrame, creds: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Summary per user, the new usuario table and the new credential table."""
-    transitions = state_transitions(requests, users)
+    return apply_state_transitions(users, creds, state_transitions(requests, users))
+
+
+def apply_state_transitions(
+    users: DataFrame, creds: DataFrame, transitions: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Summary per user, new users and new credentials from per-user transitions."""
     deactivated = transitions.where("desactiva").select(F.col("id_usuario").alias("usuario_id"))
     cred_marked = creds.join(deactivated.withColumn("_deact", F.lit(True)), "usuario_id", "left").withColumn(
         "_deact", F.coalesce(F.col("_deact"), F.lit(False))

@@ -181,10 +181,12 @@ def create_tables(spark: SparkSession, out: str) -> None:
 def create_account_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Create the four tables empty in ``out`` and describe their declared columns.
 
-    The description is checked against the schemas read back from the new
-    tables, so a table written with other columns or types fails here.
+    Tables of the same name in ``out`` are replaced (pass ``folder`` itself to
+    recreate a database in place). The description is checked against the
+    schemas read back from the new tables, so a table written with other
+    columns or types fails here.
     """
-    out = out or folder
+    out = out or scratch_dir(spark, "create_account_tables")
     create_tables(spark, out)
     for spec in ACCOUNT_TABLES:
         read_table(spark, table_path(out, spec.name), spec)

@@ -89,7 +89,7 @@ def state_by_rule(n: Column) -> Column:
 
 def string_functions(users: DataFrame) -> DataFrame:
     """Concatenation, case mapping, slicing and digests, one row per user."""
-    distinct = users.select("id_usuario", "nombre", "apellido", "username", "email").dropDuplicates(["id_usuario"])
+    distinct = users.select("id_usuario", "nombre", "apellido", "username", "email").distinct()
     return distinct.select(
         "id_usuario",
         F.concat(F.col("nombre"), F.lit(" "), F.col("apellido")).alias("nombre_completo"),
@@ -118,7 +118,7 @@ def date_functions(creds: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> Data
 
 def numeric_and_conditional(users: DataFrame) -> DataFrame:
     """Remainders, first-match conditions and three-valued tests, one row per user."""
-    distinct = users.select("id_usuario", "apellido", "activo", "estado").dropDuplicates(["id_usuario"])
+    distinct = users.select("id_usuario", "apellido", "activo", "estado").distinct()
     n = F.col("id_usuario")
     return distinct.select(
         "id_usuario",

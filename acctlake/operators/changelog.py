@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from acctlake.operators.joins import distinct_by_key
 from acctlake.schema import USUARIO
 
 TRACKED = ("nombre", "activo")
@@ -70,13 +71,13 @@ def _overlay(target: DataFrame, writes: DataFrame, how: str) -> DataFrame:
 
 def apply_committed(base: DataFrame, changes: DataFrame) -> DataFrame:
     """Final name and flag of every stored user that a committed statement wrote."""
-    stored = base.select("id_usuario", *TRACKED).dropDuplicates(["id_usuario"])
+    stored = distinct_by_key(base.select("id_usuario", *TRACKED), "id_usuario")
     return _overlay(stored, last_writes(committed(changes)), "inner").select("id_usuario", *TRACKED)
 
 
 def snapshot_as_of(base: DataFrame, changes: DataFrame, commit_seq: int | Column) -> DataFrame:
     """Every stored user as a repeatable-read snapshot at ``commit_seq`` sees it."""
-    stored = base.select("id_usuario", *TRACKED).dropDuplicates(["id_usuario"])
+    stored = distinct_by_key(base.select("id_usuario", *TRACKED), "id_usuario")
     return _overlay(stored, last_writes(committed(changes, upto=commit_seq)), "left").select("id_usuario", *TRACKED)
 
 
@@ -128,7 +129,7 @@ def read_committed(base: DataFrame, changes: DataFrame, reads: DataFrame, bucket
     hi = int(bounds["hi"]) if bounds["hi"] is not None else 0
     width = max(1, math.ceil((hi - lo + 1) / buckets))
 
-    stored = base.select("id_usuario", *TRACKED).dropDuplicates(["id_usuario"])
+    stored = distinct_by_key(base.select("id_usuario", *TRACKED), "id_usuario")
     known_reads = reads.select("read_id", "id_usuario", "position").join(
         stored.select("id_usuario"), "id_usuario", "left_semi"
     )

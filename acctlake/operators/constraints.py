@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acctlake.functions.collation import ci, ci_equals
+from acctlake.operators.joins import distinct_by_key
 from acctlake.schema import CREDENCIAL, STATE_ACTIVE, STATE_INACTIVE, USUARIO, TableSpec
 
 VIOLATION_COLUMNS = ["table_name", "constraint_name", "row_key", "value"]
@@ -24,7 +25,7 @@ class ConstraintViolation(RuntimeError):
 
 def distinct_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per primary key value: repeated stored rows are exact copies."""
-    return df.dropDuplicates([spec.primary_key])
+    return distinct_by_key(df, spec.primary_key)
 
 
 def _explode_checks(df: DataFrame, spec: TableSpec, checks: list[tuple[str, Column, Column]]) -> DataFrame:

@@ -20,10 +20,21 @@ from acctlake.functions.expressions import instant_literal
 USER_COLUMNS = ["id_usuario", "eliminado", "username", "nombre", "apellido", "email", "fecha_registro", "activo", "estado"]
 
 
+def distinct_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """One row per key value, for tables whose rows with an equal key are exact copies.
+
+    Partitioning on the key first turns the de-duplication into a hash
+    aggregation inside each partition (``dropDuplicates`` on a key would sort,
+    since it keeps string columns in its buffers), and leaves the result
+    partitioned for a following join or grouping on the same key.
+    """
+    return df.repartition(*keys).distinct()
+
+
 def distinct_users(users: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per ``id_usuario`` (repeated rows are exact copies)."""
     picked = users if cols is None else users.select(*dict.fromkeys(["id_usuario", *cols]))
-    return picked.dropDuplicates(["id_usuario"])
+    return distinct_by_key(picked, "id_usuario")
 
 
 def user_credentials(users: DataFrame, creds: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acctlake.functions.collation import is_state, same_ci
+from acctlake.operators.joins import distinct_by_key
 from acctlake.schema import CREDENCIAL, STATE_ACTIVE, STATE_INACTIVE
 
 
@@ -54,8 +55,8 @@ def state_changed(old: str, new: str):
 
 def propagate_user_state(old_users: DataFrame, new_users: DataFrame, creds: DataFrame) -> DataFrame:
     """After update: credentials of users whose state changed to INACTIVO, before and after."""
-    old = old_users.select("id_usuario", F.col("estado").alias("_old")).dropDuplicates(["id_usuario"])
-    new = new_users.select("id_usuario", F.col("estado").alias("_new")).dropDuplicates(["id_usuario"])
+    old = distinct_by_key(old_users.select("id_usuario", F.col("estado").alias("_old")), "id_usuario")
+    new = distinct_by_key(new_users.select("id_usuario", F.col("estado").alias("_new")), "id_usuario")
     became_inactive = (
         old.join(new, "id_usuario")
         .where(state_changed("_old", "_new") & is_state("_new", STATE_INACTIVE))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from acctlake.functions.collation import ci_equals, is_state
 from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal
 from acctlake.operators.ids import assign_ids, max_id
+from acctlake.operators.joins import distinct_by_key
 from acctlake.operators.rules import mark_inactive_owner
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, STATE_ACTIVE, STATE_INACTIVE, USUARIO
 
@@ -92,7 +93,7 @@ def apply_password_requests(
 ) -> tuple[DataFrame, DataFrame]:
     """The whole credential table after the password requests, and the rejected requests with a reason."""
     new_creds, blocked_users = apply_password_winners(creds, users, password_winners(requests), as_of)
-    deduped = requests.dropDuplicates(["seq"])
+    deduped = distinct_by_key(requests, "seq")
     rejected_rule = deduped.join(blocked_users, "usuario_id", "left_semi").withColumn(
         "motivo", F.lit("credencial ACTIVO de usuario INACTIVO")
     )
@@ -126,14 +127,14 @@ def flag_winners(requests: DataFrame) -> DataFrame:
 
 def set_active_flag(users: DataFrame, requests: DataFrame) -> DataFrame:
     """Before and after flag of every stored user with a winning request."""
-    stored = users.select("id_usuario", "activo").dropDuplicates(["id_usuario"])
+    stored = distinct_by_key(users.select("id_usuario", "activo"), "id_usuario")
     return stored.join(flag_winners(requests), "id_usuario", "inner").select(
         "id_usuario", F.col("activo").alias("activo_antes"), F.col("_new.activo").alias("activo_despues")
     )
 
 
 def distinct_attempts(attempts: DataFrame) -> DataFrame:
-    return attempts.dropDuplicates(["request_id", "attempt"])
+    return distinct_by_key(attempts, "request_id", "attempt")
 
 
 def exhausted_requests(attempts: DataFrame) -> DataFrame:
@@ -222,7 +223,7 @@ def accepted_state_requests(requests: DataFrame, users: DataFrame) -> DataFrame:
 
 def rejected_state_requests(requests: DataFrame) -> DataFrame:
     invalid = requests.where(~F.coalesce(ci_equals("estado", STATE_ACTIVE) | ci_equals("estado", STATE_INACTIVE), F.lit(False)))
-    return invalid.dropDuplicates(["seq"]).withColumn("motivo", F.lit("estado fuera del dominio"))
+    return distinct_by_key(invalid, "seq").withColumn("motivo", F.lit("estado fuera del dominio"))
 
 
 def state_aggregates(accepted: DataFrame) -> DataFrame:
@@ -247,7 +248,7 @@ def transitions_from(per_user: DataFrame, users: DataFrame) -> DataFrame:
     starts non-inactive (NULL included), any INACTIVO request; for one that
     starts INACTIVO, an INACTIVO request after an ACTIVO one.
     """
-    stored = users.select("id_usuario", "estado").dropDuplicates(["id_usuario"])
+    stored = distinct_by_key(users.select("id_usuario", "estado"), "id_usuario")
     joined = per_user.join(stored, "id_usuario")
     starts_inactive = is_state("estado", STATE_INACTIVE)
     deactivates = F.when(starts_inactive, F.coalesce(F.col("_first_active") < F.col("_last_inactive"), F.lit(False))).otherwise(

@@ -282,4 +282,4 @@ SELECT old_id, new_id, conflict, count(*) OVER (PARTITION BY new_id) > 1 AS dupl
 
 def rejected_flag_requests(requests: DataFrame) -> DataFrame:
     """Flag requests refused for a NULL flag, one row per seq."""
-    return requests.where(F.col("activo").isNull()).dropDuplicates(["seq"]).withColumn("motivo", F.lit("activo NULL"))
+    return requests.where(F.col("activo").isNull()).distinct().withColumn("motivo", F.lit("activo NULL"))

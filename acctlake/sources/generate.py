@@ -137,7 +137,7 @@ def users_lacking_credential(users: DataFrame, creds: DataFrame) -> DataFrame:
     owners = creds.select(F.col("usuario_id").alias("id"))
     return (
         users.select(F.col("id_usuario").alias("id"), is_state("estado", STATE_INACTIVE).alias("inactive"))
-        .dropDuplicates(["id"])
+        .distinct()
         .join(owners, "id", "left_anti")
     )
 

@@ -152,7 +152,7 @@ def stream_flag_requests(spark: SparkSession, folder: str, out: str | None = Non
 
     run_stream(winners, out, "solicitud_activo", on_batch)
     changed = batches(spark, out, "usuario_cambios")
-    stored = users.select("id_usuario", "activo").dropDuplicates(["id_usuario"])
+    stored = users.select("id_usuario", "activo").distinct()
     if changed is None:
         return stored.select("id_usuario", F.col("activo").alias("activo_antes"), F.col("activo").alias("activo_despues")).limit(0)
     newest = newest_per_key(changed.select("id_usuario", "activo", BATCH), "id_usuario")

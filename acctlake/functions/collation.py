@@ -64,7 +64,8 @@ def group_spellings(
 _EXTRA_FOLDS = str.maketrans({"ø": "o", "đ": "d", "ł": "l", "æ": "ae", "œ": "oe"})
 
 
-def _fold_text(value: str | None) -> str | None:
+def fold_text(value: str | None) -> str | None:
+    """Plain-Python fold equal for values the collation treats as equal (for hashing and small lookups)."""
     if value is None:
         return None
     decomposed = unicodedata.normalize("NFKD", value)
@@ -79,7 +80,7 @@ def fold_key(values: pd.Series) -> pd.Series:
     Used only where a hash of the value is needed (sketches), since Spark's
     hash functions do not honour collations.
     """
-    return values.map(_fold_text, na_action="ignore")
+    return values.map(fold_text, na_action="ignore")
 
 
 def sql_fold(expr: str) -> str:

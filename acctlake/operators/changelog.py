@@ -108,25 +108,38 @@ def _long_writes(statements: DataFrame) -> DataFrame:
     ).select("id_usuario", "commit_seq", "stmt_seq", F.col("_w.col").alias("col"), F.col("_w.val").alias("val"))
 
 
-def read_committed(base: DataFrame, changes: DataFrame, reads: DataFrame, buckets: int = 1024) -> DataFrame:
+def read_committed(
+    base: DataFrame,
+    changes: DataFrame,
+    reads: DataFrame,
+    buckets: int | None = None,
+    rows_per_bucket: int = 1_000_000,
+) -> DataFrame:
     """What each read sees: per column, the last committed write at or before its position.
 
     An as-of lookup per (user, column). Partitioning a window by user alone
     would put a busy user's whole history in one task, so commit positions are
-    cut into ``buckets`` ranges of equal width and the lookup runs in two
-    bounded steps, like a parallel prefix scan:
+    cut into ranges of equal width and the lookup runs in two bounded steps,
+    like a parallel prefix scan:
 
     1. inside each (user, column, range) the reads are ordered among the writes
        and pick the last write before them in the same range;
     2. the last write of each earlier range, a per-range aggregate, is carried
-       forward with a window over at most ``2 * buckets`` rows per (user, column).
+       forward with a window over the range summaries of one (user, column).
 
-    A read that finds neither keeps the stored value.
+    Without ``buckets``, the number of ranges grows with the log (one range per
+    ``rows_per_bucket`` committed statements, at least 1024), so a range holds
+    a bounded share of even the busiest user's writes. A read that finds
+    neither keeps the stored value.
     """
     statements = committed(changes)
-    bounds = statements.agg(F.min("commit_seq").alias("lo"), F.max("commit_seq").alias("hi")).first()
+    bounds = statements.agg(
+        F.min("commit_seq").alias("lo"), F.max("commit_seq").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).first()
     lo = int(bounds["lo"]) if bounds["lo"] is not None else 0
     hi = int(bounds["hi"]) if bounds["hi"] is not None else 0
+    if buckets is None:
+        buckets = max(1024, math.ceil(int(bounds["n"]) / rows_per_bucket))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
 
     stored = distinct_by_key(base.select("id_usuario", *TRACKED), "id_usuario")

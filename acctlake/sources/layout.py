@@ -2,8 +2,9 @@
 
 Parquet has no secondary indexes. The credential table is instead written
 
-* partitioned by a normalised state (``estado_particion``: upper case, trimmed),
-  so a filter on the state reads one or two folders, and
+* partitioned by the state word each value equals ignoring case and accents
+  (``estado_particion``: ``ACTIVO``, ``INACTIVO``, or ``OTRO`` for anything
+  else), so a filter on a state reads one folder, and
 * range-partitioned and sorted on ``ultima_sesion`` inside each folder, so each
   file and row group covers a narrow time range and its min/max statistics let
   a time-range filter skip the rest.
@@ -21,16 +22,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlake.functions.collation import ci
+from acctlake.functions.collation import ci, ci_equals, fold_text
 from acctlake.functions.expressions import instant_literal
-from acctlake.schema import CREDENCIAL, TableSpec
+from acctlake.schema import CREDENCIAL, STATE_DOMAIN, TableSpec
 from acctlake.sources.tables import conform, read_table
 
 STATE_PARTITION = "estado_particion"
+OTHER_STATE = "OTRO"
 
 
 def _state_partition(col: str) -> F.Column:
-    return F.upper(F.trim(F.col(col)))
+    """The domain word the value equals under the collation, OTRO for other values, NULL for NULL."""
+    word = F.when(F.col(col).isNull(), F.lit(None).cast("string"))
+    for state in STATE_DOMAIN:
+        word = word.when(ci_equals(col, state), F.lit(state))
+    return word.otherwise(F.lit(OTHER_STATE))
+
+
+def _partition_of(state: str) -> str:
+    """The partition that holds every value equal to ``state`` ignoring case and accents."""
+    for word in STATE_DOMAIN:
+        if fold_text(word) == fold_text(state):
+            return word
+    return OTHER_STATE
 
 
 def write_clustered(
@@ -76,7 +90,7 @@ def read_clustered(
     """
     df = spark.read.parquet(path)
     if state is not None:
-        df = df.where(F.col(STATE_PARTITION).isNull() | (F.col(STATE_PARTITION) == F.upper(F.trim(F.lit(state)))))
+        df = df.where(F.col(STATE_PARTITION) == F.lit(_partition_of(state)))
         df = df.where(ci("estado") == F.lit(state))
     if lo is not None and hi is not None:
         df = df.where(F.col("ultima_sesion").between(instant_literal(lo), instant_literal(hi)))

@@ -109,9 +109,10 @@ def shared_values(df: DataFrame, key: str, col: str, collated: bool) -> DataFram
 
 def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Every member of a group of rows sharing a unique value (collated for strings)."""
-    rows = distinct_rows(df, spec)
     parts = []
     for col in spec.unique:
+        # Only the key and the value are shuffled; repeated rows are exact copies.
+        rows = distinct_by_key(df.select(spec.primary_key, col), spec.primary_key)
         shared = shared_values(rows, spec.primary_key, col, is_string_column(spec, col))
         parts.append(
             shared.select(

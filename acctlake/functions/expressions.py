@@ -25,6 +25,11 @@ def as_of_literal(as_of: dt.datetime) -> Column:
     return F.lit(as_of.replace(microsecond=0)).cast("timestamp_ntz")
 
 
+def instant_seconds(value: dt.datetime) -> int:
+    """Epoch seconds of a naive UTC wall clock."""
+    return int(value.replace(tzinfo=dt.timezone.utc).timestamp())
+
+
 def instant_literal(value: dt.datetime) -> Column:
     """A UTC instant literal (``timestamp``) from a naive UTC wall clock."""
     seconds = int(value.replace(tzinfo=dt.timezone.utc).timestamp())

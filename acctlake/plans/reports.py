@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acctlake.functions import expressions as ex
-from acctlake.functions.collation import ci, sql_fold
+from acctlake.functions.collation import ci, group_spellings, is_state, sql_fold
 from acctlake.operators import aggregates as agg
 from acctlake.operators import joins, lookups
+from acctlake.schema import STATE_ACTIVE
 from acctlake.sources.tables import read_input, table_path
 
 # Report parameters used by the account scripts.
@@ -411,3 +412,60 @@ UNION ALL SELECT 'valores_activo', count(*) FROM (SELECT DISTINCT activo FROM us
 UNION ALL SELECT 'usuarios_sin_nombre_o_apellido', count(*) FROM usuario
   WHERE nombre IS NULL OR nombre = '' OR apellido IS NULL OR apellido = ''
 """
+
+
+# ---------------------------------------------------------------- password hygiene
+
+STALE_AFTER_DAYS = 90
+
+
+def password_age_by_state(spark: SparkSession, folder: str, as_of: dt.datetime = ex.DEFAULT_AS_OF) -> DataFrame:
+    """Credentials per state and week of password age (whole weeks since the last change, as of ``as_of``).
+
+    States are grouped ignoring case and accents and shown by their smallest
+    spelling; a credential without a last change falls in week NULL. Used to
+    plan forced rotations.
+    """
+    creds = _t(spark, folder, "credencial_acceso")
+    weeks = F.floor(ex.whole_days_between(F.col("ultimo_cambio"), ex.as_of_literal(as_of)) / 7).cast("int")
+    spellings = creds.groupBy("estado", weeks.alias("semana")).agg(F.count(F.lit(1)).alias("credenciales"))
+    merged = group_spellings(spellings, ["semana"], "estado", ["credenciales"])
+    return merged.select("estado", "semana", F.col("credenciales").cast("long"))
+
+
+PASSWORD_AGE_BY_STATE_SQL = f"""
+SELECT min(estado) AS estado,
+       CAST(floor(floor((epoch(TIMESTAMP '2025-10-22 12:00:00') - epoch(ultimo_cambio)) / 86400) / 7) AS INTEGER) AS semana,
+       CAST(count(*) AS BIGINT) AS credenciales
+FROM credencial_acceso GROUP BY {sql_fold('estado')}, 2
+"""
+
+
+def stale_active_credentials(
+    spark: SparkSession, folder: str, as_of: dt.datetime = ex.DEFAULT_AS_OF, days: int = STALE_AFTER_DAYS
+) -> DataFrame:
+    """ACTIVO credentials of stored users with no login in the last ``days`` days (or none at all).
+
+    Candidates for deactivation review; ``dias_sin_sesion`` is NULL when the
+    credential never logged in.
+    """
+    creds = _t(spark, folder, "credencial_acceso")
+    users = _t(spark, folder, "usuario").select(F.col("id_usuario").alias("usuario_id"))
+    cutoff = ex.instant_literal(as_of - dt.timedelta(days=days))
+    stale = creds.where(
+        is_state("estado", STATE_ACTIVE) & (F.col("ultima_sesion").isNull() | (F.col("ultima_sesion") < cutoff))
+    )
+    idle = F.floor((F.lit(ex.instant_seconds(as_of)) - F.unix_seconds("ultima_sesion")) / ex.SECONDS_PER_DAY)
+    return stale.join(users, "usuario_id", "left_semi").select(
+        "id_credencial", "usuario_id", "ultima_sesion", idle.cast("int").alias("dias_sin_sesion")
+    )
+
+
+STALE_ACTIVE_CREDENTIALS_SQL = f"""
+SELECT id_credencial, usuario_id, ultima_sesion,
+       CAST(floor((epoch(TIMESTAMP '2025-10-22 12:00:00') - epoch(ultima_sesion)) / 86400) AS INTEGER) AS dias_sin_sesion
+FROM credencial_acceso c
+WHERE {sql_fold('estado')} = 'activo'
+  AND (ultima_sesion IS NULL OR ultima_sesion < TIMESTAMPTZ '2025-07-24 12:00:00+00')
+  AND EXISTS (SELECT 1 FROM usuario u WHERE u.id_usuario = c.usuario_id)
+"""

@@ -34,6 +34,8 @@ CASES = [
     (reports.public_users, reports.PUBLIC_USERS_SQL),
     (reports.safe_credentials, reports.SAFE_CREDENTIALS_SQL),
     (reports.consistency_report, reports.CONSISTENCY_REPORT_SQL),
+    (reports.password_age_by_state, reports.PASSWORD_AGE_BY_STATE_SQL),
+    (reports.stale_active_credentials, reports.STALE_ACTIVE_CREDENTIALS_SQL),
     (quality.null_violations, quality.NULL_VIOLATIONS_SQL),
     (quality.length_violations, quality.LENGTH_VIOLATIONS_SQL),
     (quality.primary_key_violations, quality.PRIMARY_KEY_VIOLATIONS_SQL),

@@ -289,13 +289,20 @@ def new_row_violations(rows: DataFrame, stored: DataFrame, spec: TableSpec, uniq
 
 
 def clashing_values(rows: DataFrame, stored: DataFrame, key: str, col: str) -> DataFrame:
-    """New rows (key, col) whose value equals another new row's or a stored row's, ignoring case and accents."""
+    """New rows (key, col) whose value equals another new row's or a stored row's, ignoring case and accents.
+
+    Stored values are first reduced to those equal to some new value (a semi
+    join of the stored table against the new keys, which adaptive execution
+    can broadcast when the batch is small), so the whole stored column is
+    never aggregated.
+    """
     string = dict(rows.dtypes)[col] == "string"
     k = ci(col) if string else F.col(col)
     keyed = rows.select(key, col, k.alias("_k")).where(F.col(col).isNotNull())
-    within = keyed.groupBy("_k").agg(F.countDistinct(key).alias("_n")).where("_n > 1").select("_k")
+    within = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_k")
     stored_k = stored.select((ci(col) if string else F.col(col)).alias("_k")).where(F.col("_k").isNotNull())
-    return keyed.join(within.unionByName(stored_k).distinct(), "_k", "left_semi").select(key, col)
+    stored_hits = stored_k.join(keyed.select("_k"), "_k", "left_semi")
+    return keyed.join(within.unionByName(stored_hits), "_k", "left_semi").select(key, col)
 
 
 def _append_checked(rows_path: str, spark: SparkSession, target: str, spec: TableSpec, stored: DataFrame, unique_cols) -> int:

@@ -22,8 +22,24 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.ansi.enabled": "true",
+    # Streaming state (running winners per key) lives in RocksDB on local
+    # disk and is checkpointed with each micro-batch, so it can outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+# Target size of one shuffle partition before adaptive coalescing.
+SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """A shuffle partition count for jobs reading ``input_bytes``: about 256 MiB each, at least one per core.
+
+    Adaptive execution coalesces small partitions and splits skewed ones at
+    run time, so this is an upper bound set once per cluster and data size.
+    """
+    return max(cores, -(-int(input_bytes) // SHUFFLE_PARTITION_BYTES))
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "acctlake") -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""

@@ -193,3 +193,19 @@ def test_write_table_refuses_other_columns_and_read_refuses_other_types(spark, w
         write_table(u, path, USUARIO, "create")
     write_table(u, path, USUARIO, "append")
     assert read_table(spark, path, USUARIO).count() == 2
+
+
+def test_distinct_username_estimate_within_two_percent(spark, sf001):
+    from acctlake.sources.tables import read_input
+
+    u = read_input(spark, sf001, "usuario")
+    exact = aggregates.exact_distinct_usernames(u).first()[0]
+    row = aggregates.approx_distinct_usernames(u).first()
+    assert abs(row.distinct_usernames - exact) <= 0.02 * exact
+    assert row.rows == u.count()
+
+
+def test_distinct_username_estimate_folds_case_and_accents(spark):
+    u = users(spark, [(i, name, "X", "ACTIVO", True) for i, name in
+                      enumerate(["José", "jose", "JOSÉ", "Straße", "strasse", "Søren", "soren", "ana "], start=1)])
+    assert aggregates.approx_distinct_usernames(u).first().distinct_usernames == 4

@@ -126,3 +126,11 @@ def reset_status(users: DataFrame, creds: DataFrame, user_id: int | None = None)
         creds = creds.where(F.col("usuario_id") == F.lit(user_id))
     pairs = joined_pairs(users, creds, ["nombre", "apellido", "email"], ["requiere_reset"])
     return pairs.select("id_usuario", "nombre", "apellido", "email", "requiere_reset")
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    """Positional union keeping duplicates; column names come from the first input."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.union(df)
+    return out

@@ -341,6 +341,39 @@ def run_bulk_load(spark: SparkSession, target: str, n: int, as_of: dt.datetime)
     return users_path, added_users, added_creds
 
 
+def insert_rows(
+    spark: SparkSession,
+    target: str,
+    rows: DataFrame,
+    spec: TableSpec,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    order_by: str | None = None,
+    parents: DataFrame | None = None,
+) -> DataFrame:
+    """``INSERT`` into table ``spec.name`` of ``target``: defaults, new ids, row rules, checks, append.
+
+    Omitted columns get their defaults; without a primary key column the rows
+    get new ids above the stored maximum in ``order_by`` order. Credentials
+    pass the insert rule against ``parents`` (the users) and the owner-key
+    check. Every check runs on the staged rows before anything is written, and
+    one violation refuses the whole batch. Returns the appended rows.
+    """
+    stored = _t(spark, target, spec.name)
+    staged = apply_defaults_to(rows, spec, as_of)
+    key = spec.primary_key
+    if key not in rows.columns:
+        staged = assign_ids(staged.drop(key), max_id(stored, key), key, order_by or rows.columns[0])
+    if spec.name == CREDENCIAL.name and parents is not None:
+        staged = coerce_credential_state(staged, parents)
+    path = _stage(staged.select(*spec.names), spark, f"insert-{spec.name}")
+    if spec.name == CREDENCIAL.name and parents is not None:
+        cons.require_valid(
+            cons.foreign_key_violations(spark.read.parquet(path), parents, CREDENCIAL), f"insert into {spec.name}"
+        )
+    _append_checked(path, spark, target, spec, stored, spec.unique)
+    return spark.read.parquet(path)
+
+
 def bulk_load_accounts(
     spark: SparkSession,
     folder: str,

@@ -153,3 +153,16 @@ def generate_credentials(
     base = max_id(creds, "id_credencial") if base_id is None else base_id
     with_ids = assign_ids(lacking, base, "id_credencial", "id")
     return credential_columns(with_ids, as_of).select(*CREDENCIAL.names)
+
+
+def assign_cyclic(df: DataFrame, dictionary: DataFrame, n_col: str, value_col: str) -> DataFrame:
+    """Attach dictionary entry ``(n - 1) % size + 1`` to each row as ``value_col``.
+
+    ``dictionary`` holds (1-based ``id``, ``value``) rows; it is a fixed list
+    of names, so broadcasting it is bounded by construction. Its size is read
+    once from the dictionary itself.
+    """
+    size = dictionary.count()
+    keyed = df.withColumn("_entry", cyclic_index(F.col(n_col), size).cast("long"))
+    entries = dictionary.select(F.col("id").alias("_entry"), F.col("value").alias(value_col))
+    return keyed.join(F.broadcast(entries), "_entry", "left").drop("_entry")

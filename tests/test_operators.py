@@ -209,3 +209,34 @@ def test_distinct_username_estimate_folds_case_and_accents(spark):
     u = users(spark, [(i, name, "X", "ACTIVO", True) for i, name in
                       enumerate(["José", "jose", "JOSÉ", "Straße", "strasse", "Søren", "soren", "ana "], start=1)])
     assert aggregates.approx_distinct_usernames(u).first().distinct_usernames == 4
+
+
+def test_assign_cyclic_and_union_all(spark):
+    from acctlake.operators.joins import union_all
+
+    numbers = generate.number_series(spark, 45)
+    named = generate.assign_cyclic(numbers, generate.name_dictionary(spark, generate.FIRST_NAMES), "n", "nombre")
+    got = {r.n: r.nombre for r in named.collect()}
+    assert got[1] == "Ana" and got[21] == "Ana" and got[20] == "Gabriel" and got[42] == "Juan"
+    a = spark.createDataFrame([(1, "x")], "a long, b string")
+    b = spark.createDataFrame([(1, "x"), (2, "y")], "c long, d string")
+    both = union_all(a, b)
+    assert both.columns == ["a", "b"] and both.count() == 3
+
+
+def test_insert_rows_is_all_or_nothing(spark, workdir):
+    from acctlake.operators.constraints import ConstraintViolation
+    from acctlake.plans.loads import insert_rows
+
+    db = f"{workdir}/db"
+    write_table(users(spark, [(1, "ana", "X", "ACTIVO", True)]), f"{db}/usuario.parquet", USUARIO, "create")
+    good = spark.createDataFrame([(1, "luis", "N", "L", "luis@x.test")],
+                                 "seq long, username string, nombre string, apellido string, email string")
+    added = insert_rows(spark, db, good, USUARIO, T0, order_by="seq").collect()
+    assert [(r.id_usuario, r.activo, r.estado, r.eliminado) for r in added] == [(2, True, "ACTIVO", False)]
+    # Made-up batch: the second row repeats a stored username in other case and accents.
+    bad = spark.createDataFrame([(2, "sol", "S", "R", "sol@x.test"), (3, "ÁNA", "A", "B", "a2@x.test")],
+                                "seq long, username string, nombre string, apellido string, email string")
+    with pytest.raises(ConstraintViolation):
+        insert_rows(spark, db, bad, USUARIO, T0, order_by="seq")
+    assert read_table(spark, f"{db}/usuario.parquet", USUARIO).count() == 2

@@ -19,6 +19,7 @@ from acctlake.functions.collation import ci, group_spellings, is_state, sql_fold
 from acctlake.operators import aggregates as agg
 from acctlake.operators import joins, lookups
 from acctlake.schema import STATE_ACTIVE
+from acctlake.session import scratch_dir
 from acctlake.sources.tables import read_input, table_path
 
 # Report parameters used by the account scripts.
@@ -341,7 +342,7 @@ FIND_BY_SURNAME_SQL = f"SELECT * FROM usuario WHERE {sql_fold('apellido')} = '{S
 
 
 def public_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The public user view; with ``out``, also published as a table holding only its columns."""
+    """The public user view, also published to ``out`` as a table holding only its columns."""
     view = lookups.public_users(_t(spark, folder, "usuario"))
     return _publish(spark, view, out, "v_usuarios_publico")
 
@@ -350,7 +351,7 @@ PUBLIC_USERS_SQL = "SELECT id_usuario, username, nombre, apellido, email, activo
 
 
 def safe_credentials(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """The non-sensitive credential view; with ``out``, also published as a table."""
+    """The non-sensitive credential view, also published to ``out`` as a table."""
     view = lookups.safe_credentials(_t(spark, folder, "credencial_acceso"))
     return _publish(spark, view, out, "v_credenciales_no_sensible")
 
@@ -359,10 +360,9 @@ SAFE_CREDENTIALS_SQL = "SELECT usuario_id, estado, ultima_sesion, ultimo_cambio,
 
 
 def _publish(spark: SparkSession, view: DataFrame, out: str | None, name: str) -> DataFrame:
-    """Register the view for SQL users and, with ``out``, write it as a table consumers can read."""
+    """Register the view for SQL users and write it as a table consumers can read (holding only its columns)."""
     view.createOrReplaceTempView(name)
-    if out is None:
-        return view
+    out = out or scratch_dir(spark, name)
     path = table_path(out, name)
     view.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

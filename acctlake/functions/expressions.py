@@ -21,8 +21,8 @@ SECONDS_PER_DAY = 86400
 
 
 def as_of_literal(as_of: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal, whole seconds."""
-    return F.lit(as_of.replace(microsecond=0)).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, whole seconds, independent of any time zone setting."""
+    return F.lit(as_of.replace(microsecond=0, tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def instant_seconds(value: dt.datetime) -> int:

@@ -11,12 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from acctlake.functions.collation import sql_fold
 from acctlake.functions.expressions import DEFAULT_AS_OF
 from acctlake.operators import cascade, rules, updates
-from acctlake.operators.constraints import ConstraintViolation
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, USUARIO
 from acctlake.session import scratch_dir
 from acctlake.sources.tables import read_input, table_path, write_table
@@ -263,12 +261,6 @@ def cascade_rekey(spark: SparkSession, folder: str, out: str | None = None) -> D
     return plan
 
 
-def require_unique_ids(plan: DataFrame) -> None:
-    """Raise when an id change would leave two users with one id."""
-    if plan.where("duplicate").limit(1).count():
-        raise ConstraintViolation("id change refused: some new ids would be held by two users")
-
-
 CASCADE_REKEY_SQL = """
 WITH m AS (SELECT old_id, count(DISTINCT new_id) AS targets, min(new_id) AS target FROM mapa_ids GROUP BY old_id),
 p AS (
@@ -279,7 +271,3 @@ p AS (
 SELECT old_id, new_id, conflict, count(*) OVER (PARTITION BY new_id) > 1 AS duplicate FROM p
 """
 
-
-def rejected_flag_requests(requests: DataFrame) -> DataFrame:
-    """Flag requests refused for a NULL flag, one row per seq."""
-    return requests.where(F.col("activo").isNull()).distinct().withColumn("motivo", F.lit("activo NULL"))

@@ -85,3 +85,28 @@ def test_job_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), odd, sql)
+
+
+TIME_CASES = [
+    (reports.date_functions, reports.DATE_FUNCTIONS_SQL),
+    (reports.logins_by_state, reports.LOGINS_BY_STATE_SQL),
+    (reports.logins_by_day_and_state, reports.LOGINS_BY_DAY_AND_STATE_SQL),
+    (reports.logins_between, reports.LOGINS_BETWEEN_SQL),
+    (reports.password_age_by_state, reports.PASSWORD_AGE_BY_STATE_SQL),
+    (reports.stale_active_credentials, reports.STALE_ACTIVE_CREDENTIALS_SQL),
+    (maintenance.rotate_passwords, maintenance.ROTATE_PASSWORDS_SQL),
+    (loads.apply_defaults, loads.APPLY_DEFAULTS_SQL),
+    (loads.generate_users, loads.GENERATE_USERS_SQL),
+    (loads.generate_credentials, loads.GENERATE_CREDENTIALS_SQL),
+    (loads.entry_latest_changes, loads.ENTRY_LATEST_CHANGES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", TIME_CASES, ids=[c[0].__name__ for c in TIME_CASES])
+def test_time_results_do_not_depend_on_the_session_zone(spark, sf001, job, sql):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        assert_same_rows(job(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

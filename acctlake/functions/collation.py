@@ -12,10 +12,8 @@ from __future__ import annotations
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 COLLATION = "UNICODE_CI_AI"
 
@@ -61,26 +59,59 @@ def group_spellings(
 
 # Letters with no Unicode decomposition that the collation still equates with
 # a base letter or pair.
-_EXTRA_FOLDS = str.maketrans({"ø": "o", "đ": "d", "ł": "l", "æ": "ae", "œ": "oe"})
+_EXTRA_FOLDS = {"ø": "o", "đ": "d", "ł": "l", "ħ": "h", "ŧ": "t", "ß": "ss", "æ": "ae", "œ": "oe", "ĳ": "ij"}
 
 
 def fold_text(value: str | None) -> str | None:
-    """Plain-Python fold equal for values the collation treats as equal (for hashing and small lookups)."""
+    """Plain-Python fold equal for values the collation treats as equal (for small lookups)."""
     if value is None:
         return None
-    decomposed = unicodedata.normalize("NFKD", value)
+    decomposed = unicodedata.normalize("NFKD", value.lower())
     stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return stripped.casefold().translate(_EXTRA_FOLDS)
-
+    return "".join(_EXTRA_FOLDS.get(ch, ch) for ch in stripped)
+
+
+def _accent_table() -> tuple[str, str]:
+    """Lower-case Latin letters U+00C0 to U+024F mapped to their base letter, by canonical decomposition."""
+    source, target = [], []
+    for code in range(0x00C0, 0x0250):
+        letter = chr(code)
+        if letter != letter.lower():
+            continue
+        base = "".join(c for c in unicodedata.normalize("NFKD", letter) if not unicodedata.combining(c))
+        if len(base) == 1 and base != letter:
+            source.append(letter)
+            target.append(base)
+    for letter, base in _EXTRA_FOLDS.items():
+        if len(base) == 1 and letter not in source:
+            source.append(letter)
+            target.append(base)
+    return "".join(source), "".join(target)
+
+
+_ACCENTED, _BASES = _accent_table()
+
+
+def fold(col: str | Column) -> Column:
+    """A plain string equal for any two values the collation treats as equal (Latin scripts).
+
+    Lower case, accents and combining marks removed, and the letters without a
+    decomposition mapped to their base (``ß`` to ``ss``). It may also equate
+    values the collation keeps apart, so it serves as a hash key that groups
+    candidates; the exact comparison stays with :func:`ci`. Built-in
+    expressions only, so it runs inside code generation.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    folded = F.regexp_replace(F.translate(F.lower(c), _ACCENTED, _BASES), r"\p{M}+", "")
+    for letter, base in _EXTRA_FOLDS.items():
+        if len(base) > 1:
+            folded = F.replace(folded, F.lit(letter), F.lit(base))
+    return folded
 
-@F.pandas_udf(StringType())
-def fold_key(values: pd.Series) -> pd.Series:
-    """A plain string that is equal for values the collation treats as equal.
 
-    Used only where a hash of the value is needed (sketches), since Spark's
-    hash functions do not honour collations.
-    """
-    return values.map(fold_text, na_action="ignore")
+def ci_match(a: str | Column, b: str | Column) -> Column:
+    """Exact collated equality as a join filter (FALSE for NULL), kept out of the join keys."""
+    return F.coalesce(ci(a) == ci(b), F.lit(False))
 
 
 def sql_fold(expr: str) -> str:

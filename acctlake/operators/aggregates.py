@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acctlake.functions.collation import ci, fold_key, group_spellings
+from acctlake.functions.collation import ci, fold, group_spellings
 from acctlake.functions.expressions import instant_literal, utc_day
 
 
@@ -103,11 +103,11 @@ def approx_distinct_usernames(users: DataFrame, rsd: float = 0.005) -> DataFrame
     """HyperLogLog++ estimate of distinct usernames ignoring case and accents, and the exact row count.
 
     Spark's hashes ignore collations, so the sketch hashes a folded spelling
-    that is equal for values the collation equates. No shuffle: each task
-    keeps one sketch and the final merge combines them.
+    (built-in expressions) that is equal for values the collation equates. No
+    shuffle: each task keeps one sketch and the final merge combines them.
     """
     return users.agg(
-        F.approx_count_distinct(fold_key(F.col("username")), rsd).cast("double").alias("distinct_usernames"),
+        F.approx_count_distinct(fold("username"), rsd).cast("double").alias("distinct_usernames"),
         F.count(F.lit(1)).alias("rows"),
     )
 

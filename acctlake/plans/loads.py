@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlake.functions.collation import ci, sql_fold
+from acctlake.functions.collation import ci_match, fold, sql_fold
 from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal
 from acctlake.operators import constraints as cons
 from acctlake.operators.ids import assign_ids, max_id
@@ -291,18 +291,22 @@ def new_row_violations(rows: DataFrame, stored: DataFrame, spec: TableSpec, uniq
 def clashing_values(rows: DataFrame, stored: DataFrame, key: str, col: str) -> DataFrame:
     """New rows (key, col) whose value equals another new row's or a stored row's, ignoring case and accents.
 
-    Stored values are first reduced to those equal to some new value (a semi
-    join of the stored table against the new keys, which adaptive execution
-    can broadcast when the batch is small), so the whole stored column is
-    never aggregated.
+    Repeats inside the batch use the blocked check of
+    :func:`acctlake.operators.constraints.shared_values`. Stored values are
+    reduced to distinct spellings and matched to the batch on a plain folded
+    key with the exact collated comparison as the join filter, so the stored
+    column is never sorted under the collation.
     """
     string = dict(rows.dtypes)[col] == "string"
-    k = ci(col) if string else F.col(col)
-    keyed = rows.select(key, col, k.alias("_k")).where(F.col(col).isNotNull())
-    within = keyed.groupBy("_k").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_k")
-    stored_k = stored.select((ci(col) if string else F.col(col)).alias("_k")).where(F.col("_k").isNotNull())
-    stored_hits = stored_k.join(keyed.select("_k"), "_k", "left_semi")
-    return keyed.join(within.unionByName(stored_hits), "_k", "left_semi").select(key, col)
+    within = cons.shared_values(rows, key, col, collated=string)
+    keyed = rows.select(key, col).where(F.col(col).isNotNull())
+    spellings = stored.select(F.col(col).alias("_sv")).where(F.col("_sv").isNotNull()).distinct()
+    if string:
+        cond = (fold(col) == fold("_sv")) & ci_match(col, "_sv")
+    else:
+        cond = F.col(col) == F.col("_sv")
+    stored_hits = keyed.join(spellings, cond, "left_semi")
+    return within.unionByName(stored_hits).distinct()
 
 
 def _append_checked(rows_path: str, spark: SparkSession, target: str, spec: TableSpec, stored: DataFrame, unique_cols) -> int:

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlake.functions.collation import ci, is_state
+from acctlake.functions.collation import ci_match, fold, is_state
 from acctlake.functions.expressions import (
     DEFAULT_AS_OF,
     SECONDS_PER_DAY,
@@ -94,13 +94,21 @@ def user_rows(series: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF, n_col: str
 
 
 def not_stored(candidates: DataFrame, stored_users: DataFrame) -> DataFrame:
-    """Candidates whose username equals no stored username ignoring case and accents."""
-    stored_keys = stored_users.select(ci("username").alias("_uk"))
-    return (
-        candidates.withColumn("_uk", ci("username"))
-        .join(stored_keys, "_uk", "left_anti")
-        .drop("_uk")
+    """Candidates whose username equals no stored username ignoring case and accents.
+
+    The anti-join is a hash join on a plain folded key, with the exact collated
+    comparison as its filter; stored usernames are reduced to distinct
+    spellings first, so a username repeated by many stored rows is matched once.
+    """
+    stored = (
+        stored_users.select(F.col("username").alias("_su"))
+        .where(F.col("_su").isNotNull())
+        .distinct()
+        .withColumn("_sf", fold("_su"))
     )
+    keyed = candidates.withColumn("_cf", fold("username"))
+    matched = (F.col("_cf") == F.col("_sf")) & ci_match("username", "_su")
+    return keyed.join(stored, matched, "left_anti").drop("_cf")
 
 
 def generate_users(

@@ -110,8 +110,14 @@ def fold(col: str | Column) -> Column:
 
 
 def ci_match(a: str | Column, b: str | Column) -> Column:
-    """Exact collated equality as a join filter (FALSE for NULL), kept out of the join keys."""
-    return F.coalesce(ci(a) == ci(b), F.lit(False))
+    """Exact collated equality as a join filter (FALSE for NULL), kept out of the join keys.
+
+    Byte-equal strings short-circuit, so the collation (an ICU comparison per
+    pair) only runs for pairs that fold alike but are spelled differently.
+    """
+    ca = F.col(a) if isinstance(a, str) else a
+    cb = F.col(b) if isinstance(b, str) else b
+    return F.coalesce((ca == cb) | (ci(ca) == ci(cb)), F.lit(False))
 
 
 def sql_fold(expr: str) -> str:

@@ -2,7 +2,7 @@
 
 Each job takes a Spark session and the folder holding the tables
 (``<folder>/<table>.parquet``) and returns a lazy DataFrame. Parameters
-default to the values the account scripts use. The ``*_SQL`` constants state
+default to the standard report settings. The ``*_SQL`` constants state
 the same result in plain SQL over views named like the tables; the test suite
 runs them in DuckDB and compares.
 """
@@ -22,7 +22,7 @@ from acctlake.schema import STATE_ACTIVE
 from acctlake.session import scratch_dir
 from acctlake.sources.tables import read_input, table_path
 
-# Report parameters used by the account scripts.
+# Default report settings: login window, state-count day and threshold, lookups.
 LOGIN_RANGE = (dt.datetime(2025, 5, 15, 4, 24, 0), dt.datetime(2025, 5, 15, 6, 25, 0))
 STATE_DAY = (dt.datetime(2025, 5, 20, 0, 0, 0), dt.datetime(2025, 5, 20, 23, 59, 59))
 STATE_THRESHOLD = 273

@@ -11,8 +11,10 @@ applied where values are compared, so scans still push plain filters down.
 from __future__ import annotations
 
 import unicodedata
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COLLATION = "UNICODE_CI_AI"
@@ -57,56 +59,64 @@ def group_spellings(
     return grouped.select(*keys, F.col(collated).cast("string").alias(collated), *sums)
 
 
-# Letters with no Unicode decomposition that the collation still equates with
-# a base letter or pair.
-_EXTRA_FOLDS = {"ø": "o", "đ": "d", "ł": "l", "ħ": "h", "ŧ": "t", "ß": "ss", "æ": "ae", "œ": "oe", "ĳ": "ij"}
+# Letters that the collation equates with several letters, although Unicode does not decompose them.
+_PAIRS = {"ß": "ss", "æ": "ae", "œ": "oe", "ʣ": "dz"}
+# Ideographs and Hangul syllables have no case or accents; each is equal to itself only.
+_PLAIN_RANGES = ((0x3400, 0xA000), (0xAC00, 0xD7A4), (0x17000, 0x18D00), (0x20000, 0xE0000))
 
 
-def fold_text(value: str | None) -> str | None:
-    """Plain-Python fold equal for values the collation treats as equal (for small lookups)."""
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", value.lower())
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
-    return "".join(_EXTRA_FOLDS.get(ch, ch) for ch in stripped)
+def _letters() -> list[str]:
+    """Every assigned letter that may equal another one."""
+    codes = (c for c in range(0x80, 0xE0000) if not any(lo <= c < hi for lo, hi in _PLAIN_RANGES))
+    return [chr(c) for c in codes if unicodedata.category(chr(c))[0] == "L"]
 
 
-def _accent_table() -> tuple[str, str]:
-    """Lower-case Latin letters U+00C0 to U+024F mapped to their base letter, by canonical decomposition."""
-    source, target = [], []
-    for code in range(0x00C0, 0x0250):
-        letter = chr(code)
-        if letter != letter.lower():
-            continue
-        base = "".join(c for c in unicodedata.normalize("NFKD", letter) if not unicodedata.combining(c))
-        if len(base) == 1 and base != letter:
-            source.append(letter)
-            target.append(base)
-    for letter, base in _EXTRA_FOLDS.items():
-        if len(base) == 1 and letter not in source:
-            source.append(letter)
-            target.append(base)
-    return "".join(source), "".join(target)
+def expand_letter(letter: str) -> str:
+    """The letters that a ligature or accented letter consists of, without combining marks."""
+    parts = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", letter).casefold())
+    return "".join(_PAIRS.get(c, c) for c in parts if not unicodedata.category(c).startswith("M") and not c.isspace())
 
 
-_ACCENTED, _BASES = _accent_table()
+@lru_cache(maxsize=1)
+def _letter_tables() -> tuple[str, str, str]:
+    """Letters and, at the same places, the one that stands for all equal ones; and the ligatures as ``letter:parts``.
+
+    The classes come from the collation itself: one small job groups all
+    letters under it, so the key agrees with it for every script.
+    """
+    spark = SparkSession.active()
+    letters = _letters()
+    parts = {letter: expand_letter(letter) for letter in letters}
+    long = {letter: whole for letter, whole in parts.items() if len(whole) > 1}
+    rows = spark.createDataFrame(pd.DataFrame({"letter": [*map(chr, range(97, 123)), *letters]}))
+    groups = rows.groupBy(ci("letter")).agg(F.collect_list("letter")).collect()
+    equal = {}
+    for _, group in groups:
+        # Some letters only seem to be ligatures: the collation ignores their second part.
+        if single := [letter.lower() for letter in group if letter not in long]:
+            equal |= dict.fromkeys(group, min(single, key=lambda x: (len(x), x)))
+            for letter in group:
+                long.pop(letter, None)
+    source = [letter for letter, base in equal.items() if letter != base]
+    return "".join(source), "".join(equal[letter] for letter in source), ",".join(f"{k}:{v}" for k, v in long.items())
 
 
 def fold(col: str | Column) -> Column:
-    """A plain string equal for any two values the collation treats as equal (Latin scripts).
+    """A plain string that is equal for any two values the collation treats as equal.
 
-    Lower case, accents and combining marks removed, and the letters without a
-    decomposition mapped to their base (``ß`` to ``ss``). It may also equate
-    values the collation keeps apart, so it serves as a hash key that groups
-    candidates; the exact comparison stays with :func:`ci`. Built-in
-    expressions only, so it runs inside code generation.
+    Ligatures are written out, combining marks dropped and each letter replaced
+    by the one that stands for its class. It may also equate values that the
+    collation keeps apart, so it serves as a hash key that groups candidates;
+    the exact comparison stays with :func:`ci`. Built-in expressions only.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    folded = F.regexp_replace(F.translate(F.lower(c), _ACCENTED, _BASES), r"\p{M}+", "")
-    for letter, base in _EXTRA_FOLDS.items():
-        if len(base) > 1:
-            folded = F.replace(folded, F.lit(letter), F.lit(base))
-    return folded
+    c = F.lower(F.col(col) if isinstance(col, str) else col)
+    source, target, long = _letter_tables()
+    for letter, parts in _PAIRS.items():
+        c = F.replace(c, F.lit(letter), F.lit(parts))
+    ligatures = "[" + "".join(pair[0] for pair in long.split(",") if pair[0] not in _PAIRS) + "]"
+    table = F.str_to_map(F.lit(long), F.lit(","), F.lit(":"))
+    spelled = F.array_join(F.transform(F.split(c, ""), lambda x: F.coalesce(F.try_element_at(table, x), x)), "")
+    return F.regexp_replace(F.translate(F.when(c.rlike(ligatures), spelled).otherwise(c), source, target), r"\p{M}+", "")
 
 
 def ci_match(a: str | Column, b: str | Column) -> Column:

@@ -21,8 +21,8 @@ SECONDS_PER_DAY = 86400
 
 
 def as_of_literal(as_of: dt.datetime) -> Column:
-    """A ``timestamp_ntz`` literal, whole seconds, independent of any time zone setting."""
-    return F.lit(as_of.replace(microsecond=0, tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal, independent of any time zone setting."""
+    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def instant_seconds(value: dt.datetime) -> int:
@@ -32,8 +32,8 @@ def instant_seconds(value: dt.datetime) -> int:
 
 def instant_literal(value: dt.datetime) -> Column:
     """A UTC instant literal (``timestamp``) from a naive UTC wall clock."""
-    seconds = int(value.replace(tzinfo=dt.timezone.utc).timestamp())
-    return F.timestamp_seconds(F.lit(seconds))
+    since = value.replace(tzinfo=dt.timezone.utc) - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return F.timestamp_micros(F.lit(since // dt.timedelta(microseconds=1)))
 
 
 def minus_days(ts: Column, days: Column | int) -> Column:
@@ -68,8 +68,14 @@ def date_plus_seconds(day: Column, seconds: Column) -> Column:
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
-    """Whole days from ``start`` to ``end`` (wall clocks), rounded down."""
-    return F.floor((wall_seconds(end) - wall_seconds(start)) / SECONDS_PER_DAY).cast("int")
+    """Whole days from ``start`` to ``end`` (wall clocks), rounded down to the microsecond."""
+    days = F.date_diff(F.to_date(end), F.to_date(start))
+    return (days - F.when(_time_of_day(end) < _time_of_day(start), 1).otherwise(0)).cast("int")
+
+
+def _time_of_day(ts: Column) -> Column:
+    """The time since midnight of a wall clock, as an interval."""
+    return ts - F.to_date(ts).cast("timestamp_ntz")
 
 
 def sha256_upper(text: Column) -> Column:

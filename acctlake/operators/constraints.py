@@ -29,6 +29,7 @@ def distinct_rows(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _explode_checks(df: DataFrame, spec: TableSpec, checks: list[tuple[str, Column, Column]]) -> DataFrame:
+    """One row per broken check and key, found in the scan; only these rows are shuffled to drop repeats."""
     items = [
         F.when(cond, F.struct(F.lit(name).alias("constraint_name"), value.cast("string").alias("value")))
         for name, cond, value in checks
@@ -40,7 +41,7 @@ def _explode_checks(df: DataFrame, spec: TableSpec, checks: list[tuple[str, Colu
     found = df.select(
         F.col(spec.primary_key).cast("long").alias("row_key"),
         F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_v"),
-    )
+    ).distinct()
     return found.select(
         F.lit(spec.name).alias("table_name"), F.col("_v.constraint_name"), "row_key", F.col("_v.value")
     )
@@ -65,22 +66,20 @@ def check_checks(spec: TableSpec) -> list[tuple[str, Column, Column]]:
 
 
 def null_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return _explode_checks(distinct_rows(df, spec), spec, not_null_checks(spec))
+    return _explode_checks(df, spec, not_null_checks(spec))
 
 
 def length_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return _explode_checks(distinct_rows(df, spec), spec, length_checks(spec))
+    return _explode_checks(df, spec, length_checks(spec))
 
 
 def check_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    return _explode_checks(distinct_rows(df, spec), spec, check_checks(spec))
+    return _explode_checks(df, spec, check_checks(spec))
 
 
 def row_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     """NOT NULL, length and domain checks of one table in one scan."""
-    return _explode_checks(
-        distinct_rows(df, spec), spec, not_null_checks(spec) + length_checks(spec) + check_checks(spec)
-    )
+    return _explode_checks(df, spec, not_null_checks(spec) + length_checks(spec) + check_checks(spec))
 
 
 def primary_key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -64,6 +64,8 @@ def filter_between(df: DataFrame, col: str, lo, hi) -> DataFrame:
 def logins_between(users: DataFrame, creds: DataFrame, lo: dt.datetime, hi: dt.datetime) -> DataFrame:
     """Names and last-login times of credentials whose last login lies in [lo, hi] (UTC)."""
     in_range = filter_between(creds, "ultima_sesion", instant_literal(lo), instant_literal(hi))
+    # Only users with a login in the range are de-duplicated.
+    users = users.join(in_range.select(F.col("usuario_id").alias("id_usuario")), "id_usuario", "left_semi")
     pairs = joined_pairs(users, in_range, ["nombre", "apellido"], ["id_credencial", "ultima_sesion"])
     return pairs.select("id_credencial", "nombre", "apellido", "ultima_sesion")
 

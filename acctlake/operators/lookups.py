@@ -62,12 +62,20 @@ def latest_password_changes(users: DataFrame, creds: DataFrame, k: int = 10) ->
     """The k newest password changes, NULLs last, ties by user id then credential id.
 
     ``orderBy`` next to ``limit`` plans as a top-k (TakeOrderedAndProject):
-    each task keeps k rows and no full sort happens.
+    each task keeps k rows and no full sort happens. Names are fetched for the
+    k changes only.
     """
-    pairs = joined_pairs(users, creds, ["nombre", "apellido"], ["id_credencial", "ultimo_cambio"])
+    newest = [F.col("ultimo_cambio").desc_nulls_last(), F.col("id_usuario").asc(), F.col("id_credencial").asc()]
+    changes = creds.select(F.col("usuario_id").alias("id_usuario"), "id_credencial", "ultimo_cambio")
+    top = changes.join(users.select("id_usuario"), "id_usuario", "left_semi").orderBy(*newest).limit(k)
+    # k rows, so safe to broadcast.
+    names = users.select("id_usuario", "nombre", "apellido").join(
+        F.broadcast(top.select("id_usuario")), "id_usuario", "left_semi"
+    ).distinct()
     return (
-        pairs.select("id_usuario", "id_credencial", "nombre", "apellido", "ultimo_cambio")
-        .orderBy(F.col("ultimo_cambio").desc_nulls_last(), F.col("id_usuario").asc(), F.col("id_credencial").asc())
+        F.broadcast(top).join(names, "id_usuario")
+        .select("id_usuario", "id_credencial", "nombre", "apellido", "ultimo_cambio")
+        .orderBy(*newest)
         .limit(k)
     )
 

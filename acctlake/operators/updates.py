@@ -70,9 +70,7 @@ def _credentials_with_winner(creds: DataFrame, users: DataFrame, winners: DataFr
     marked = mark_inactive_owner(creds, users)
     with_req = marked.join(winners, "usuario_id", "left")
     blocked = is_state("estado", STATE_ACTIVE) & F.col("_owner_inactive")
-    return with_req.withColumn("_applies", F.col("_new").isNotNull() & ~blocked).withColumn(
-        "_blocked", F.col("_new").isNotNull() & blocked
-    )
+    return with_req.withColumn("_applies", F.col("_new").isNotNull() & ~blocked)
 
 
 def rotate_passwords(creds: DataFrame, users: DataFrame, requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -92,23 +90,31 @@ def apply_password_requests(
     creds: DataFrame, users: DataFrame, requests: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> tuple[DataFrame, DataFrame]:
     """The whole credential table after the password requests, and the rejected requests with a reason."""
-    new_creds, blocked_users = apply_password_winners(creds, users, password_winners(requests), as_of)
+    return apply_password_winners(creds, users, password_winners(requests), as_of), rejected_password_requests(
+        creds, users, requests
+    )
+
+
+def rejected_password_requests(creds: DataFrame, users: DataFrame, requests: DataFrame) -> DataFrame:
+    """Requests, each once, whose user has no credential or one that the state rule keeps from changing."""
     deduped = distinct_by_key(requests, "seq")
+    marked = mark_inactive_owner(creds.select("usuario_id", "estado"), users)
+    blocked_users = marked.where(is_state("estado", STATE_ACTIVE) & F.col("_owner_inactive")).select("usuario_id")
     rejected_rule = deduped.join(blocked_users, "usuario_id", "left_semi").withColumn(
         "motivo", F.lit("credencial ACTIVO de usuario INACTIVO")
     )
     owners = creds.select("usuario_id").distinct()
     rejected_owner = deduped.join(owners, "usuario_id", "left_anti").withColumn("motivo", F.lit("sin credencial"))
-    return new_creds, rejected_rule.unionByName(rejected_owner)
+    return rejected_rule.unionByName(rejected_owner)
 
 
 def apply_password_winners(
     creds: DataFrame, users: DataFrame, winners: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
-) -> tuple[DataFrame, DataFrame]:
-    """Credentials after the winning request per owner (``usuario_id``, struct ``_new``), and blocked owners."""
+) -> DataFrame:
+    """Credentials after the winning request per owner (``usuario_id``, struct ``_new``)."""
     staged = _credentials_with_winner(creds, users, winners)
     applies = F.col("_applies")
-    new_creds = staged.withColumns(
+    return staged.withColumns(
         {
             "hash_password": F.when(applies, F.col("_new.hash_password")).otherwise(F.col("hash_password")),
             "salt": F.when(applies, F.col("_new.salt")).otherwise(F.col("salt")),
@@ -116,8 +122,6 @@ def apply_password_winners(
             "requiere_reset": F.when(applies, F.lit(False)).otherwise(F.col("requiere_reset")),
         }
     ).select(*CREDENCIAL.names)
-    blocked_users = staged.where("_blocked").select("usuario_id").distinct()
-    return new_creds, blocked_users
 
 
 def flag_winners(requests: DataFrame) -> DataFrame:

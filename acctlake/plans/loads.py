@@ -25,7 +25,7 @@ from acctlake.schema import ACCOUNT_TABLES, CREDENCIAL, ESTADO, LOG_ERRORES, USU
 from acctlake.session import scratch_dir
 from acctlake.sources import generate as gen
 from acctlake.sources.layout import read_back, write_clustered as write_layout
-from acctlake.sources.tables import empty_table, read_input, read_table, table_path, write_table
+from acctlake.sources.tables import copy_once, empty_table, read_input, read_table, table_exists, table_path, write_table
 
 DEFAULT_USERS = 100000
 
@@ -242,11 +242,15 @@ WRITE_CLUSTERED_SQL = "SELECT * FROM credencial_acceso"
 
 
 def _target(spark: SparkSession, folder: str, out: str | None, label: str, tables: tuple[TableSpec, ...]) -> str:
-    """The folder that receives the load, holding a copy of the stored tables when it is new."""
+    """The folder that receives the load, holding a copy of the stored tables.
+
+    Each copy is written aside and then renamed, so a table is either there in
+    full or not at all, and a run that was stopped can be repeated.
+    """
     out = out or scratch_dir(spark, label)
     if not _same(out, folder):
         for spec in tables:
-            write_table(_t(spark, folder, spec.name), table_path(out, spec.name), spec, "create")
+            copy_once(_t(spark, folder, spec.name), table_path(out, spec.name), spec)
     return out
 
 
@@ -443,11 +447,12 @@ def load_signups(
     spark: SparkSession, folder: str, out: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Load the sign-up batch into the stored users, all candidates or none; the checked candidates."""
-    target = _target(spark, folder, out, "load_signups", (USUARIO,))
-    users = _t(spark, target, USUARIO.name)
+    out = out or scratch_dir(spark, "load_signups")
+    users = _t(spark, out if table_exists(spark, table_path(out, USUARIO.name)) else folder, USUARIO.name)
     checked_path = _stage(signup_candidates(users, _t(spark, folder, "alta_usuario"), as_of), spark, "signups")
     checked = spark.read.parquet(checked_path)
     if checked.where(F.size("violations") > 0).limit(1).count() == 0:
+        target = _target(spark, folder, out, "load_signups", (USUARIO,))
         write_table(checked.select(*USUARIO.names), table_path(target, USUARIO.name), USUARIO, "append")
     return checked
 
@@ -497,7 +502,7 @@ def full_account_build(
     write_state_catalog(spark, out)
     run_bulk_load(spark, out, n, as_of)
     clustered = table_path(out, "credencial_acceso_ordenada")
-    write_layout(_t(spark, out, CREDENCIAL.name), clustered)
+    write_layout(_t(spark, out, CREDENCIAL.name), clustered, mode="overwrite")
     read_table(spark, table_path(out, LOG_ERRORES.name), LOG_ERRORES)
     return consistency_of(_t(spark, out, USUARIO.name), read_back(spark, clustered))
 

@@ -17,7 +17,7 @@ from acctlake.functions.expressions import DEFAULT_AS_OF
 from acctlake.operators import cascade, rules, updates
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, USUARIO
 from acctlake.session import scratch_dir
-from acctlake.sources.tables import read_input, table_path, write_table
+from acctlake.sources.tables import copy_once, read_input, table_path, write_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -124,10 +124,10 @@ FROM (SELECT DISTINCT id_usuario, activo FROM usuario) u JOIN {_LATEST_FLAG} w O
 def attempt_log(
     spark: SparkSession, folder: str, out: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Retry warnings and final errors from the recorded attempts, appended to a copy of the error log.
+    """Retry warnings and final errors from the recorded attempts, appended to the error log of ``out``.
 
-    The new rows get ``id_log`` values above the stored maximum; the stored
-    rows are carried over unchanged into ``out``.
+    The new rows get ``id_log`` values above the stored maximum. Where ``out``
+    has no error log yet, it starts as a copy of the stored one.
     """
     entries = updates.attempt_log(_t(spark, folder, "intentos"), as_of)
     out = out or scratch_dir(spark, "attempt_log")
@@ -136,10 +136,9 @@ def attempt_log(
 
 
 def _append_log(spark: SparkSession, folder: str, out: str, entries: DataFrame) -> None:
-    stored = _t(spark, folder, "log_errores")
     path = table_path(out, LOG_ERRORES.name)
-    write_table(stored, path, LOG_ERRORES, "create")
-    write_table(updates.log_rows_with_ids(entries, stored), path, LOG_ERRORES, "append")
+    copy_once(_t(spark, folder, "log_errores"), path, LOG_ERRORES)
+    write_table(updates.log_rows_with_ids(entries, _t(spark, out, LOG_ERRORES.name)), path, LOG_ERRORES, "append")
 
 
 ATTEMPT_LOG_SQL = """

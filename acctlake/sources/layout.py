@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlake.functions.collation import ci, ci_equals, fold_text
+from acctlake.functions.collation import ci, ci_equals
 from acctlake.functions.expressions import instant_literal
 from acctlake.schema import CREDENCIAL, STATE_DOMAIN, TableSpec
 from acctlake.sources.tables import conform, read_table
@@ -39,12 +39,12 @@ def _state_partition(col: str) -> F.Column:
     return word.otherwise(F.lit(OTHER_STATE))
 
 
-def _partition_of(state: str) -> str:
-    """The partition that holds every value equal to ``state`` ignoring case and accents."""
-    for word in STATE_DOMAIN:
-        if fold_text(word) == fold_text(state):
-            return word
-    return OTHER_STATE
+def _in_partition_of(state: str) -> F.Column:
+    """Whether a row lies in the partition of every value equal to ``state`` ignoring case and accents."""
+    word = F.lit(OTHER_STATE)
+    for known in STATE_DOMAIN:
+        word = F.when(ci_equals(F.lit(state), known), F.lit(known)).otherwise(word)
+    return F.col(STATE_PARTITION) == word
 
 
 def write_clustered(
@@ -54,6 +54,7 @@ def write_clustered(
     partition_by: str | None = "estado",
     sort_by: str = "ultima_sesion",
     partitions: int | None = None,
+    mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` laid out for filters on ``partition_by`` and ranges of ``sort_by``."""
     spark = df.sparkSession
@@ -63,16 +64,12 @@ def write_clustered(
     if partition_by is not None:
         data = data.withColumn(STATE_PARTITION, _state_partition(partition_by))
         writer_cols = [STATE_PARTITION]
-    laid_out = data.repartitionByRange(n, F.col(sort_by)).sortWithinPartitions(*writer_cols, sort_by)
-    previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    try:
-        writer = laid_out.write.mode("errorifexists")
-        if writer_cols:
-            writer = writer.partitionBy(*writer_cols)
-        writer.parquet(path)
-    finally:
-        spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
+    # The key as second range column spreads rows without a login, or with the same one, over tasks.
+    laid_out = data.repartitionByRange(n, F.col(sort_by), F.col(spec.primary_key)).sortWithinPartitions(*writer_cols, sort_by)
+    writer = laid_out.write.mode(mode).option("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    if writer_cols:
+        writer = writer.partitionBy(*writer_cols)
+    writer.parquet(path)
 
 
 def read_clustered(
@@ -90,10 +87,12 @@ def read_clustered(
     """
     df = spark.read.parquet(path)
     if state is not None:
-        df = df.where(F.col(STATE_PARTITION) == F.lit(_partition_of(state)))
+        df = df.where(_in_partition_of(state))
         df = df.where(ci("estado") == F.lit(state))
-    if lo is not None and hi is not None:
-        df = df.where(F.col("ultima_sesion").between(instant_literal(lo), instant_literal(hi)))
+    if lo is not None:
+        df = df.where(F.col("ultima_sesion") >= instant_literal(lo))
+    if hi is not None:
+        df = df.where(F.col("ultima_sesion") <= instant_literal(hi))
     return df.select(*spec.names)
 
 

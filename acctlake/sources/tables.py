@@ -7,6 +7,8 @@ writes refuse frames whose columns differ from the declaration.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,6 +98,24 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str = "create")
         raise ValueError(f"unknown write mode {mode!r}")
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether something is stored at ``path``, on whatever file system it names."""
+    stored = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(stored)
+
+
+def copy_once(df: DataFrame, path: str, spec: TableSpec) -> None:
+    """Write ``df`` as the table at ``path`` unless there is one; it appears there only when complete."""
+    spark = df.sparkSession
+    if table_exists(spark, path):
+        return
+    aside = f"{path}.copy-{uuid.uuid4().hex[:12]}"
+    write_table(df, aside, spec, "create")
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (aside, path))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"cannot rename {aside} to {path}")
+
+
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:
     return spark.createDataFrame([], spec.schema)
 

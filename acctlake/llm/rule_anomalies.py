@@ -26,6 +26,7 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
+FEATURES = 5
 TREES = 100
 TREE_ROWS = 256
 SCORE_BINS = 2000
@@ -201,7 +202,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> RuleModel:
     """
     sample = sampled(docs, "doc_id", TREES * TREE_ROWS, docs.count())
     features = [row.features for row in with_rules(sample, None).select("features").toLocalIterator()]
-    forest = grow_forest(np.array(features).reshape(len(features), -1))
+    forest = grow_forest(np.array(features).reshape(-1, FEATURES))
     known = labels.select("doc_id", "quality").filter("quality in (0, 1)").dropDuplicates(["doc_id"])
     scored = with_rules(docs, forest).filter(~base_failed()).select(
         "doc_id", F.floor(F.col("anomaly") * SCORE_BINS).cast("int").alias("bin")
@@ -237,7 +238,7 @@ def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     def passes(texts: pd.Series) -> pd.Series:
         found = [rule_statistics(text) for text in texts]
         counts = np.array([c for c, _ in found], np.int64).reshape(-1, 5)
-        scores = model.forest.scores(np.array([f for _, f in found]).reshape(len(found), -1))
+        scores = model.forest.scores(np.array([f for _, f in found]).reshape(-1, FEATURES))
         failed = (counts[:, 0] < MIN_WORDS) | (100 * counts[:, 4] > MAX_REPEATED_PERCENT * counts[:, 0])
         return pd.Series(~failed & (scores < model.threshold))
 

@@ -131,7 +131,7 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
     if not version:
         raise ValueError("no version line")
     gap = re.compile(rb"\r?\n\r?\n").search(data, version.end(), version.end() + (1 << 20))
-    if not gap:
+    if not gap or _VERSION.search(data, version.end(), gap.end()):
         raise ValueError("header without end")
     head = _headers(data[version.end():gap.start()])
     size = head.get("content-length", "")

@@ -116,17 +116,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     def start():
         def step(rows: Columns) -> Columns:
-            parts = [(q, part) for q, text in zip(rows["quality"], rows["text"]) for part in blocks(text)]
-            return {"quality": [q for q, _ in parts], "block": [part for _, part in parts]}
+            texts = zip(rows["doc_id"], rows["quality"], rows["text"])
+            parts = [(doc, at, quality, part) for doc, quality, text in texts for at, part in enumerate(blocks(text))]
+            return {name: [part[i] for part in parts] for i, name in enumerate(("doc_id", "at", "quality", "block"))}
 
         return step
 
-    pieces = map_columns(marked.select("quality", "text"), start, "quality int, block binary").withColumn(
-        "draw", F.xxhash64("block")
-    )
+    pieces = map_columns(marked, start, "doc_id long, at int, quality int, block binary")
+    there = dict(marked.groupBy("quality").agg(F.sum(F.ceil(F.char_length("text") / BLOCK_CHARS))).collect())
     samples: dict[int, list[bytes]] = {}
     for quality in (0, 1):
-        rows = pieces.filter(F.col("quality") == quality).orderBy("draw").limit(DICTIONARY_BLOCKS)
+        of_label = pieces.filter(F.col("quality") == quality).withColumn("draw", F.xxhash64("doc_id", "at"))
+        rows = sampled(of_label, "draw", DICTIONARY_BLOCKS, there.get(quality) or 0)
         samples[quality] = [bytes(row.block) for row in rows.select("block").collect()]
     model = QualityModel(build_dictionary(samples[1]), build_dictionary(samples[0]))
     found = with_differences(marked, model, "quality int").select("quality", "differences").toPandas()

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlake.functions.collation import ci_match, fold, sql_fold
+from acctlake.functions.collation import ci, ci_match, fold, sql_fold
 from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal
 from acctlake.operators import constraints as cons
 from acctlake.operators.ids import assign_ids, max_id
@@ -114,6 +114,26 @@ WHERE NOT EXISTS (SELECT 1 FROM usuario u WHERE {sql_fold('u.username')} = {sql_
 """
 
 
+def signup_duplicates_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ups whose username repeats within the batch, with the ``seq`` that a load would keep.
+
+    ``kept_seq`` is NULL where the username is already stored, as a load skips all of them.
+    """
+    signups = _t(spark, folder, "alta_usuario").select("seq", "username")
+    repeated = cons.shared_values(signups, "seq", "username", collated=True)
+    free = gen.not_stored(repeated, _t(spark, folder, "usuario")).withColumn("_k", ci("username"))
+    kept = free.join(free.groupBy("_k").agg(F.min("seq").alias("kept_seq")), "_k").select("seq", "kept_seq")
+    return repeated.join(kept, "seq", "left").select("seq", "username", "kept_seq")
+
+
+SIGNUP_DUPLICATES_REPORT_SQL = f"""
+WITH a AS (SELECT seq, username, {sql_fold('username')} AS k FROM alta_usuario),
+g AS (SELECT k, min(seq) AS first_seq FROM a GROUP BY k HAVING count(*) > 1)
+SELECT seq, username, CASE WHEN k NOT IN (SELECT {sql_fold('username')} FROM usuario) THEN first_seq END AS kept_seq
+FROM a JOIN g USING (k)
+"""
+
+
 # ---------------------------------------------------------------- generation
 
 _FIRST = "[" + ", ".join(f"'{v}'" for v in gen.FIRST_NAMES) + "]"

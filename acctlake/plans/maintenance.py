@@ -11,10 +11,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acctlake.functions.collation import sql_fold
-from acctlake.functions.expressions import DEFAULT_AS_OF
+from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal, minus_days
 from acctlake.operators import cascade, rules, updates
+from acctlake.operators.constraints import ConstraintViolation
+from acctlake.plans.quality import validated_write
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, USUARIO
 from acctlake.session import scratch_dir
 from acctlake.sources.tables import copy_once, read_input, table_path, write_table
@@ -107,6 +110,43 @@ FROM (SELECT c.*, w.usuario_id IS NOT NULL AND NOT {_BLOCKED} AS a, w.hash_passw
 """
 
 
+def force_password_reset(
+    spark: SparkSession, folder: str, out: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF, days: int = 90
+) -> DataFrame:
+    """Flag credentials whose password is older than ``days``, or of unknown age, for a reset; all of them or none.
+
+    One ACTIVO credential of an INACTIVO user among them refuses the update
+    whole, and no credential table is written. Returns the credentials of the
+    update, whether each breaks the rule, and whether the update was applied.
+    """
+    out = out or scratch_dir(spark, "force_password_reset")
+    old = F.col("ultimo_cambio").isNull() | (F.col("ultimo_cambio") < minus_days(as_of_literal(as_of), days))
+    creds, users = _t(spark, folder, CREDENCIAL.name), _t(spark, folder, USUARIO.name)
+    updated = creds.where(old)
+    breaking = rules.illegal_activations(updated, users).select("id_credencial").distinct()
+    flagged = creds.withColumn("requiere_reset", F.when(old, F.lit(True)).otherwise(F.col("requiere_reset")))
+    try:
+        validated_write(flagged, breaking, table_path(out, CREDENCIAL.name), CREDENCIAL)
+        applied = True
+    except ConstraintViolation:
+        applied = False
+    return updated.join(breaking.withColumn("breaks_rule", F.lit(True)), "id_credencial", "left").select(
+        "id_credencial",
+        "usuario_id",
+        "ultimo_cambio",
+        F.coalesce("breaks_rule", F.lit(False)).alias("breaks_rule"),
+        F.lit(applied).alias("applied"),
+    )
+
+
+FORCE_PASSWORD_RESET_SQL = f"""
+SELECT id_credencial, usuario_id, ultimo_cambio, breaks_rule, NOT bool_or(breaks_rule) OVER () AS applied
+FROM (SELECT id_credencial, usuario_id, ultimo_cambio, coalesce({_BLOCKED}, false) AS breaks_rule
+      FROM credencial_acceso c
+      WHERE ultimo_cambio IS NULL OR ultimo_cambio < TIMESTAMP '2025-10-22 12:00:00' - INTERVAL 90 DAY)
+"""
+
+
 def set_active_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Active flag before and after for every stored user with a winning flag request."""
     return updates.set_active_flag(_t(spark, folder, "usuario"), _t(spark, folder, "solicitud_activo"))

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from acctlake.plans import history, loads, maintenance
+from acctlake.plans import history, loads, maintenance, quality
 from acctlake.schema import CREDENCIAL, USUARIO
 from acctlake.sources.tables import copy_once, read_input, table_exists, table_path, write_table
 from acctlake.streaming import requests as streams
@@ -132,3 +132,17 @@ def test_attempt_stream_emits_each_row_once(spark, sf0001, workdir):
     log = read_input(spark, out, "log_errores")
     assert log.count() == read_input(spark, src, "log_errores").count() + expected.count()
     assert log.select("id_log").distinct().count() == log.count()
+
+
+def test_one_credential_breaking_the_rule_refuses_the_whole_reset(spark, sf0001, workdir):
+    refused = maintenance.force_password_reset(spark, sf0001, out=f"{workdir}/refused")
+    assert refused.where("breaks_rule").count() > 0 and refused.where("applied").count() == 0
+    assert not table_exists(spark, table_path(f"{workdir}/refused", "credencial_acceso"))
+
+    src, out = f"{workdir}/repaired", f"{workdir}/done"
+    quality.repair_credential_states(spark, sf0001, out=src)
+    copy_tables(spark, sf0001, src, ["usuario"])
+    done = maintenance.force_password_reset(spark, src, out=out)
+    assert done.where("applied and not breaks_rule").count() == refused.count()
+    flagged = read_input(spark, out, "credencial_acceso").where("requiere_reset").join(done, "id_credencial", "left_semi")
+    assert flagged.count() == refused.count()

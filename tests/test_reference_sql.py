@@ -52,6 +52,7 @@ CASES = [
     (maintenance.propagate_user_state, maintenance.PROPAGATE_USER_STATE_SQL),
     (maintenance.rotate_passwords, maintenance.ROTATE_PASSWORDS_SQL),
     (maintenance.apply_password_requests, maintenance.APPLY_PASSWORD_REQUESTS_SQL),
+    (maintenance.force_password_reset, maintenance.FORCE_PASSWORD_RESET_SQL),
     (maintenance.set_active_flag, maintenance.SET_ACTIVE_FLAG_SQL),
     (maintenance.attempt_log, maintenance.ATTEMPT_LOG_SQL),
     (maintenance.apply_flag_requests_with_log, maintenance.APPLY_FLAG_REQUESTS_WITH_LOG_SQL),
@@ -65,6 +66,7 @@ CASES = [
     (history.resume_change_log_apply, history.APPLY_CHANGE_LOG_SQL),
     (loads.apply_defaults, loads.APPLY_DEFAULTS_SQL),
     (loads.assign_ids_job, loads.ASSIGN_IDS_SQL),
+    (loads.signup_duplicates_report, loads.SIGNUP_DUPLICATES_REPORT_SQL),
     (loads.users_not_loaded, loads.USERS_NOT_LOADED_SQL),
     (loads.generate_users, loads.GENERATE_USERS_SQL),
     (loads.generate_credentials, loads.GENERATE_CREDENTIALS_SQL),

@@ -66,10 +66,16 @@ def write_clustered(
         writer_cols = [STATE_PARTITION]
     # The key as second range column spreads rows without a login, or with the same one, over tasks.
     laid_out = data.repartitionByRange(n, F.col(sort_by), F.col(spec.primary_key)).sortWithinPartitions(*writer_cols, sort_by)
-    writer = laid_out.write.mode(mode).option("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    if writer_cols:
-        writer = writer.partitionBy(*writer_cols)
-    writer.parquet(path)
+    # Spark takes the timestamp type from the session only, not from the writer's options.
+    previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    try:
+        writer = laid_out.write.mode(mode)
+        if writer_cols:
+            writer = writer.partitionBy(*writer_cols)
+        writer.parquet(path)
+    finally:
+        spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
 
 
 def read_clustered(

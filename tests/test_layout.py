@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import datetime as dt
 import glob
 from collections import Counter
@@ -59,3 +61,16 @@ def test_layout_keeps_rows_and_prunes(spark, sf001, workdir):
             lo, hi = stats.min.replace(tzinfo=None), stats.max.replace(tzinfo=None)
             overlapping += not (hi < LO or lo > HI)
     assert overlapping * 4 <= groups, f"{overlapping} of {groups} row groups overlap a six-hour range"
+
+
+def test_login_times_keep_statistics_whatever_the_session_writes(spark, sf0001, workdir):
+    setting = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "INT96")
+    try:
+        write_clustered(read_input(spark, sf0001, "credencial_acceso"), f"{workdir}/c")
+        assert spark.conf.get(setting) == "INT96"
+    finally:
+        spark.conf.set(setting, before)
+    stored = pq.ParquetFile(next(Path(workdir).glob("c/**/*.parquet"))).schema
+    assert stored.column(stored.names.index("ultima_sesion")).physical_type == "INT64"

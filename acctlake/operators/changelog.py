@@ -15,13 +15,12 @@ need no separate de-duplication.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from acctlake.operators.joins import distinct_by_key
+from acctlake.operators.ranges import add_numbers, add_previous, range_width
 from acctlake.schema import USUARIO
 
 TRACKED = ("nombre", "activo")
@@ -133,14 +132,7 @@ def read_committed(
     neither keeps the stored value.
     """
     statements = committed(changes)
-    bounds = statements.agg(
-        F.min("commit_seq").alias("lo"), F.max("commit_seq").alias("hi"), F.count(F.lit(1)).alias("n")
-    ).first()
-    lo = int(bounds["lo"]) if bounds["lo"] is not None else 0
-    hi = int(bounds["hi"]) if bounds["hi"] is not None else 0
-    if buckets is None:
-        buckets = max(1024, math.ceil(int(bounds["n"]) / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
+    width = range_width(statements, "commit_seq", buckets, rows_per_bucket)
 
     stored = distinct_by_key(base.select("id_usuario", *TRACKED), "id_usuario")
     known_reads = reads.select("read_id", "id_usuario", "position").join(
@@ -196,3 +188,66 @@ def read_committed(
         {c: F.when(F.col(f"_w_{c}").isNotNull(), F.col(f"_w_{c}.val.{c}")).otherwise(F.col(c)) for c in TRACKED}
     )
     return out.select("read_id", "id_usuario", *TRACKED)
+
+
+def user_version_history(base: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each stored user's name and flag, with the commits between which it held.
+
+    Version 0 is the stored row. A commit that leaves both values as they were
+    starts no version. Busy users are worked out in ranges of commits.
+    """
+    statements = committed(changes)
+    width = range_width(statements, "commit_seq")
+    stored = distinct_by_key(base.select("id_usuario", *TRACKED), "id_usuario")
+    last_in_commit = [
+        F.max_by(F.struct(F.col(c).alias("v")), F.when(_sets(c), F.struct("stmt_seq", "txn_id"))).alias(f"new_{c}")
+        for c in TRACKED
+    ]
+    commits = statements.groupBy("id_usuario", "commit_seq").agg(*last_in_commit)
+    steps = add_previous(commits, "id_usuario", "commit_seq", width, [f"new_{c}" for c in TRACKED]).join(
+        stored, "id_usuario"
+    )
+    changed, after = F.lit(False), []
+    for c in TRACKED:
+        old = F.when(F.col(f"previous_new_{c}").isNotNull(), F.col(f"previous_new_{c}.v")).otherwise(F.col(c))
+        new = F.when(F.col(f"new_{c}").isNotNull(), F.col(f"new_{c}.v")).otherwise(old)
+        changed = changed | ~new.eqNullSafe(old)
+        after.append(new.alias(c))
+    versions = steps.where(changed).select("id_usuario", "commit_seq", *after)
+    start = stored.select("id_usuario", F.lit(None).cast("long").alias("commit_seq"), *TRACKED)
+    return add_numbers(start.unionByName(versions), "id_usuario", "commit_seq", width).select(
+        "id_usuario",
+        (F.col("nth") - 1).alias("version"),
+        F.col("commit_seq").alias("valid_from"),
+        F.col("next_position").alias("valid_to"),
+        *TRACKED,
+    )
+
+
+def lock_order_conflicts(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Pairs of users that some transactions lock in ascending and others in descending id order.
+
+    A transaction locks a user at its first statement that writes a column of
+    it. Users that a single transaction locks are left out first, since a
+    conflict takes two; the rest are paired within each transaction.
+    """
+    locks = (
+        changes.where(F.size("set_cols") > 0)
+        .groupBy("txn_id", "id_usuario")
+        .agg(F.min("stmt_seq").alias("at"))
+        .join(users.select("id_usuario").distinct(), "id_usuario", "left_semi")
+    )
+    contested = locks.groupBy("id_usuario").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    locks = locks.join(contested, "id_usuario", "left_semi")
+    low = locks.select("txn_id", F.col("id_usuario").alias("id_menor"), F.col("at").alias("_low"))
+    high = locks.select("txn_id", F.col("id_usuario").alias("id_mayor"), F.col("at").alias("_high"))
+    return (
+        low.join(high, "txn_id")
+        .where(F.col("id_menor") < F.col("id_mayor"))
+        .groupBy("id_menor", "id_mayor")
+        .agg(
+            F.count_if(F.col("_low") < F.col("_high")).alias("ascendentes"),
+            F.count_if(F.col("_low") > F.col("_high")).alias("descendentes"),
+        )
+        .where((F.col("ascendentes") > 0) & (F.col("descendentes") > 0))
+    )

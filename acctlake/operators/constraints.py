@@ -230,3 +230,22 @@ def quarantine_invalid_users(users: DataFrame) -> DataFrame:
     return out.select("id_usuario", "violations", (F.size("violations") > 0).alias("quarantined"), *[
         c for c in USUARIO.names if c != "id_usuario"
     ])
+
+
+def judge_credentials(creds: DataFrame, valid_users: DataFrame) -> DataFrame:
+    """Credentials with the sorted list of what keeps each from being stored under ``valid_users``.
+
+    Of several credentials of one user that pass all else, the one with the
+    smallest id passes; the others break ``unique_usuario_id``.
+    """
+    owners = valid_users.select(F.col("id_usuario").alias("usuario_id"), F.lit(True).alias("_owned")).distinct()
+    flags = [(name, cond) for name, cond, _ in not_null_checks(CREDENCIAL) + length_checks(CREDENCIAL) + check_checks(CREDENCIAL)]
+    flags.append(("foreign_usuario_id", F.col("_owned").isNull()))
+    judged = creds.join(owners, "usuario_id", "left").select(*CREDENCIAL.names, sorted_names(flags).alias("violations"))
+    passing = F.size("violations") == 0
+    first = judged.where(passing).groupBy("usuario_id").agg(F.min("id_credencial").alias("_first"))
+    repeated = passing & (F.col("id_credencial") != F.col("_first"))
+    return judged.join(first, "usuario_id", "left").select(
+        *CREDENCIAL.names,
+        F.when(repeated, F.array(F.lit("unique_usuario_id"))).otherwise(F.col("violations")).alias("violations"),
+    )

@@ -15,10 +15,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acctlake.functions.collation import ci_equals, is_state
+from acctlake.functions.collation import ci_equals, is_state, same_ci
 from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal
 from acctlake.operators.ids import assign_ids, max_id
 from acctlake.operators.joins import distinct_by_key
+from acctlake.operators.ranges import add_numbers, add_previous, range_width
 from acctlake.operators.rules import mark_inactive_owner
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, STATE_ACTIVE, STATE_INACTIVE, USUARIO
 
@@ -297,3 +298,35 @@ def apply_state_transitions(
     finals = transitions.select("id_usuario", F.struct(F.col("estado_final").alias("estado")).alias("_new"))
     new_users = apply_latest(users, finals, "id_usuario", ["estado"]).select(*USUARIO.names)
     return summary, new_users, new_creds
+
+
+def credential_state_history(users: DataFrame, creds: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each change of a user's state by the requests, in ``seq`` order, and whether it deactivated credentials.
+
+    Changes alternate between the two states, so the first one to INACTIVO,
+    the only one that can find a credential still active, is a user's first or
+    second change.
+    """
+    width = range_width(requests, "seq")
+    accepted = distinct_by_key(accepted_state_requests(requests, users).select("id_usuario", "seq", "_state"), "seq")
+    stored = distinct_by_key(users.select("id_usuario", "estado"), "id_usuario")
+    changes = (
+        add_previous(accepted, "id_usuario", "seq", width, ["_state"])
+        .join(stored, "id_usuario")
+        .withColumn("estado_antes", F.coalesce("previous__state", "estado"))
+        .where(~same_ci("estado_antes", "_state"))
+    )
+    open_owners = creds.where(~is_state("estado", STATE_INACTIVE)).select(F.col("usuario_id").alias("id_usuario")).distinct()
+    first_inactive = (F.col("_state") == STATE_INACTIVE) & (F.col("nth") <= 2)
+    return (
+        add_numbers(changes, "id_usuario", "seq", width)
+        .join(open_owners.withColumn("_open", F.lit(True)), "id_usuario", "left")
+        .select(
+            "id_usuario",
+            F.col("nth").alias("orden"),
+            "seq",
+            "estado_antes",
+            F.col("_state").alias("estado_despues"),
+            (first_inactive & F.col("_open").isNotNull()).alias("desactiva_credenciales"),
+        )
+    )

@@ -174,3 +174,59 @@ def resume_change_log_apply(
     else:
         users, after = _t(spark, state, "usuario"), read_mark(spark, state)
     return apply_and_record(spark, users, changes, out, after=after)
+
+
+def user_version_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write every version of each user's name and active flag, with the commits between which it held."""
+    path = table_path(out or scratch_dir(spark, "user_version_history"), "usuario_versiones")
+    versions = changelog.user_version_history(_t(spark, folder, "usuario"), _t(spark, folder, "cambios"))
+    versions.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _value_at_commit_sql(col: str) -> str:
+    return f"""(SELECT id_usuario, commit_seq, first({col} ORDER BY stmt_seq DESC, txn_id DESC) AS v, true AS hit
+      FROM cambios WHERE commit_seq IS NOT NULL AND list_contains(set_cols, '{col}') GROUP BY ALL)"""
+
+
+USER_VERSION_HISTORY_SQL = f"""
+WITH stored AS (SELECT DISTINCT id_usuario, nombre, activo FROM usuario),
+points AS (
+  SELECT id_usuario, NULL::BIGINT AS commit_seq FROM stored
+  UNION
+  SELECT id_usuario, commit_seq FROM cambios
+  WHERE commit_seq IS NOT NULL AND id_usuario IN (SELECT id_usuario FROM stored)),
+written AS (
+  SELECT p.id_usuario, p.commit_seq,
+         CASE WHEN p.commit_seq IS NULL THEN {{'v': s.nombre}} WHEN n.hit THEN {{'v': n.v}} END AS n,
+         CASE WHEN p.commit_seq IS NULL THEN {{'v': s.activo}} WHEN a.hit THEN {{'v': a.v}} END AS a
+  FROM points p JOIN stored s ON s.id_usuario = p.id_usuario
+  LEFT JOIN {_value_at_commit_sql('nombre')} n ON n.id_usuario = p.id_usuario AND n.commit_seq = p.commit_seq
+  LEFT JOIN {_value_at_commit_sql('activo')} a ON a.id_usuario = p.id_usuario AND a.commit_seq = p.commit_seq),
+filled AS (
+  SELECT id_usuario, commit_seq, last_value(n IGNORE NULLS) OVER w AS n, last_value(a IGNORE NULLS) OVER w AS a
+  FROM written WINDOW w AS (PARTITION BY id_usuario ORDER BY commit_seq NULLS FIRST)),
+changed AS (
+  SELECT * FROM filled
+  WINDOW w AS (PARTITION BY id_usuario ORDER BY commit_seq NULLS FIRST)
+  QUALIFY commit_seq IS NULL OR n.v IS DISTINCT FROM lag(n.v) OVER w OR a.v IS DISTINCT FROM lag(a.v) OVER w)
+SELECT id_usuario, row_number() OVER w - 1 AS version, commit_seq AS valid_from, lead(commit_seq) OVER w AS valid_to,
+       n.v AS nombre, a.v AS activo
+FROM changed WINDOW w AS (PARTITION BY id_usuario ORDER BY commit_seq NULLS FIRST)
+"""
+
+
+def lock_order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users that transactions lock in opposite orders, which is how updates come to deadlock."""
+    return changelog.lock_order_conflicts(_t(spark, folder, "usuario"), _t(spark, folder, "cambios"))
+
+
+LOCK_ORDER_CONFLICTS_SQL = """
+WITH locks AS (
+  SELECT txn_id, id_usuario, min(stmt_seq) AS at FROM cambios
+  WHERE len(set_cols) > 0 AND id_usuario IN (SELECT id_usuario FROM usuario) GROUP BY ALL)
+SELECT a.id_usuario AS id_menor, b.id_usuario AS id_mayor,
+       count(*) FILTER (a.at < b.at) AS ascendentes, count(*) FILTER (a.at > b.at) AS descendentes
+FROM locks a JOIN locks b ON a.txn_id = b.txn_id AND a.id_usuario < b.id_usuario
+GROUP BY ALL HAVING ascendentes > 0 AND descendentes > 0
+"""

@@ -24,6 +24,7 @@ from acctlake.plans.reports import consistency_of
 from acctlake.schema import ACCOUNT_TABLES, CREDENCIAL, ESTADO, LOG_ERRORES, USUARIO, TableSpec
 from acctlake.session import scratch_dir
 from acctlake.sources import generate as gen
+from acctlake.sources import layout
 from acctlake.sources.layout import read_back, write_clustered as write_layout
 from acctlake.sources.tables import copy_once, empty_table, read_input, read_table, table_exists, table_path, write_table
 
@@ -258,6 +259,17 @@ def write_clustered(spark: SparkSession, folder: str, out: str | None = None) ->
 WRITE_CLUSTERED_SQL = "SELECT * FROM credencial_acceso"
 
 
+def write_clustered_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite the stored users laid out for surname, active-flag and state lookups; read them back."""
+    out = out or scratch_dir(spark, "write_clustered_users")
+    path = table_path(out, "usuario_ordenado")
+    layout.write_clustered_users(_t(spark, folder, USUARIO.name), path)
+    return read_back(spark, path, USUARIO)
+
+
+WRITE_CLUSTERED_USERS_SQL = "SELECT * FROM usuario"
+
+
 # ---------------------------------------------------------------- loads
 
 

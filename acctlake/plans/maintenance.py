@@ -17,10 +17,11 @@ from acctlake.functions.collation import sql_fold
 from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal, minus_days
 from acctlake.operators import cascade, rules, updates
 from acctlake.operators.constraints import ConstraintViolation
+from acctlake.operators.joins import distinct_users
 from acctlake.plans.quality import validated_write
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, USUARIO
-from acctlake.session import scratch_dir
-from acctlake.sources.tables import copy_once, read_input, table_path, write_table
+from acctlake.session import scratch_dir, stage
+from acctlake.sources.tables import aside_of, copy_once, publish, read_input, table_path, write_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -224,9 +225,9 @@ def apply_state_requests(spark: SparkSession, folder: str, out: str | None = Non
     """Apply state requests in order, write users, credentials and rejected requests; summary per user."""
     out = out or scratch_dir(spark, "apply_state_requests")
     requests = _t(spark, folder, "solicitud_estado")
-    summary, new_users, new_creds = updates.apply_state_requests(
-        _t(spark, folder, "usuario"), _t(spark, folder, "credencial_acceso"), requests
-    )
+    users = _t(spark, folder, "usuario")
+    transitions = stage(updates.state_transitions(requests, users), "state-transitions")
+    summary, new_users, new_creds = updates.apply_state_transitions(users, _t(spark, folder, "credencial_acceso"), transitions)
     updates.rejected_state_requests(requests).write.mode("errorifexists").parquet(
         table_path(out, "solicitud_estado_rechazada")
     )
@@ -237,8 +238,7 @@ def apply_state_requests(spark: SparkSession, folder: str, out: str | None = Non
     return spark.read.parquet(summary_path)
 
 
-APPLY_STATE_REQUESTS_SQL = f"""
-WITH stored AS (SELECT DISTINCT id_usuario, estado FROM usuario),
+_STATE_TRANSITIONS = f"""stored AS (SELECT DISTINCT id_usuario, estado FROM usuario),
 r AS (
   SELECT DISTINCT seq, id_usuario,
          CASE WHEN {sql_fold('estado')} = 'activo' THEN 'ACTIVO'
@@ -254,7 +254,9 @@ t AS (
   SELECT o.id_usuario, max(CASE WHEN last_k = 1 THEN o.estado END) AS estado,
          bool_or(o.estado = 'INACTIVO' AND CASE WHEN k = 1
              THEN s.estado IS NULL OR {sql_fold('s.estado')} <> 'inactivo' ELSE prev <> 'INACTIVO' END) AS deact
-  FROM o JOIN stored s ON s.id_usuario = o.id_usuario GROUP BY o.id_usuario)
+  FROM o JOIN stored s ON s.id_usuario = o.id_usuario GROUP BY o.id_usuario)"""
+APPLY_STATE_REQUESTS_SQL = f"""
+WITH {_STATE_TRANSITIONS}
 SELECT t.id_usuario, t.estado,
        CAST((SELECT count(*) FROM credencial_acceso c
              WHERE t.deact AND c.usuario_id = t.id_usuario AND {sql_fold('c.estado')} <> 'inactivo') AS BIGINT)
@@ -310,3 +312,90 @@ p AS (
 SELECT old_id, new_id, conflict, count(*) OVER (PARTITION BY new_id) > 1 AS duplicate FROM p
 """
 
+
+def credential_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's state changes under the state requests, and which of them deactivated credentials."""
+    return updates.credential_state_history(
+        _t(spark, folder, "usuario"), _t(spark, folder, "credencial_acceso"), _t(spark, folder, "solicitud_estado")
+    )
+
+
+CREDENTIAL_STATE_HISTORY_SQL = f"""
+WITH {_STATE_TRANSITIONS},
+h AS (
+  SELECT o.id_usuario, o.seq, coalesce(o.prev, s.estado) AS antes, o.estado AS despues
+  FROM o JOIN stored s ON s.id_usuario = o.id_usuario),
+c AS (
+  SELECT *, row_number() OVER (PARTITION BY id_usuario ORDER BY seq) AS orden,
+         row_number() OVER (PARTITION BY id_usuario, despues ORDER BY seq) AS nth_of_state
+  FROM h WHERE antes IS NULL OR {sql_fold('antes')} <> lower(despues))
+SELECT id_usuario, orden, seq, antes AS estado_antes, despues AS estado_despues,
+       despues = 'INACTIVO' AND nth_of_state = 1 AND id_usuario IN (
+         SELECT usuario_id FROM credencial_acceso WHERE estado IS NULL OR {sql_fold('estado')} <> 'inactivo')
+         AS desactiva_credenciales
+FROM c
+"""
+
+
+def nightly_account_update(
+    spark: SparkSession, folder: str, out: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Apply the day's state, flag and password requests and deletions, in this order, and publish the new tables.
+
+    Each stage works on the tables that the one before left. Users,
+    credentials, the error log and the rejected requests are written next to
+    ``out`` and appear there together at the end, so readers see all of them or
+    none; a run that stopped can be repeated. Returns the remaining credentials
+    with the flag and state of their users.
+    """
+    out = out or scratch_dir(spark, "nightly_account_update")
+    aside = aside_of(out)
+    users, creds = _t(spark, folder, USUARIO.name), _t(spark, folder, CREDENCIAL.name)
+    states, passwords = _t(spark, folder, "solicitud_estado"), _t(spark, folder, "solicitud_password")
+    attempts = _t(spark, folder, "intentos")
+
+    transitions = stage(updates.state_transitions(states, users), "state-transitions")
+    _, users, creds = updates.apply_state_transitions(users, creds, transitions)
+    users = stage(updates.apply_flag_requests(users, _t(spark, folder, "solicitud_activo"), attempts), "nightly-users")
+    creds = stage(creds, "nightly-credentials")
+    creds, rejected = updates.apply_password_requests(creds, users, passwords, as_of)
+    _, users, creds = cascade.cascade_delete(users, creds, _t(spark, folder, "bajas"))
+
+    updates.rejected_state_requests(states).write.parquet(table_path(aside, "solicitud_estado_rechazada"))
+    rejected.write.parquet(table_path(aside, "solicitud_password_rechazada"))
+    _append_log(spark, folder, aside, updates.attempt_log(attempts, as_of))
+    write_table(users, table_path(aside, USUARIO.name), USUARIO, "create")
+    write_table(creds, table_path(aside, CREDENCIAL.name), CREDENCIAL, "create")
+    publish(spark, aside, out)
+
+    owners = distinct_users(_t(spark, out, USUARIO.name), ["activo", "estado"]).select(
+        F.col("id_usuario").alias("usuario_id"), F.col("activo").alias("usuario_activo"), F.col("estado").alias("usuario_estado")
+    )
+    return _t(spark, out, CREDENCIAL.name).join(owners, "usuario_id", "left").select(
+        "id_credencial", "usuario_id", "estado", "hash_password", "salt", "ultimo_cambio", "requiere_reset",
+        "usuario_activo", "usuario_estado",
+    )
+
+
+NIGHTLY_ACCOUNT_UPDATE_SQL = f"""
+WITH {_STATE_TRANSITIONS},
+flags AS ({APPLY_FLAG_REQUESTS_WITH_LOG_SQL}),
+owners AS (
+  SELECT DISTINCT f.id_usuario, f.activo, CASE WHEN t.id_usuario IS NULL THEN f.estado ELSE t.estado END AS estado
+  FROM flags f LEFT JOIN t ON t.id_usuario = f.id_usuario),
+creds AS (
+  SELECT c.* REPLACE (CASE WHEN t.deact THEN 'INACTIVO' ELSE c.estado END AS estado),
+         u.activo AS usuario_activo, u.estado AS usuario_estado, w.hash_password AS new_hash, w.salt AS new_salt,
+         w.usuario_id IS NOT NULL AS requested
+  FROM credencial_acceso c LEFT JOIN t ON t.id_usuario = c.usuario_id LEFT JOIN owners u ON u.id_usuario = c.usuario_id
+  LEFT JOIN {_LATEST_PASSWORD} w ON w.usuario_id = c.usuario_id
+  WHERE c.usuario_id NOT IN (SELECT id_usuario FROM bajas)),
+judged AS (
+  SELECT *, requested AND NOT coalesce({sql_fold('estado')} = 'activo' AND {sql_fold('usuario_estado')} = 'inactivo', false)
+         AS applies FROM creds)
+SELECT id_credencial, usuario_id, estado, CASE WHEN applies THEN new_hash ELSE hash_password END AS hash_password,
+       CASE WHEN applies THEN new_salt ELSE salt END AS salt,
+       CASE WHEN applies THEN TIMESTAMP '2025-10-22 12:00:00' ELSE ultimo_cambio END AS ultimo_cambio,
+       CASE WHEN applies THEN false ELSE requiere_reset END AS requiere_reset, usuario_activo, usuario_estado
+FROM judged
+"""

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from acctlake.functions.collation import sql_fold
 from acctlake.operators import constraints as cons
 from acctlake.operators import rules
+from acctlake.operators.duplicates import duplicate_account_groups as account_groups
 from acctlake.schema import CREDENCIAL, USUARIO
 from acctlake.session import scratch_dir
-from acctlake.sources.tables import read_input, table_path, write_table
+from acctlake.sources.tables import aside_of, publish, read_input, table_path, write_table
 
 
 def _pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -121,6 +122,47 @@ def quarantine_invalid_users(spark: SparkSession, folder: str, out: str | None =
     return checked.select("id_usuario", "violations", "quarantined")
 
 
+def duplicate_account_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Users that are one account under several spellings of username or email, with the id to keep."""
+    return account_groups(read_input(spark, folder, "usuario"))
+
+
+def rebuild_valid_accounts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Publish tables that meet every constraint and the state rule, and set the other rows aside with reasons.
+
+    The tables are written next to ``out`` and appear there together, only
+    after all constraint checks found nothing in them. Returns each kept user
+    with its kept credential.
+    """
+    out = out or scratch_dir(spark, "rebuild_valid_accounts")
+    aside = aside_of(out)
+    users, creds = _pair(spark, folder)
+    checked_path = f"{aside}/_checked"
+    cons.quarantine_invalid_users(users).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    kept_users = checked.where(~F.col("quarantined")).select(*USUARIO.names)
+    write_table(kept_users, table_path(aside, USUARIO.name), USUARIO, "create")
+    checked.where("quarantined").select(*USUARIO.names, "violations").write.parquet(table_path(aside, "usuario_cuarentena"))
+
+    kept_users = read_input(spark, aside, USUARIO.name)
+    judged_path = f"{aside}/_judged"
+    cons.judge_credentials(creds, kept_users).write.parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
+    kept_creds = rules.repair_credential_states(judged.where(F.size("violations") == 0).drop("violations"), kept_users)
+    write_table(kept_creds, table_path(aside, CREDENCIAL.name), CREDENCIAL, "create")
+    judged.where(F.size("violations") > 0).write.parquet(table_path(aside, "credencial_cuarentena"))
+
+    kept_creds = read_input(spark, aside, CREDENCIAL.name)
+    cons.require_valid(cons.validate_accounts(kept_users, kept_creds), "publishing the rebuilt accounts")
+    publish(spark, aside, out)
+    kept_users, kept_creds = _pair(spark, out)
+    return kept_users.select("id_usuario").join(
+        kept_creds.select(F.col("usuario_id").alias("id_usuario"), "id_credencial", F.col("estado").alias("estado_credencial")),
+        "id_usuario",
+        "left",
+    )
+
+
 # Reference SQL. Exact repeated stored rows count once; strings compare folded.
 _U = "(SELECT DISTINCT * FROM usuario)"
 _C = "(SELECT DISTINCT * FROM credencial_acceso)"
@@ -250,3 +292,31 @@ QUARANTINE_INVALID_USERS_SQL = (
     + "], lambda x: x IS NOT NULL)) AS violations FROM u)\n"
     + "SELECT id_usuario, violations, len(violations) > 0 AS quarantined FROM f"
 )
+
+REBUILD_VALID_ACCOUNTS_SQL = f"""
+WITH kept AS (
+  SELECT id_usuario, estado FROM (SELECT DISTINCT id_usuario, estado FROM usuario)
+  WHERE id_usuario IN (SELECT id_usuario FROM ({QUARANTINE_INVALID_USERS_SQL}) WHERE NOT quarantined)),
+c AS (
+  SELECT usuario_id, min(id_credencial) AS id_credencial, arg_min(estado, id_credencial) AS estado FROM credencial_acceso
+  WHERE {sql_fold('estado')} IN ('activo', 'inactivo') AND length(estado) <= 15 AND length(hash_password) <= 255
+    AND (salt IS NULL OR length(salt) <= 64)
+  GROUP BY usuario_id)
+SELECT k.id_usuario, c.id_credencial,
+       CASE WHEN {sql_fold('c.estado')} = 'activo' AND {sql_fold('k.estado')} = 'inactivo' THEN 'INACTIVO' ELSE c.estado END
+         AS estado_credencial
+FROM kept k LEFT JOIN c ON c.usuario_id = k.id_usuario
+"""
+
+
+def _least_equal_sql(col: str) -> str:
+    return f"SELECT id_usuario, min(id_usuario) OVER (PARTITION BY {sql_fold(col)}) AS least FROM u WHERE {col} IS NOT NULL"
+
+
+DUPLICATE_ACCOUNT_GROUPS_SQL = f"""
+WITH RECURSIVE u AS (SELECT DISTINCT id_usuario, username, email FROM usuario),
+tied AS (SELECT * FROM ({_least_equal_sql('username')} UNION {_least_equal_sql('email')}) WHERE id_usuario <> least),
+links AS (SELECT id_usuario AS a, least AS b FROM tied UNION SELECT least, id_usuario FROM tied),
+reach AS (SELECT a AS id_usuario, a AS other FROM links UNION SELECT r.id_usuario, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT id_usuario, min(other) AS keep_id, count(*) AS usuarios FROM reach GROUP BY id_usuario
+"""

@@ -1,4 +1,4 @@
-"""Data layout that lets state and login-time filters read less.
+"""Data layouts that let filters on credentials and users read less.
 
 Parquet has no secondary indexes. The credential table is instead written
 
@@ -9,26 +9,36 @@ Parquet has no secondary indexes. The credential table is instead written
   file and row group covers a narrow time range and its min/max statistics let
   a time-range filter skip the rest.
 
+Users are partitioned by state word and active flag and sorted on
+``apellido_clave``, the surname folded so that all spellings equal ignoring case
+and accents lie together.
+
 Timestamps are written as INT64 microseconds: Parquet keeps no usable
 statistics for the legacy INT96 encoding, and without statistics no row group
-can be skipped. Stored values are never changed; the partition column is
-derived and dropped again on read.
+can be skipped. Stored values are never changed; the added columns are derived
+and dropped again on read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlake.functions.collation import ci, ci_equals
+from acctlake.functions.collation import ci, ci_equals, fold
 from acctlake.functions.expressions import instant_literal
-from acctlake.schema import CREDENCIAL, STATE_DOMAIN, TableSpec
+from acctlake.schema import CREDENCIAL, STATE_DOMAIN, USUARIO, TableSpec
 from acctlake.sources.tables import conform, read_table
 
 STATE_PARTITION = "estado_particion"
+ACTIVE_PARTITION = "activo_particion"
+SURNAME_KEY = "apellido_clave"
 OTHER_STATE = "OTRO"
+# Rows that one task sorts and writes; small tables still get a few tasks.
+ROWS_PER_TASK = 4_000_000
+LEAST_TASKS = 8
 
 
 def _state_partition(col: str) -> F.Column:
@@ -57,27 +67,66 @@ def write_clustered(
     mode: str = "errorifexists",
 ) -> None:
     """Write ``df`` laid out for filters on ``partition_by`` and ranges of ``sort_by``."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     data = conform(df, spec)
-    writer_cols = []
+    folders = []
     if partition_by is not None:
         data = data.withColumn(STATE_PARTITION, _state_partition(partition_by))
-        writer_cols = [STATE_PARTITION]
-    # The key as second range column spreads rows without a login, or with the same one, over tasks.
-    laid_out = data.repartitionByRange(n, F.col(sort_by), F.col(spec.primary_key)).sortWithinPartitions(*writer_cols, sort_by)
+        folders = [STATE_PARTITION]
+    _write_sorted(data, path, folders, sort_by, spec.primary_key, partitions, mode)
+
+
+def _write_sorted(
+    data: DataFrame, path: str, folders: list[str], sort_by: str, key: str, partitions: int | None, mode: str
+) -> None:
+    """Write ``data`` in folders, each file holding a narrow range of ``sort_by``; file counts follow the row count."""
+    spark = data.sparkSession
+    n = partitions or max(LEAST_TASKS, math.ceil(data.count() / ROWS_PER_TASK))
+    # The key as second range column spreads rows with the same value, or none, over tasks.
+    laid_out = data.repartitionByRange(n, F.col(sort_by), F.col(key)).sortWithinPartitions(*folders, sort_by)
     # Spark takes the timestamp type from the session only, not from the writer's options.
     previous = spark.conf.get("spark.sql.parquet.outputTimestampType")
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     try:
-        writer = laid_out.write.mode(mode)
-        if writer_cols:
-            writer = writer.partitionBy(*writer_cols)
-        writer.parquet(path)
+        laid_out.write.mode(mode).partitionBy(*folders).parquet(path)
     finally:
         spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
 
 
+def write_clustered_users(df: DataFrame, path: str, partitions: int | None = None, mode: str = "errorifexists") -> None:
+    """Write users laid out for lookups by surname, active flag and state."""
+    data = conform(df, USUARIO).withColumns(
+        {
+            STATE_PARTITION: _state_partition("estado"),
+            ACTIVE_PARTITION: F.col("activo"),
+            SURNAME_KEY: fold("apellido"),
+        }
+    )
+    _write_sorted(data, path, [STATE_PARTITION, ACTIVE_PARTITION], SURNAME_KEY, USUARIO.primary_key, partitions, mode)
+
+
+def read_clustered_users(
+    spark: SparkSession,
+    path: str,
+    surname: str | None = None,
+    active: bool | None = None,
+    state: str | None = None,
+) -> DataFrame:
+    """Read the laid-out users, optionally those of a surname or state (ignoring case and accents) or an active flag.
+
+    The folded surname skips files and row groups of other surnames; the stored
+    value is then compared exactly.
+    """
+    df = spark.read.parquet(path)
+    if surname is not None:
+        key = spark.range(1).select(fold(F.lit(surname))).first()[0]
+        df = df.where((F.col(SURNAME_KEY) == key) & ci_equals("apellido", surname))
+    if active is not None:
+        df = df.where((F.col(ACTIVE_PARTITION) == active) & (F.col("activo") == active))
+    if state is not None:
+        df = df.where(_in_partition_of(state) & ci_equals("estado", state))
+    return df.select(*USUARIO.names)
+
+
 def read_clustered(
     spark: SparkSession,
     path: str,

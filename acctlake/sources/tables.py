@@ -104,16 +104,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return stored.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(stored)
 
 
+def publish(spark: SparkSession, aside: str, path: str) -> None:
+    """Rename what was written to ``aside`` to ``path``, where it appears at once and in full."""
+    if table_exists(spark, path):
+        raise FileExistsError(f"{path} exists already")
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (aside, path))
+    files = source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files.mkdirs(target.getParent())
+    if not files.rename(source, target):
+        raise OSError(f"cannot rename {aside} to {path}")
+
+
+def aside_of(path: str) -> str:
+    """A fresh name next to ``path`` for what :func:`publish` moves there."""
+    return f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+
+
 def copy_once(df: DataFrame, path: str, spec: TableSpec) -> None:
     """Write ``df`` as the table at ``path`` unless there is one; it appears there only when complete."""
-    spark = df.sparkSession
-    if table_exists(spark, path):
+    if table_exists(df.sparkSession, path):
         return
-    aside = f"{path}.copy-{uuid.uuid4().hex[:12]}"
+    aside = aside_of(path)
     write_table(df, aside, spec, "create")
-    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (aside, path))
-    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
-        raise OSError(f"cannot rename {aside} to {path}")
+    publish(df.sparkSession, aside, path)
 
 
 def empty_table(spark: SparkSession, spec: TableSpec) -> DataFrame:

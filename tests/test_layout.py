@@ -11,8 +11,8 @@ from collections import Counter
 import pyarrow.parquet as pq
 
 from acctlake.functions.collation import ci
-from acctlake.schema import CREDENCIAL
-from acctlake.sources.layout import read_back, read_clustered, write_clustered
+from acctlake.schema import CREDENCIAL, USUARIO
+from acctlake.sources.layout import read_back, read_clustered, read_clustered_users, write_clustered, write_clustered_users
 from acctlake.sources.tables import read_input
 
 def scan_metrics(df) -> dict:
@@ -74,3 +74,19 @@ def test_login_times_keep_statistics_whatever_the_session_writes(spark, sf0001,
         spark.conf.set(setting, before)
     stored = pq.ParquetFile(next(Path(workdir).glob("c/**/*.parquet"))).schema
     assert stored.column(stored.names.index("ultima_sesion")).physical_type == "INT64"
+
+
+def test_user_layout_lets_lookups_read_less(spark, odd, workdir):
+    users = read_input(spark, odd, "usuario")
+    path = f"{workdir}/users"
+    write_clustered_users(users, path)
+    assert Counter(map(tuple, read_back(spark, path, USUARIO).collect())) == Counter(map(tuple, users.collect()))
+    total = users.count()
+    for surname in ("gómez", "GOMEZ", "Peña", "", "nobody"):
+        found = read_clustered_users(spark, path, surname=surname)
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, users.where(ci("apellido") == surname).collect()))
+        assert scan_metrics(found)["numOutputRows"] * 2 <= total
+    for choice, rows in (({"active": False}, ~users["activo"]), ({"state": "inactivo"}, ci("estado") == "inactivo")):
+        found = read_clustered_users(spark, path, **choice)
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, users.where(rows).collect()))
+        assert scan_metrics(found)["numOutputRows"] < total

@@ -48,6 +48,8 @@ CASES = [
     (quality.repair_credential_states, quality.REPAIR_CREDENTIAL_STATES_SQL),
     (quality.dedupe_usuario, quality.DEDUPE_USUARIO_SQL),
     (quality.quarantine_invalid_users, quality.QUARANTINE_INVALID_USERS_SQL),
+    (quality.duplicate_account_groups, quality.DUPLICATE_ACCOUNT_GROUPS_SQL),
+    (quality.rebuild_valid_accounts, quality.REBUILD_VALID_ACCOUNTS_SQL),
     (maintenance.update_by_key, maintenance.UPDATE_BY_KEY_SQL),
     (maintenance.propagate_user_state, maintenance.PROPAGATE_USER_STATE_SQL),
     (maintenance.rotate_passwords, maintenance.ROTATE_PASSWORDS_SQL),
@@ -59,6 +61,10 @@ CASES = [
     (maintenance.apply_state_requests, maintenance.APPLY_STATE_REQUESTS_SQL),
     (maintenance.cascade_delete, maintenance.CASCADE_DELETE_SQL),
     (maintenance.cascade_rekey, maintenance.CASCADE_REKEY_SQL),
+    (maintenance.credential_state_history, maintenance.CREDENTIAL_STATE_HISTORY_SQL),
+    (maintenance.nightly_account_update, maintenance.NIGHTLY_ACCOUNT_UPDATE_SQL),
+    (history.user_version_history, history.USER_VERSION_HISTORY_SQL),
+    (history.lock_order_conflicts, history.LOCK_ORDER_CONFLICTS_SQL),
     (history.apply_committed, history.APPLY_COMMITTED_SQL),
     (history.snapshot_as_of, history.SNAPSHOT_AS_OF_SQL),
     (history.read_committed, history.READ_COMMITTED_SQL),
@@ -73,6 +79,7 @@ CASES = [
     (loads.read_table_job, loads.READ_TABLE_SQL),
     (loads.write_table_job, loads.READ_TABLE_SQL),
     (loads.write_clustered, loads.WRITE_CLUSTERED_SQL),
+    (loads.write_clustered_users, loads.WRITE_CLUSTERED_USERS_SQL),
     (loads.bulk_load_accounts, loads.BULK_LOAD_ACCOUNTS_SQL),
     (loads.load_signups, loads.LOAD_SIGNUPS_SQL),
     (loads.entry_latest_changes, loads.ENTRY_LATEST_CHANGES_SQL),

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from acctlake.session import scratch_dir
-
 # Rows handed to Python code at once; a slice of long texts stays small.
 SLICE_ROWS = 256
 
@@ -47,17 +45,6 @@ def map_columns(
     return df.mapInArrow(run, fields)
 
 
-def stage(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared scratch folder and read it back, so that it is computed once.
-
-    The files survive the loss of any executor, unlike cached blocks.
-    """
-    spark = df.sparkSession
-    path = scratch_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def crc_fold(key: str, folds: int) -> Column:
     """A reproducible fold number of a row: the CRC-32 of its key as text, modulo ``folds``."""
     return F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds))

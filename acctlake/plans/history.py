@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from acctlake.operators import changelog
 from acctlake.schema import USUARIO
 from acctlake.session import scratch_dir
-from acctlake.sources.tables import read_input, table_path, write_table
+from acctlake.sources.tables import read_input, read_own, table_path, write_table
 
 MARK_FILE = "_marca_commit.json"
 
@@ -132,7 +132,7 @@ def apply_and_record(
     new_users = changelog.apply_change_log(users, changes, after=after)
     write_table(new_users, table_path(out, USUARIO.name), USUARIO, "create")
     record_mark(spark, out, mark if mark is not None else after)
-    return read_input(spark, out, USUARIO.name)
+    return read_own(spark, out, USUARIO)
 
 
 def record_mark(spark: SparkSession, folder: str, mark: int | None) -> None:

@@ -21,7 +21,7 @@ from acctlake.operators.joins import distinct_users
 from acctlake.plans.quality import validated_write
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, USUARIO
 from acctlake.session import scratch_dir, stage
-from acctlake.sources.tables import aside_of, copy_once, publish, read_input, table_path, write_table
+from acctlake.sources.tables import aside_of, copy_once, publish, read_input, read_own, table_path, write_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,7 +30,7 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def _write_and_read(spark: SparkSession, df: DataFrame, out: str, spec) -> DataFrame:
     write_table(df, table_path(out, spec.name), spec, "create")
-    return read_input(spark, out, spec.name)
+    return read_own(spark, out, spec)
 
 
 def update_by_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -368,10 +368,10 @@ def nightly_account_update(
     write_table(creds, table_path(aside, CREDENCIAL.name), CREDENCIAL, "create")
     publish(spark, aside, out)
 
-    owners = distinct_users(_t(spark, out, USUARIO.name), ["activo", "estado"]).select(
+    owners = distinct_users(read_own(spark, out, USUARIO), ["activo", "estado"]).select(
         F.col("id_usuario").alias("usuario_id"), F.col("activo").alias("usuario_activo"), F.col("estado").alias("usuario_estado")
     )
-    return _t(spark, out, CREDENCIAL.name).join(owners, "usuario_id", "left").select(
+    return read_own(spark, out, CREDENCIAL).join(owners, "usuario_id", "left").select(
         "id_credencial", "usuario_id", "estado", "hash_password", "salt", "ultimo_cambio", "requiere_reset",
         "usuario_activo", "usuario_estado",
     )

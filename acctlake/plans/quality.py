@@ -16,7 +16,7 @@ from acctlake.operators import rules
 from acctlake.operators.duplicates import duplicate_account_groups as account_groups
 from acctlake.schema import CREDENCIAL, USUARIO
 from acctlake.session import scratch_dir
-from acctlake.sources.tables import aside_of, publish, read_input, table_path, write_table
+from acctlake.sources.tables import aside_of, publish, read_input, read_own, table_path, write_table
 
 
 def _pair(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +97,7 @@ def repair_credential_states(spark: SparkSession, folder: str, out: str | None =
     out = out or scratch_dir(spark, "repair_credential_states")
     path = table_path(out, CREDENCIAL.name)
     write_table(rules.repair_credential_states(creds, users), path, CREDENCIAL, "create")
-    return read_input(spark, out, CREDENCIAL.name)
+    return read_own(spark, out, CREDENCIAL)
 
 
 def dedupe_usuario(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -105,7 +105,7 @@ def dedupe_usuario(spark: SparkSession, folder: str, out: str | None = None) ->
     users = read_input(spark, folder, "usuario")
     out = out or scratch_dir(spark, "dedupe_usuario")
     write_table(cons.distinct_rows(users, USUARIO), table_path(out, USUARIO.name), USUARIO, "create")
-    return read_input(spark, out, USUARIO.name)
+    return read_own(spark, out, USUARIO)
 
 
 def quarantine_invalid_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -144,7 +144,7 @@ def rebuild_valid_accounts(spark: SparkSession, folder: str, out: str | None = N
     write_table(kept_users, table_path(aside, USUARIO.name), USUARIO, "create")
     checked.where("quarantined").select(*USUARIO.names, "violations").write.parquet(table_path(aside, "usuario_cuarentena"))
 
-    kept_users = read_input(spark, aside, USUARIO.name)
+    kept_users = read_own(spark, aside, USUARIO)
     judged_path = f"{aside}/_judged"
     cons.judge_credentials(creds, kept_users).write.parquet(judged_path)
     judged = spark.read.parquet(judged_path)
@@ -152,10 +152,10 @@ def rebuild_valid_accounts(spark: SparkSession, folder: str, out: str | None = N
     write_table(kept_creds, table_path(aside, CREDENCIAL.name), CREDENCIAL, "create")
     judged.where(F.size("violations") > 0).write.parquet(table_path(aside, "credencial_cuarentena"))
 
-    kept_creds = read_input(spark, aside, CREDENCIAL.name)
+    kept_creds = read_own(spark, aside, CREDENCIAL)
     cons.require_valid(cons.validate_accounts(kept_users, kept_creds), "publishing the rebuilt accounts")
     publish(spark, aside, out)
-    kept_users, kept_creds = _pair(spark, out)
+    kept_users, kept_creds = read_own(spark, out, USUARIO), read_own(spark, out, CREDENCIAL)
     return kept_users.select("id_usuario").join(
         kept_creds.select(F.col("usuario_id").alias("id_usuario"), "id_credencial", F.col("estado").alias("estado_credencial")),
         "id_usuario",

@@ -7,11 +7,19 @@ writes refuse frames whose columns differ from the declaration.
 
 from __future__ import annotations
 
+import math
 import uuid
+import warnings
+from collections.abc import Iterator
+from urllib.parse import urlsplit
 
+import pandas as pd
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 from acctlake.schema import SPECS, TableSpec
 
@@ -47,17 +55,80 @@ def check_columns(actual: T.StructType, spec: TableSpec, what: str, allow_extra:
         )
 
 
+# Stores whose files a task can open by itself, by the scheme of their addresses.
+READABLE_SCHEMES = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs"}
+FILES_PER_TASK = 256
+
+
+def _file_schema(address: str) -> T.StructType:
+    """The columns that the footer of one Parquet file declares, with Spark's types."""
+    scheme, rest = address.split(":", 1)
+    store, path = fs.FileSystem.from_uri(f"{READABLE_SCHEMES[scheme]}:{rest}")
+    with store.open_input_file(path) as file:
+        stored = pq.read_metadata(file).schema
+    # Spark reads the older INT96 times as timestamps with a zone.
+    old_times = {stored.column(i).path for i in range(len(stored)) if stored.column(i).physical_type == "INT96"}
+    return T.StructType(
+        [
+            T.StructField(field.name, T.TimestampType() if field.name in old_times else from_arrow_type(field.type, True))
+            for field in stored.to_arrow_schema()
+        ]
+    )
+
+
+def check_files(df: DataFrame, spec: TableSpec, what: str) -> None:
+    """Refuse a stored table when any of its files lacks a declared column or holds it in another type.
+
+    Spark takes a table's schema from one file, fills columns that others lack
+    with NULL and widens numbers. The footers are read in tasks; files of stores
+    outside ``READABLE_SCHEMES`` are not checked, and a warning says so.
+    """
+    files = df.inputFiles()
+    if len(files) < 2:
+        return
+    if (scheme := urlsplit(files[0]).scheme) not in READABLE_SCHEMES:
+        warnings.warn(f"{what}: files at {scheme}: are not checked one by one", stacklevel=3)
+        return
+
+    def mismatches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+            for address in batch["file"]:
+                schema = _file_schema(address)
+                # Columns that the folders name are not in the files.
+                for field in df_schema:
+                    if f"/{field.name}=" in address:
+                        schema = schema.add(field)
+                try:
+                    check_columns(schema, spec, address, allow_extra=True)
+                except SchemaMismatch as mismatch:
+                    found.append(str(mismatch))
+            yield pd.DataFrame({"mismatch": found}, dtype=object)
+
+    df_schema = df.schema
+    names = df.sparkSession.createDataFrame(pd.DataFrame({"file": files}))
+    tasks = math.ceil(len(files) / FILES_PER_TASK)
+    if bad := names.repartition(tasks).mapInPandas(mismatches, "mismatch string").take(1):
+        raise SchemaMismatch(f"{what}: {bad[0].mismatch}")
+
+
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """Full scan with the declared schema; fails on a missing or mistyped column.
+    """Full scan with the declared schema; fails on a missing or mistyped column in any file.
 
-    The stored schema comes from the Parquet footers, so the check costs no
-    scan. Undeclared extra columns in the file are left out of the result.
+    The schemas come from the Parquet footers, so the check costs no scan.
+    Undeclared extra columns are left out of the result.
     """
     stored = spark.read.parquet(path)
     check_columns(stored.schema, spec, f"stored table {path}", allow_extra=True)
+    check_files(stored, spec, f"stored table {path}")
     return stored.select(*spec.names)
 
 
+def read_own(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
+    """A table of ``folder`` that the running job has just written whole, so its files need no check."""
+    return spark.read.parquet(table_path(folder, spec.name)).select(*spec.names)
+
+
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` of ``folder`` with its declared schema."""
     return read_table(spark, table_path(folder, name), SPECS[name])

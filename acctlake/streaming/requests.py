@@ -51,6 +51,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     reader = spark.readStream.schema(spec.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if spark.read.schema(spec.schema).parquet(path).inputFiles():
+        # A run takes the files that are there when it starts; a stream itself would fill missing columns with NULL.
+        read_input(spark, folder, name)
     if _is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder.rstrip("/"))

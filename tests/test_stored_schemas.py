@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from acctlake.schema import CREDENCIAL, USUARIO
 from acctlake.sources.tables import SchemaMismatch, read_input, read_table, write_table
+from acctlake.streaming.requests import stream_table
 
 
 @pytest.mark.parametrize("odd_first", [True, False])
@@ -32,3 +33,13 @@ def test_files_may_differ_in_extra_columns_and_time_encoding(spark, sf0001, work
         spark.conf.set(setting, before)
     creds.withColumn("nota", F.lit(1)).write.mode("append").parquet(f"{workdir}/c")
     assert read_table(spark, f"{workdir}/c", CREDENCIAL).count() == 3 * creds.count()
+
+
+def test_streamed_files_are_checked_too(spark, sf0001, workdir):
+    requests = read_input(spark, sf0001, "solicitud_activo").coalesce(1)
+    path = f"{workdir}/solicitud_activo.parquet"
+    requests.limit(0).write.parquet(path)
+    assert stream_table(spark, workdir, "solicitud_activo").isStreaming
+    requests.drop("activo").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        stream_table(spark, workdir, "solicitud_activo")

@@ -1,7 +1,8 @@
 """Benchmark decontamination: find documents that hold passages of test items.
 
 For every length that an item has, windows of so many words slide over each
-document. A window's SimHash over its words is looked up in tables that list,
+document; a document that is shorter, but long enough to be similar, is one
+window. A window's SimHash over its words is looked up in tables that list,
 per block of bits, every value close enough to some item's block: of two
 fingerprints within the radius, at least one block differs in no more than its
 share of the bits, so none within the radius is missed. Windows found are then
@@ -113,10 +114,13 @@ class ItemIndex:
         sums = None
         found = defaultdict(list)
         for length in self.by_length:
-            if length > n or length > 1 and known[-1] < self.needed[length]:
+            width = min(length, n)
+            if width < length and width - SHINGLE_WORDS + 1 < self.needed[length]:
+                continue  # too short to share enough shingles
+            if length > 1 and known[-1] < self.needed[length]:
                 continue
             if length > 1:
-                starts = np.flatnonzero(known[length:] - known[:n - length + 1] >= self.needed[length])
+                starts = np.flatnonzero(known[width:] - known[:n - width + 1] >= self.needed[length])
             else:
                 starts = np.flatnonzero(ids >= 0)
             if not len(starts):
@@ -126,7 +130,7 @@ class ItemIndex:
                 np.cumsum(word_bits(words), axis=0, out=sums[1:], dtype=np.uint32)
             for first in range(0, len(starts), 1 << 15):
                 part = starts[first:first + (1 << 15)]
-                prints = np.packbits((sums[part + length] - sums[part]) * 2 > length, axis=1).view(np.uint64)[:, 0]
+                prints = np.packbits((sums[part + width] - sums[part]) * 2 > width, axis=1).view(np.uint64)[:, 0]
                 blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
                 maybe = np.flatnonzero(np.logical_or.reduce([self.near[length][b, blocks[:, b]] for b in range(BLOCKS)]))
                 bits = np.bitwise_count(prints[maybe, None] ^ self.prints[length][None])
@@ -135,7 +139,7 @@ class ItemIndex:
         return sorted(
             (self.by_length[length][item][0], *hit)
             for (length, item), windows in found.items()
-            for hit in self.verified(words, length, self.by_length[length][item][1], windows)
+            for hit in self.verified(words, min(length, n), self.by_length[length][item][1], windows)
         )
 
     def verified(self, words: list[bytes], length: int, wanted: Counter, windows: list[tuple[int, int]]) -> list[tuple]:

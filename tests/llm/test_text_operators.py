@@ -134,6 +134,15 @@ def test_changed_passages_are_judged_by_their_shingles():
     assert index.matches(" ".join(broken)) == []
 
 
+def test_documents_a_little_shorter_than_an_item_are_compared():
+    words = [f"word{i}" for i in range(50)]
+    index = decontamination.ItemIndex([(1, " ".join(words)), (2, "one two three")])
+    assert [hit[:4] for hit in index.matches(" ".join(words[:-1]))] == [(1, 0, 49, 45 / 46)]
+    assert [hit[:3] for hit in index.matches(" ".join(words[4:-4]))] == [(1, 0, 42)]  # 38 of 46 shingles
+    assert index.matches(" ".join(words[5:-5])) == []  # 36 of 46
+    assert index.matches("one two") == index.matches("") == []
+
+
 def plain_spans(text):
     """The exact patterns applied one by one."""
     digits = lambda s: re.sub("[^0-9]", "", s)

@@ -29,6 +29,8 @@ GROUP_CHARS = 32_000_000
 CONSTANT_PAGES = 5
 CONSTANT_SHARE = 0.8
 
+# Never set aside, whatever their class.
+KEPT = frozenset("html body main article".split())
 HIDDEN = frozenset("script style noscript template iframe object svg head select datalist".split())
 ASIDE = frozenset("nav footer aside header form button menu dialog".split())
 INLINE = frozenset(
@@ -40,9 +42,10 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
 }
+# Whole names in class, id or role; `has-sidebar` is a layout, not a sidebar.
 ASIDE_CLASS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|newsletter|notice|popup|"
-    r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget)(?:$|[\s_-])",
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|newsletter|notice|popup|"
+    r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget",
     re.IGNORECASE,
 )
 
@@ -122,7 +125,8 @@ def parse(page: str) -> tuple[Node, str]:
             open_.pop()
         mark = " ".join(filter(None, (value for found in _CLASS.findall(tag[3]) for value in found))) if tag[3] else ""
         inside = any(node.name.partition(".")[0] in ("article", "main") for node in open_)
-        aside = name in HIDDEN or (name in ASIDE and not (inside and name == "header")) or bool(ASIDE_CLASS.search(mark))
+        aside = name in HIDDEN or (name in ASIDE and not (inside and name == "header"))
+        aside = aside or name not in KEPT and any(map(ASIDE_CLASS.fullmatch, mark.split()))
         node = Node(f"{name}.{re.sub('[0-9]+', '', mark)}" if mark else name, aside)
         open_[-1].parts.append(node)
         if name not in VOID:

@@ -73,6 +73,14 @@ def test_copies_are_not_taken_for_template():
     assert main_text.extract_group(copies) == ["Head\nBody"] * 9
 
 
+def test_layout_classes_set_nothing_aside():
+    pages = [
+        f"<body class='sidebar has-sidebar'><div class='content with-sidebar'><p>Text {i}</p></div><div class='box sidebar'>Side {i}</div>"
+        for i in range(6)
+    ]
+    assert main_text.extract_group(pages) == [f"Text {i}" for i in range(6)]
+
+
 def test_odd_pages_have_a_text(spark, odd_pages):
     found = {row.page_id: row.text for row in main_text.extract_main_text(odd_pages).collect()}
     assert len(found) == 8 and found[4] == found[5] == "" and found[6] == "s" and found[1] == "é" * 600

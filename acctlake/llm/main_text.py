@@ -79,11 +79,12 @@ class Slot:
         return pages >= CONSTANT_PAGES and max(self.texts.values()) >= CONSTANT_SHARE * pages
 
 
-def parse(page: str) -> tuple[Node, str]:
-    """The tree of a page's visible block elements and its title."""
+def parse(page: str) -> Node:
+    """The tree of a page's visible block elements."""
     root = Node("root")
     open_: list[Node] = [root]
-    title, text, at = "", [], 0
+    text: list[str] = []
+    at = 0
 
     def flush() -> None:
         if text:
@@ -106,8 +107,6 @@ def parse(page: str) -> tuple[Node, str]:
         name = tag[2].lower()
         if name in ("script", "style", "title", "textarea") and not tag[1]:
             end = re.compile(rf"</{name}", re.IGNORECASE).search(page, at)
-            if name == "title" and not title:
-                title = page[at:end.start() if end else len(page)]
             at = end.start() if end else len(page)
             continue
         if name in ("script", "style", "title", "textarea") or name in INLINE:
@@ -132,7 +131,7 @@ def parse(page: str) -> tuple[Node, str]:
         if name not in VOID:
             open_.append(node)
     flush()
-    return root, title
+    return root
 
 
 def runs(nodes: list[Node]) -> list[list[Node]]:
@@ -216,16 +215,25 @@ def articles(node: Node) -> Iterator[Node]:
             yield from articles(child)
 
 
+def visible_text(node: Node) -> Iterator[str]:
+    """All texts of a tree in page order, without those never shown."""
+    for part in node.parts:
+        if isinstance(part, str):
+            yield part
+        elif part.name.partition(".")[0] not in HIDDEN:
+            yield from visible_text(part)
+
+
 def extract_group(pages: list[str]) -> list[str]:
     """The main text of each of several pages of one host.
 
-    Copies, known by their title, count as one page when constant text is
+    Copies, known by their visible text, count as one page when constant text is
     looked for, so an article published several times is no template.
     """
     wrapper, seen, trees = Slot("root"), set(), []
     for page in pages:
-        root, title = parse(page)
-        known = hash(title or page)
+        root = parse(page)
+        known = hash(tuple(visible_text(root)))
         align(wrapper, [root], known not in seen)
         seen.add(known)
         trees.append(root)

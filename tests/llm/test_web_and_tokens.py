@@ -81,6 +81,11 @@ def test_layout_classes_set_nothing_aside():
     assert main_text.extract_group(pages) == [f"Text {i}" for i in range(6)]
 
 
+def test_pages_with_one_title_are_not_taken_for_copies():
+    pages = [f"<title>Same</title><div><div>All rights</div><p>Text {i}</p></div>" for i in range(8)]
+    assert main_text.extract_group(pages) == [f"Text {i}" for i in range(8)]
+
+
 def test_odd_pages_have_a_text(spark, odd_pages):
     found = {row.page_id: row.text for row in main_text.extract_main_text(odd_pages).collect()}
     assert len(found) == 8 and found[4] == found[5] == "" and found[6] == "s" and found[1] == "é" * 600

@@ -204,17 +204,6 @@ def blocks(node: Node, template: bool = True) -> Iterator[str]:
             yield part
 
 
-def articles(node: Node) -> Iterator[Node]:
-    """The outermost elements marked as the page's main part."""
-    for child in node.children():
-        if child.aside:
-            continue
-        if child.name.partition(".")[0] in ("article", "main"):
-            yield child
-        else:
-            yield from articles(child)
-
-
 def visible_text(node: Node) -> Iterator[str]:
     """All texts of a tree in page order, without those never shown."""
     for part in node.parts:
@@ -239,9 +228,7 @@ def extract_group(pages: list[str]) -> list[str]:
         trees.append(root)
     out = []
     for root in trees:
-        parts = list(articles(root)) or [root]
-        text = [block for part in parts for block in blocks(part)]
-        out.append("\n".join(text or [block for part in parts for block in blocks(part, template=False)]))
+        out.append("\n".join(list(blocks(root)) or blocks(root, template=False)))
     return out
 
 

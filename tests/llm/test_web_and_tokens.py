@@ -86,6 +86,12 @@ def test_pages_with_one_title_are_not_taken_for_copies():
     assert main_text.extract_group(pages) == [f"Text {i}" for i in range(8)]
 
 
+def test_text_outside_of_marked_articles_is_kept():
+    cards = "<section><article><h2>Card {0}</h2></article></section>"
+    pages = [f"<div class=story><p>Long text {i}</p></div>{cards.format(i)}<div class=end>All rights</div>" for i in range(8)]
+    assert main_text.extract_group(pages) == [f"Long text {i}\nCard {i}" for i in range(8)]
+
+
 def test_odd_pages_have_a_text(spark, odd_pages):
     found = {row.page_id: row.text for row in main_text.extract_main_text(odd_pages).collect()}
     assert len(found) == 8 and found[4] == found[5] == "" and found[6] == "s" and found[1] == "é" * 600

@@ -3,31 +3,37 @@
 Pages of a host share a template. Their DOM trees are aligned by simple tree
 matching, which finds the largest set of nodes that two trees have in common in
 the same order; runs of like siblings (paragraphs, list items) count as one
-node. Nodes whose text stays the same from page to page are template, nodes
-whose text varies are slots, and slots hold the content unless their element or
-class says that they are navigation, adverts and the like.
+node. Text that stays the same from page to page is template, nodes whose text
+varies are slots, and slots hold the content unless their element or class says
+that they are navigation, adverts and the like.
+
+Trees are aligned in groups, but texts are counted per host over all its groups,
+so what is template does not depend on the group that a page falls into.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acctlake.llm.common import read_table
+from acctlake.llm.common import Columns, map_columns, read_table
+from acctlake.session import stage
 
 # Pages aligned with each other at once.
 GROUP_PAGES = 256
-GROUP_CHARS = 32_000_000
-# A node is template if so many different pages have it and this share of them agrees on its text.
+# A text is template if so many different pages have its node and this share of them agrees on it.
 CONSTANT_PAGES = 5
 CONSTANT_SHARE = 0.8
+# What a character in an element set aside counts when the main slot of a host is chosen.
+ASIDE_WEIGHT = 0.1
 
 # Never set aside, whatever their class.
 KEPT = frozenset("html body main article".split())
@@ -41,6 +47,7 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Elements that a following one of the second set closes.
 CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+    "head": {"body"},
 }
 # Whole names in class, id or role; `has-sidebar` is a layout, not a sidebar.
 ASIDE_CLASS = re.compile(
@@ -60,23 +67,43 @@ class Node:
     name: str
     aside: bool = False
     parts: list = field(default_factory=list)
-    slot: Slot | None = None
+    constant: bool = False
 
     def children(self) -> list[Node]:
         return [part for part in self.parts if isinstance(part, Node)]
 
 
+@dataclass(eq=False)
+class Run:
+    """Neighbouring siblings of the same name, taken together as one node of a page's tree.
+
+    ``path`` stands for the names from the root to here, ``text`` for the path
+    and the run's own text (0 if it has none).
+    """
+
+    path: int
+    text: int
+    chars: int
+    aside: bool
+    depth: int
+    above: Run | None = None
+    nodes: list[Node] = field(default_factory=list)
+    below: list[Run] = field(default_factory=list)
+
+
 @dataclass(eq=False)
 class Slot:
-    """A node of a host's wrapper, with how many pages showed each text there."""
+    """A node of a wrapper, with how many pages showed each text of so many characters there."""
 
-    name: str
+    path: int
+    aside: bool = False
     slots: list[Slot] = field(default_factory=list)
-    texts: dict[int, int] = field(default_factory=lambda: defaultdict(int))
+    texts: Counter = field(default_factory=Counter)
 
-    def constant(self) -> bool:
-        pages = sum(self.texts.values())
-        return pages >= CONSTANT_PAGES and max(self.texts.values()) >= CONSTANT_SHARE * pages
+
+def number(text: str, seed: int = 0) -> int:
+    """A hash of a text that is the same in every process and fits a signed long."""
+    return xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass"), seed) >> 1
 
 
 def parse(page: str) -> Node:
@@ -124,10 +151,11 @@ def parse(page: str) -> Node:
             open_.pop()
         mark = " ".join(filter(None, (value for found in _CLASS.findall(tag[3]) for value in found))) if tag[3] else ""
         inside = any(node.name.partition(".")[0] in ("article", "main") for node in open_)
-        aside = name in HIDDEN or (name in ASIDE and not (inside and name == "header"))
+        aside = name in ASIDE and not (inside and name == "header")
         aside = aside or name not in KEPT and any(map(ASIDE_CLASS.fullmatch, mark.split()))
         node = Node(f"{name}.{re.sub('[0-9]+', '', mark)}" if mark else name, aside)
-        open_[-1].parts.append(node)
+        if name not in HIDDEN:
+            open_[-1].parts.append(node)
         if name not in VOID:
             open_.append(node)
     flush()
@@ -145,16 +173,32 @@ def runs(nodes: list[Node]) -> list[list[Node]]:
     return out
 
 
-def matched(slot: Slot, run: list[Node]) -> int:
+def page_runs(root: Node) -> list[Run]:
+    """The runs of a page's tree, each before the ones below it."""
+    out: list[Run] = []
+    todo: list[tuple[Run | None, list[Node]]] = [(None, [root])]
+    while todo:
+        above, nodes = todo.pop()
+        path = number(nodes[0].name, above.path if above else 0)
+        own = [part for node in nodes for part in node.parts if isinstance(part, str)]
+        aside = nodes[0].aside or above is not None and above.aside
+        text = number("\n".join(own), path) if own else 0
+        run = Run(path, text, sum(map(len, own)), aside, above.depth + 1 if above else 0, above, nodes)
+        if above:
+            above.below.append(run)
+        out.append(run)
+        todo += [(run, part) for part in reversed(runs([child for node in nodes for child in node.children()]))]
+    return out
+
+
+def matched(slot: Slot, run: Run) -> int:
     """Simple tree matching: how many nodes the slot's tree and the run's have in common."""
-    if slot.name != run[0].name:
-        return 0
-    return 1 + best_pairs(slot.slots, runs([child for node in run for child in node.children()]))[0]
+    return 1 + best_pairs(slot.slots, run.below)[0] if slot.path == run.path else 0
 
 
-def best_pairs(slots: list[Slot], below: list[list[Node]]) -> tuple[int, list[tuple[int, int]]]:
+def best_pairs(slots: list[Slot], below: list[Run]) -> tuple[int, list[tuple[int, int]]]:
     """The order-preserving pairing of slots and runs with most nodes in common, and that number."""
-    if [slot.name for slot in slots] == [run[0].name for run in below]:
+    if [slot.path for slot in slots] == [run.path for run in below]:
         return len(slots), [(i, i) for i in range(len(slots))]
     score = [[0] * (len(below) + 1) for _ in range(len(slots) + 1)]
     common = [[matched(slot, run) for run in below] for slot in slots]
@@ -173,100 +217,198 @@ def best_pairs(slots: list[Slot], below: list[list[Node]]) -> tuple[int, list[tu
     return score[-1][-1], pairs[::-1]
 
 
-def align(slot: Slot, run: list[Node], counts: bool) -> None:
-    """Lay a run of page nodes on a wrapper slot; nodes that the wrapper lacks are added to it."""
-    for node in run:
-        node.slot = slot
-    if counts:
-        own = tuple(part for node in run for part in node.parts if isinstance(part, str))
-        if own:
-            slot.texts[hash(own)] += 1
-    below = runs([child for node in run for child in node.children()])
-    partner = {j: slot.slots[i] for i, j in best_pairs(slot.slots, below)[1]}
+def align(slot: Slot, run: Run) -> None:
+    """Lay a run of a page on a wrapper slot and count its text; nodes that the wrapper lacks are added to it."""
+    if run.text:
+        slot.texts[run.text, run.chars] += 1
+    partner = {j: slot.slots[i] for i, j in best_pairs(slot.slots, run.below)[1]}
     place = 0
-    for j, part in enumerate(below):
+    for j, part in enumerate(run.below):
         if j not in partner:
-            partner[j] = Slot(part[0].name)
+            partner[j] = Slot(part.path, part.aside)
             slot.slots.insert(place, partner[j])
-        align(partner[j], part, counts)
+        align(partner[j], part)
         place = slot.slots.index(partner[j]) + 1
 
 
+COUNTS = "slot long, path long, aside boolean, text long, chars long, pages long"
+
+
+def slot_texts(pages: list[Run]) -> Iterator[tuple]:
+    """Align the trees of different pages of one host and count the texts of each slot, as rows of ``COUNTS``.
+
+    A slot is named by its path and its place among slots of the same path, so
+    that groups of the same host agree on it.
+    """
+    wrapper = Slot(pages[0].path)
+    for page in pages:
+        align(wrapper, page)
+    todo = [(0, wrapper)]
+    while todo:
+        name, slot = todo.pop()
+        yield from ((name, slot.path, slot.aside, text, chars, n) for (text, chars), n in slot.texts.items())
+        places: Counter = Counter()
+        for below in slot.slots:
+            todo.append((number(f"{below.path} {places[below.path]}", name), below))
+            places[below.path] += 1
+
+
+def host_templates(counts: DataFrame) -> DataFrame:
+    """Per ``host``, its ``constants`` (texts that are template) and the path of its ``main`` slot.
+
+    ``counts`` has rows of ``COUNTS`` with their ``host``. The main slot is the one with most text.
+    """
+    slot = ["host", "slot", "path", "aside"]
+    texts = counts.groupBy(*slot, "text", "chars").agg(F.sum("pages").alias("pages"))
+    slots = texts.groupBy(*slot).agg(
+        F.sum("pages").alias("shown"),
+        F.max("pages").alias("most"),
+        F.max_by("text", "pages").alias("text"),
+        F.sum(F.col("pages") * F.col("chars")).alias("chars"),
+    )
+    constant = (F.col("shown") >= CONSTANT_PAGES) & (F.col("most") >= CONSTANT_SHARE * F.col("shown"))
+    weight = F.when(~F.col("aside"), F.col("chars").cast("double")).when(~constant, F.col("chars") * ASIDE_WEIGHT)
+    return slots.groupBy("host").agg(
+        F.collect_set(F.when(constant, F.col("text"))).alias("constants"),
+        F.max(F.when(weight.isNotNull(), F.struct(weight.alias("weight"), "path")))["path"].alias("main"),
+    )
+
+
 def blocks(node: Node, template: bool = True) -> Iterator[str]:
     """Texts of a tree's slots in page order, without what is set aside or, with ``template``, constant."""
     if node.aside:
         return
-    constant = template and node.slot is not None and node.slot.constant()
     for part in node.parts:
         if isinstance(part, Node):
             yield from blocks(part, template)
-        elif not constant:
+        elif not (template and node.constant):
             yield part
 
 
 def visible_text(node: Node) -> Iterator[str]:
-    """All texts of a tree in page order, without those never shown."""
+    """All texts of a tree in page order."""
     for part in node.parts:
         if isinstance(part, str):
             yield part
-        elif part.name.partition(".")[0] not in HIDDEN:
+        else:
             yield from visible_text(part)
 
 
-def extract_group(pages: list[str]) -> list[str]:
-    """The main text of each of several pages of one host.
+def extract_page(page: str, constants: frozenset[int], main: int | None) -> str:
+    """The main text of a page, given its host's template.
 
-    Copies, known by their visible text, count as one page when constant text is
-    looked for, so an article published several times is no template.
+    Elements around the host's main slot are not set aside, whatever they are
+    called. A page with nothing but template keeps that.
+    """
+    root = parse(page)
+    for run in page_runs(root):
+        if run.text in constants:
+            for node in run.nodes:
+                node.constant = True
+        around = run if run.path == main else None
+        while around:
+            for node in around.nodes:
+                node.aside = False
+            around = around.above
+    return "\n".join(list(blocks(root)) or blocks(root, template=False))
+
+
+def page_trees(pages: DataFrame) -> DataFrame:
+    """``host``, ``copy`` (a hash of the visible text) and the runs of the tree of each page.
+
+    Copies count as one page, so an article published several times is no
+    template; most are left out here already, the others lie side by side when
+    sorted by ``copy``.
     """
-    wrapper, seen, trees = Slot("root"), set(), []
-    for page in pages:
-        root = parse(page)
-        known = hash(tuple(visible_text(root)))
-        align(wrapper, [root], known not in seen)
-        seen.add(known)
-        trees.append(root)
-    out = []
-    for root in trees:
-        out.append("\n".join(list(blocks(root)) or blocks(root, template=False)))
-    return out
-
-
-def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url`` and main ``text`` of every row of ``pages``.
 
-    Pages are dealt out by ranges of host and page, so a large host is shared by
-    many tasks and a small one stays together. Null or empty pages have an
-    empty text; pages without a readable URL count as one host.
+    def start():
+        seen = set()
+
+        def step(rows: Columns) -> Columns:
+            out: Columns = {name: [] for name in ("host", "copy", "depth", "path", "text", "chars", "aside")}
+            for host, page in zip(rows["host"], rows["html"]):
+                root = parse(page or "")
+                copy = number("\n".join(visible_text(root)))
+                if (host, copy) in seen:
+                    continue
+                seen.add((host, copy))
+                found = page_runs(root)
+                out["host"].append(host)
+                out["copy"].append(copy)
+                for name in ("depth", "path", "text", "chars", "aside"):
+                    out[name].append([getattr(run, name) for run in found])
+            return out
+
+        return step
+
+    schema = "host string, copy long, depth array<int>, path array<long>, text array<long>, chars array<long>, aside array<boolean>"
+    return map_columns(pages.select("host", "html"), start, schema, rows=64)
+
+
+def planted(row: dict) -> Run:
+    """The tree of a row of ``page_trees``."""
+    line: list[Run] = []
+    for depth, path, text, chars, aside in zip(row["depth"], row["path"], row["text"], row["chars"], row["aside"]):
+        run = Run(path, text, chars, aside, depth)
+        del line[depth:]
+        if line:
+            line[-1].below.append(run)
+        line.append(run)
+    return line[0]
+
+
+def learn_templates(pages: DataFrame) -> DataFrame:
+    """The template of every host of ``pages`` (``host``, ``html``), as ``host_templates`` returns it.
+
+    Trees are dealt out by ranges of host and copy, so a large host is shared by
+    many tasks and a small one stays together.
     """
-    host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     parts = max(1, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = (
-        pages.select("page_id", "url", "html", F.lower(host).alias("host"))
-        .repartitionByRange(parts, "host", "page_id")
-        .sortWithinPartitions("host", "page_id")
-    )
+    dealt = page_trees(pages).repartitionByRange(parts, "host", "copy").sortWithinPartitions("host", "copy")
+    names = ["host", *(part.split()[0] for part in COUNTS.split(", "))]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()]
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def result(group: list[dict]) -> pa.RecordBatch:
-            texts = extract_group([row["html"] or "" for row in group])
-            columns = [pa.array([row["page_id"] for row in group], pa.int64()), pa.array([row["url"] for row in group], pa.string())]
-            return pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string())], ["page_id", "url", "text"])
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result(host: str, group: list[Run]) -> pa.RecordBatch:
+            rows = [(host, *row) for row in slot_texts(group)]
+            return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)], names)
 
-        group: list[dict] = []
-        chars = 0
+        last, group = (None, None), []
         for batch in batches:
             for first in range(0, batch.num_rows, 64):
                 for row in batch.slice(first, 64).to_pylist():
-                    if group and (row["host"] != group[0]["host"] or len(group) == GROUP_PAGES or chars > GROUP_CHARS):
-                        yield result(group)
-                        group, chars = [], 0
-                    group.append(row)
-                    chars += len(row["html"] or "")
+                    if (row["host"], row["copy"]) == last:
+                        continue
+                    if group and (row["host"] != last[0] or len(group) == GROUP_PAGES):
+                        yield result(last[0], group)
+                        group = []
+                    last = row["host"], row["copy"]
+                    group.append(planted(row))
         if group:
-            yield result(group)
+            yield result(last[0], group)
+
+    return host_templates(dealt.mapInArrow(learn, f"host string, {COUNTS}"))
+
+
+def extract_main_text(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url`` and main ``text`` of every row of ``pages``.
+
+    Null or empty pages have an empty text; pages without a readable URL count
+    as one host.
+    """
+    host = F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
+    read = pages.select("page_id", "url", "html", F.lower(host).alias("host"))
+    templates = stage(learn_templates(read), "page-templates")
+
+    def start():
+        def step(rows: Columns) -> Columns:
+            given = zip(rows["html"], rows["constants"], rows["main"])
+            texts = [extract_page(page or "", frozenset(constants or ()), main) for page, constants, main in given]
+            return {"page_id": rows["page_id"], "url": rows["url"], "text": texts}
+
+        return step
 
-    return dealt.mapInArrow(extract, "page_id long, url string, text string")
+    return map_columns(read.join(templates, "host", "left"), start, "page_id long, url string, text string", rows=64)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

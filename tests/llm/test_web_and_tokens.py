@@ -54,6 +54,12 @@ def test_damage_costs_only_the_damaged_record():
     assert list(web_archives.salvage(b"")) == []
 
 
+def texts_of(spark, pages: list[str]) -> list[str]:
+    """The main text of pages of one host."""
+    rows = spark.createDataFrame([(i, "http://a.example/", html) for i, html in enumerate(pages)], "page_id long, url string, html string")
+    return [row.text for row in sorted(main_text.extract_main_text(rows).collect())]
+
+
 def page(title: str, body: str) -> str:
     return (
         f"<!doctype html><html><head><title>{title}</title><style>p{{}}</style></head><body><div class=top>Site name</div>"
@@ -62,41 +68,51 @@ def page(title: str, body: str) -> str:
     )
 
 
-def test_constant_nodes_are_template_and_slots_are_text():
+def test_constant_nodes_are_template_and_slots_are_text(spark):
     bodies = [f"<h1>Title {i}</h1><p>One &amp; <b>two</b>\n {i}<p>Last<br>line {i}" for i in range(8)]
-    texts = main_text.extract_group([page(f"t{i}", body) for i, body in enumerate(bodies)])
+    texts = texts_of(spark, [page(f"t{i}", body) for i, body in enumerate(bodies)])
     assert texts == [f"Title {i}\nOne & two {i}\nLast line {i}" for i in range(8)]
 
 
-def test_copies_are_not_taken_for_template():
+def test_copies_are_not_taken_for_template(spark):
     copies = [f"<title>Same</title><nav>Menu {i}</nav><article><h1>Head</h1><p>Body</p></article>" for i in range(9)]
-    assert main_text.extract_group(copies) == ["Head\nBody"] * 9
+    assert texts_of(spark, copies) == ["Head\nBody"] * 9
 
 
-def test_layout_classes_set_nothing_aside():
+def test_layout_classes_set_nothing_aside(spark):
     pages = [
         f"<body class='sidebar has-sidebar'><div class='content with-sidebar'><p>Text {i}</p></div><div class='box sidebar'>Side {i}</div>"
         for i in range(6)
     ]
-    assert main_text.extract_group(pages) == [f"Text {i}" for i in range(6)]
+    assert texts_of(spark, pages) == [f"Text {i}" for i in range(6)]
 
 
-def test_pages_with_one_title_are_not_taken_for_copies():
+def test_pages_with_one_title_are_not_taken_for_copies(spark):
     pages = [f"<title>Same</title><div><div>All rights</div><p>Text {i}</p></div>" for i in range(8)]
-    assert main_text.extract_group(pages) == [f"Text {i}" for i in range(8)]
+    assert texts_of(spark, pages) == [f"Text {i}" for i in range(8)]
 
 
-def test_text_outside_of_marked_articles_is_kept():
+def test_text_outside_of_marked_articles_is_kept(spark):
     cards = "<section><article><h2>Card {0}</h2></article></section>"
     pages = [f"<div class=story><p>Long text {i}</p></div>{cards.format(i)}<div class=end>All rights</div>" for i in range(8)]
-    assert main_text.extract_group(pages) == [f"Long text {i}\nCard {i}" for i in range(8)]
+    assert texts_of(spark, pages) == [f"Long text {i}\nCard {i}" for i in range(8)]
+
+
+def test_template_is_counted_over_the_whole_host(spark):
+    pages = [f"<div class=note>Read this first</div><p>Text {i}</p>" for i in range(main_text.GROUP_PAGES + 2)]
+    assert texts_of(spark, pages) == [f"Text {i}" for i in range(len(pages))]
+
+
+def test_elements_around_the_main_slot_are_not_set_aside(spark):
+    pages = [f"<form><div class=widget><p>{f'Long text {i} ' * 9}</p></div></form><p>Part {i}</p>" for i in range(6)]
+    assert texts_of(spark, pages) == [f"{f'Long text {i} ' * 9}".strip() + f"\nPart {i}" for i in range(6)]
 
 
 def test_odd_pages_have_a_text(spark, odd_pages):
     found = {row.page_id: row.text for row in main_text.extract_main_text(odd_pages).collect()}
     assert len(found) == 8 and found[4] == found[5] == "" and found[6] == "s" and found[1] == "é" * 600
     assert main_text.extract_main_text(odd_pages.limit(0)).count() == 0
-    assert main_text.extract_group(["<p " * 1000, "<" * 5000, "a < b", "<div>" * 300 + "deep"])[-1] == "deep"
+    assert texts_of(spark, ["<p " * 1000, "<" * 5000, "a < b", "<div>" * 300 + "deep"])[-1] == "deep"
 
 
 def test_every_page_of_the_table_has_its_article(spark, sf001):

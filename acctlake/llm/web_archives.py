@@ -52,7 +52,7 @@ def with_revisits(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFra
         .filter("n > 1")
         .drop("n")
     )
-    revisit = F.col("stored").isNotNull() & (F.col("page_id") != F.col("stored"))
+    revisit = F.col("stored").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("stored"))
     return read.join(shared, "payload_digest", "left").select(
         "page_id",
         "url",
@@ -64,8 +64,8 @@ def with_revisits(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFra
 
 
 def record_name(page_id: Column) -> Column:
-    """The record id of a page."""
-    return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
+    """The record id of a page; one without a ``page_id`` has an empty number."""
+    return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
 def write_archives(pages: DataFrame, path: str, records_per_file: int = 20_000) -> None:

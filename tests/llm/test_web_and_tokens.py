@@ -33,6 +33,16 @@ def test_archives_round_trip(spark, odd_pages, tmp_path):
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, data)
 
 
+def test_pages_without_an_id_are_archived(spark, tmp_path):
+    big = "<p>" + "x" * 2000 + "</p>"
+    rows = [(None, "u", "<p>s</p>"), (None, "u", big), (5, "u", big), (None, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = web_archives.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted((row.page_id or 0, row.payload_bytes, row.record_type, row.refers_to or 0) for row in found) == [
+        (0, 0, "response", 0), (0, 8, "response", 0), (0, 2007, "revisit", 5), (5, 2007, "response", 0)
+    ]
+
+
 def record(name: str, payload: bytes, digest: str = "") -> bytes:
     digest = digest or hashlib.sha1(payload).hexdigest()
     head = f"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: {name}\r\nWARC-Payload-Digest: sha1:{digest}\r\n"

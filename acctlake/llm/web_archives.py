@@ -4,7 +4,9 @@ The reader checks every record: its header, its length, the blank lines behind
 it and its payload digest. After a failed check it searches for the next
 version line or gzip member and goes on from there, so one damaged record does
 not cost the ones behind it; what it had to skip is returned as a gap with its
-byte range.
+byte range. The same holds inside a gzip member with several records, also for
+the readable part of a damaged one, where only a matching digest shows that a
+record is sound.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ RECORD = (
 _FIELDS = [part.split()[0] for part in RECORD.split(", ")]
 _VERSION = re.compile(rb"WARC/1\.[0-9]\r?\n")
 _NEXT = re.compile(rb"WARC/1\.[0-9]\r?\n|\x1f\x8b\x08")
+# Compressed bytes read at once.
+PIECE = 1 << 16
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFrame:
@@ -122,10 +126,11 @@ def _hex_digest(value: str) -> str | None:
         return "unreadable"
 
 
-def parse_record(data: bytes, at: int) -> tuple[dict, int]:
+def parse_record(data: bytes, at: int, sound: bool = True) -> tuple[dict, int]:
     """The record whose version line starts at ``at``, and where it ends.
 
-    Raises ValueError naming the check that failed.
+    Raises ValueError naming the check that failed. Unless the data is known to
+    be ``sound``, a record without a digest of its payload fails too.
     """
     version = _VERSION.match(data, at)
     if not version:
@@ -149,6 +154,8 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
         size = len(payload)
     kind = head.get("warc-type", "")
     digest = _hex_digest(head.get("warc-payload-digest", ""))
+    if not sound and (kind == "revisit" or digest is None):
+        raise ValueError("no digest to check")
     if kind == "revisit":
         told = _headers(http).get("content-length", "") if payload is not block else ""
         size = int(told) if re.fullmatch("[0-9]{1,15}", told) else None
@@ -169,46 +176,77 @@ def parse_record(data: bytes, at: int) -> tuple[dict, int]:
     }, end + (4 if data.startswith(b"\r\n\r\n", end) else 2)
 
 
-def _unzip(data: bytes, at: int) -> tuple[bytes, int]:
-    """A gzip member and where it ends; ValueError if it is damaged or cut short."""
-    member = zlib.decompressobj(wbits=31)
-    try:
-        content = member.decompress(memoryview(data)[at:])
-    except zlib.error as error:
-        raise ValueError("damaged member") from error
-    if not member.eof:
-        raise ValueError("member cut short")
-    return content, len(data) - len(member.unused_data)
+def _unzip(data: bytes, at: int) -> tuple[bytes, int, str]:
+    """What can be read of a gzip member, where reading ended, and the problem if it is damaged or cut short."""
+    member, out = zlib.decompressobj(wbits=31), []
+    while at < len(data) and not member.eof:
+        before = member.copy()
+        try:
+            out.append(member.decompress(data[at:at + PIECE]))
+        except zlib.error:
+            # Again byte by byte, to keep what comes before the damage.
+            for at in range(at, len(data)):
+                try:
+                    out.append(before.decompress(data[at:at + 1]))
+                except zlib.error:
+                    break
+            return b"".join(out), at + 1, "damaged member"
+        at = min(at + PIECE, len(data)) - len(member.unused_data)
+    return b"".join(out), at, "" if member.eof else "member cut short"
+
+
+def _salvage_plain(content: bytes, sound: bool) -> Iterator[dict]:
+    """Records and gaps of a gzip member's content; gaps name their bytes in it."""
+    at = 0
+    while at < len(content):
+        try:
+            record, at = parse_record(content, at, sound)
+            yield record
+        except ValueError as error:
+            lost, problem = at, str(error)
+            while at < len(content):
+                following = _VERSION.search(content, at + 1)
+                at = following.start() if following else len(content)
+                try:
+                    parse_record(content, at, sound)
+                    break
+                except ValueError:
+                    continue
+            yield {"problem": f"{problem} (bytes {lost} to {at} of the member's content)"}
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Records of an archive, plain or with a gzip member per record, and gaps with their byte ranges.
+    """Records of an archive, plain or in gzip members, and gaps with their byte ranges.
 
     A gap has a ``problem`` and no record fields; neighbouring damage is one gap.
+    What lies inside a gzip member has the byte range of the member.
     """
     at, lost, problem = 0, None, ""
     while at < len(data):
-        try:
-            if data.startswith(b"\x1f\x8b\x08", at):
-                content, end = _unzip(data, at)
-                found, inner = [], 0
-                while inner < len(content):
-                    record, inner = parse_record(content, inner)
-                    found.append(record)
-            else:
+        found, end, damage, searched = [], at, "", at + 1
+        if data.startswith(b"\x1f\x8b\x08", at):
+            content, end, damage = _unzip(data, at)
+            found = list(_salvage_plain(content, damage != "damaged member"))
+            if damage and found and "problem" in found[-1]:
+                damage = f"{damage}: {found.pop()['problem']}"
+            if found:
+                searched = end  # stored blocks show the records just read once more
+        else:
+            try:
                 record, end = parse_record(data, at)
                 found = [record]
-        except ValueError as error:
-            if lost is None:
-                lost, problem = at, str(error)
-            following = _NEXT.search(data, at + 1)
-            at = following.start() if following else len(data)
-            continue
-        if lost is not None:
+            except ValueError as error:
+                damage = str(error)
+        if found and lost is not None:
             yield {"start": lost, "end": at, "problem": problem}
             lost = None
         for record in found:
             yield {"start": at, "end": end, **record}
+        if damage:
+            if lost is None:
+                lost, problem = at, damage
+            marks = (mark for mark in _NEXT.finditer(data, at + 1) if mark.start() >= searched or mark[0][:1] == b"\x1f")
+            end = next((mark.start() for mark in marks), len(data))
         at = end
     if lost is not None:
         yield {"start": lost, "end": len(data), "problem": problem}

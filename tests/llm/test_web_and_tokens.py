@@ -70,6 +70,22 @@ def texts_of(spark, pages: list[str]) -> list[str]:
     return [row.text for row in sorted(main_text.extract_main_text(rows).collect())]
 
 
+def test_damage_inside_a_gzip_member_costs_only_the_damaged_record():
+    # Deliberately corrupted archives.
+    names = lambda data: [row.get("record_id") for row in web_archives.salvage(data)]
+    rng = np.random.default_rng(4)
+    parts = [record(name, rng.bytes(3000)) for name in "abcd"]
+    wrong = record("x", b"text", "0" * 40)
+    assert names(gzip.compress(parts[0] + wrong + parts[1]) + gzip.compress(parts[2])) == ["a", None, "b", "c"]
+    for level in (0, 9):
+        whole = gzip.compress(b"".join(parts), level)
+        assert names(whole[:8000]) == ["a", "b", None]
+        assert names(whole[:-8] + bytes(8) + gzip.compress(wrong + parts[0])) == ["a", "b", "c", "d", None, None, "a"]
+        flipped = bytearray(whole)
+        flipped[4500] ^= 255
+        assert names(bytes(flipped))[0] == "a" and "b" not in names(bytes(flipped))
+
+
 def page(title: str, body: str) -> str:
     return (
         f"<!doctype html><html><head><title>{title}</title><style>p{{}}</style></head><body><div class=top>Site name</div>"

@@ -143,11 +143,11 @@ def shard_links(values: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray
                 apart = label[a] != label[b]
                 if not apart.any():
                     break
-                np.minimum.at(label, label[a[apart]], low[apart])
-                np.minimum.at(label, label[b[apart]], low[apart])
-                label = label[label]
-    while (label != label[label]).any():
-        label = label[label]
+                high = np.maximum(label[a], label[b])
+                np.minimum.at(label, high[apart], low[apart])
+                # Labels must be roots when the next links are merged, or a link is lost.
+                while (label != (root := label[label])).any():
+                    label = root
     linked = np.flatnonzero(label != np.arange(len(values)))
     return values[linked], values[label[linked]]
 

@@ -82,6 +82,14 @@ def test_tree_search_finds_every_close_fingerprint():
     assert found == set(map(tuple, np.argwhere(np.bitwise_count(values[:, None] ^ values[None]) <= 3).tolist()))
 
 
+def test_links_found_in_any_order_connect(monkeypatch):
+    batches = [[(9, 7)], [(7, 5), (5, 3)], [(9, 1)]]
+    pairs = lambda *_: (tuple(np.array(batch).T) for batch in batches)
+    monkeypatch.setattr(simhash_duplicates.BKTree, "within", pairs)
+    src, dst = simhash_duplicates.shard_links(np.arange(10, dtype=np.uint64), 3)
+    assert dict(zip(src.tolist(), dst.tolist())) == {3: 1, 5: 1, 7: 1, 9: 1}
+
+
 def test_packing_round_trip(spark, sf001, docs):
     tokenizer = packing.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
     rows = packing.packed_documents(spark, sf001).collect()

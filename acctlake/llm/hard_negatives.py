@@ -141,7 +141,7 @@ class Cell:
                 value = open_[rows, at]
                 if (value == none).all():
                     break
-                best[:, rank] = np.where(value == none, NONE, value)
+                best[:, rank] = np.where(value == none, NONE, value.astype(np.int64))
                 names[:, rank] = ids[at]
                 open_[rows, at] = none
             best = np.concatenate([self.scores[tile, window], best], axis=1)

@@ -64,22 +64,27 @@ def settle_clusters(a: np.ndarray, vectors: np.ndarray, values: np.ndarray, erro
     return vectors
 
 
+def straighten(vectors: np.ndarray) -> np.ndarray:
+    """Nearly orthogonal unit vectors made orthogonal, which nearly equal eigenvalues let rounding errors disturb."""
+    return vectors + vectors @ (np.eye(vectors.shape[1], dtype=vectors.dtype) - vectors.T @ vectors) / 2
+
+
 def eigenvectors(a: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Eigenvalues of a symmetric matrix, falling, and its unit eigenvectors as columns, to double precision."""
     scale = np.abs(a).max(initial=0) or 1
     wide = a.astype(np.longdouble) / scale
     vectors = np.linalg.eigh(wide.astype(np.float32))[1].astype(np.longdouble)
-    least = np.inf
+    best, least = vectors, np.inf
     for _ in range(REFINEMENTS):
         refined, values, error = refine(wide, vectors)
-        vectors = settle_clusters(wide, refined, values, error)
-        if error >= least / 2:  # as exact as the arithmetic allows
+        if error >= least:  # as exact as the arithmetic allows
             break
-        least = error
-    vectors, values, _ = refine(wide, vectors)
+        best, least = vectors, error
+        vectors = straighten(settle_clusters(wide, refined, values, error))
+    vectors = best
+    values = ((wide @ vectors) * vectors).sum(axis=0)
     order = np.argsort(-values)
-    vectors = vectors[:, order] / np.sqrt((vectors[:, order] ** 2).sum(axis=0))
-    return (values[order] * scale).astype(np.float64), vectors.astype(np.float64)
+    return (values[order] * scale).astype(np.float64), vectors[:, order].astype(np.float64)
 
 
 @dataclass

@@ -18,6 +18,7 @@ Every task packs the examples it reads, a few million tokens at a time.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -37,10 +38,21 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 # Tokens packed together: enough choice for full sequences, little memory.
 WINDOW_TOKENS = 1 << 22
-# Words whose ids are remembered, in about 130 MB.
-KNOWN_WORDS = 600_000
+# Parts of words whose ids are remembered, in about 130 MB.
+KNOWN_PARTS = 600_000
 OUTPUT_ROWS = 1 << 14
 
+# Letters that have one lower-case form and no parts, besides those of ASCII.
+LATIN = "À-ÖØ-öø-įı-ɏ"
+PLAIN = re.compile(f"[!-~{LATIN}]+")
+# How the vocabulary splits texts; before all else, a word with any other character stays whole.
+PARTS = re.compile(
+    rf"(?<![^ \t\r\n])[!-~{LATIN}]*+[^ \t\r\n!-~{LATIN}][^ \t\r\n]*+"
+    rf"|'(?:[sStTmMdD]|[rRvV][eE]|[lL][lL])|[a-zA-Z{LATIN}]+|[0-9]|[^ \t\r\na-zA-Z0-9{LATIN}]+"
+)
+# Characters of a very long text that are split at once.
+STRETCH = 1 << 20
+
 PIECE = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
     "loss_tokens long"
@@ -59,23 +71,48 @@ class Limits:
 class WordTokenizer:
     """Token ids, as little-endian unsigned 32-bit numbers, of a vocabulary that never joins words.
 
-    White space only separates words there, so each word is encoded once and then looked up.
+    Words are split by the vocabulary's own rule, and each part is encoded once
+    and then looked up. Words with other characters than those of ``LATIN`` are
+    left whole to the ``tokenizers`` library, as are texts that may spell a
+    special token.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.known = {"": b""}
+        self.model = self.tokenizer.model
+        self.shown = dict(enumerate(_byte_letters()))
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, part: str) -> bytes:
+        if PLAIN.fullmatch(part):
+            ids = [token.id for token in self.model.tokenize(part.lower().encode().decode("latin-1").translate(self.shown))]
+        else:
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        new = [word for word in dict.fromkeys(words) if word not in self.known]
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {"": b""}
-            new = list(dict.fromkeys(words))
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(encoded.ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+        if "<|" in text:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        out, start = [], 0
+        while start < len(text):
+            end = text.find(" ", start + STRETCH)
+            end = len(text) if end < 0 else end
+            parts = PARTS.findall(text, start, end)
+            if len(self.known) > KNOWN_PARTS:
+                self.known = {}
+            for part in set(parts).difference(self.known):
+                self.known[part] = self.encode(part)
+            out.append(b"".join(map(self.known.__getitem__, parts)))
+            start = end
+        return b"".join(out)
+
+
+def _byte_letters() -> list[str]:
+    """The printable letter that stands for each byte in the vocabulary."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return [chr(byte if byte in shown else next(hidden)) for byte in range(256)]
 
 
 @lru_cache(maxsize=2)

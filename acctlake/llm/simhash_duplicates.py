@@ -63,16 +63,17 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its ``simhash`` (the fingerprint as a signed long) for every row of ``docs``."""
+    """For every row of ``docs``: ``doc_id``, ``text_hash``, and ``simhash``, the fingerprint as a signed long."""
 
     def start():
         def step(rows: Columns) -> Columns:
             found = np.array([fingerprint(text, shingle_words) for text in rows["text"]], np.uint64)
-            return {"doc_id": rows["doc_id"], "simhash": found.view(np.int64)}
+            return {"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "simhash": found.view(np.int64)}
 
         return step
 
-    return map_columns(docs.select("doc_id", "text"), start, "doc_id long, simhash long")
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return map_columns(keyed, start, "doc_id long, text_hash long, simhash long")
 
 
 class BKTree:
@@ -193,6 +194,18 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = MAX_BITS) -> DataFram
     return dealt.mapInArrow(search, "src long, dst long").distinct()
 
 
+def mark_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The fingerprints of ``docs`` with the ``component`` that each belongs to and its smallest ``doc_id``, ``component_id``."""
+    marked = stage(fingerprints(docs, shingle_words), "fingerprints")
+    distinct = stage(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
+    groups = connected_components(fingerprint_links(distinct.select("simhash"), max_bits))
+    named = distinct.join(groups, distinct.simhash == groups.node, "left").select(
+        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
+    )
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return marked.join(named.join(smallest, "component").select("simhash", "component", "component_id"), "simhash")
+
+
 def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``simhash`` and ``component_id`` for every row of ``docs``.
 
@@ -202,15 +215,7 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bi
     repeated; a null ``doc_id`` never names a group unless all its members
     lack one.
     """
-    marked = stage(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = stage(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    groups = connected_components(fingerprint_links(distinct.select("simhash"), max_bits))
-    named = distinct.join(groups, distinct.simhash == groups.node, "left").select(
-        "simhash", "first_id", F.coalesce("component", "simhash").alias("component")
-    )
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("simhash", "component_id")
-    return marked.join(classes, "simhash").select("doc_id", "simhash", "component_id")
+    return mark_groups(docs, shingle_words, max_bits).select("doc_id", "simhash", "component_id")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,12 +225,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` left when each group of near-duplicates keeps the document with the smallest ``doc_id``.
+    """The rows of ``docs`` left when each group of near-duplicates keeps one: the document with the smallest ``doc_id``.
 
-    Rows that repeat a ``doc_id`` count as one document, of which one row
-    stays. Rows without a ``doc_id`` can't be named as anyone's copy and stay.
+    Documents are told apart by id and text, so a group keeps a text even where
+    other groups use the same ids. Rows without a ``doc_id`` can't be named as
+    anyone's copy and stay.
     """
-    extra = duplicate_groups(docs).filter("doc_id <> component_id").select("doc_id").distinct()
-    left = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    named = left.filter("doc_id is not null").dropDuplicates(["doc_id"])
-    return named.unionByName(left.filter("doc_id is null"))
+    groups = mark_groups(docs).filter("doc_id is not null").groupBy("component")
+    kept = groups.agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.doc_id", "first.text_hash")
+    keyed = docs.withColumns({"_doc": F.col("doc_id"), "_text": F.xxhash64("text")})
+    left = keyed.join(kept, (F.col("_doc") == kept.doc_id) & (F.col("_text") == kept.text_hash), "left_semi")
+    return left.dropDuplicates(["_doc", "_text"]).select(docs.columns).unionByName(docs.filter("doc_id is null"))

@@ -23,7 +23,7 @@ def library_ids(tokenizer, text):
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.text(alphabet=st.one_of(st.sampled_from("aBcÀéß'sTrellVEdm09!?.,-<|> \n\t\x1c\x85́İŰΣς日本😀"), st.characters())))
+@given(text=st.text(alphabet=st.one_of(st.sampled_from("aBcÀéß'sTrellVEdm09!?.,-<|> \n\t\x1c\x85́İŰΣς日本😀"), st.characters(codec="utf-8"))))
 def test_ids_are_those_of_the_library(tokenizer, text):
     for case in (text, text + "<|endoftext|>" + text):
         assert np.frombuffer(tokenizer.ids(case), "<u4").tolist() == library_ids(tokenizer, case)

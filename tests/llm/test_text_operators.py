@@ -73,6 +73,14 @@ def test_near_duplicates_match_all_pairs(spark, sf001, docs):
     assert {row.doc_id: (row.fingerprint, row.component_id) for row in found} == {i: (f"{prints[i]:016x}", low[i]) for i in ids}
 
 
+def test_every_group_keeps_one_text(spark):
+    words = "the quick brown fox jumps over a lazy dog while seven wizards study maps of distant shores".split()
+    a, b, c = (" ".join(words[i:] + words[:i]) for i in (0, 5, 11))
+    rows = [(3, a), (5, a), (5, b), (9, b), (9, c), (9, c), (None, a), (None, None)]
+    kept = simhash_duplicates.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, a), (5, b), (9, c), (None, a), (None, None)], key=str)
+
+
 def test_tree_search_finds_every_close_fingerprint():
     rng = np.random.default_rng(5)
     centres = rng.integers(0, 1 << 63, 20).astype(np.uint64)

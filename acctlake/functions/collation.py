@@ -11,6 +11,7 @@ applied where values are compared, so scans still push plain filters down.
 from __future__ import annotations
 
 import unicodedata
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pandas as pd
@@ -59,64 +60,103 @@ def group_spellings(
     return grouped.select(*keys, F.col(collated).cast("string").alias(collated), *sums)
 
 
-# Letters that the collation equates with several letters, although Unicode does not decompose them.
-_PAIRS = {"ß": "ss", "æ": "ae", "œ": "oe", "ʣ": "dz"}
-# Ideographs and Hangul syllables have no case or accents; each is equal to itself only.
-_PLAIN_RANGES = ((0x3400, 0xA000), (0xAC00, 0xD7A4), (0x17000, 0x18D00), (0x20000, 0xE0000))
-
-
-def _letters() -> list[str]:
-    """Every assigned letter that may equal another one."""
-    codes = (c for c in range(0x80, 0xE0000) if not any(lo <= c < hi for lo, hi in _PLAIN_RANGES))
-    return [chr(c) for c in codes if unicodedata.category(chr(c))[0] == "L"]
-
+# Signs without case, accents or variants, each equal to itself only unless another character decomposes to it.
+_PLAIN_NAMES = (
+    "HANGUL SYLLABLE", "TANGUT", "KHITAN", "NUSHU", "EGYPTIAN", "ANATOLIAN", "CUNEIFORM SIGN", "BAMUM LETTER", "SIGNWRITING",
+)
+_RARE_IDEOGRAPHS = (range(0x3400, 0x4E00), range(0x20000, 0x40000))
+# Letters that ligatures without a Unicode decomposition are made of.
+_LIGATURE_PARTS = "abcdefghijklmnopqrstuvwxyzŋɕʃʑʒ"
+
+
+def compared_characters() -> list[str]:
+    """Every assigned character that may equal another one under the collation, or be ignored by it."""
+    assigned = (c for c in map(chr, range(0x110000)) if unicodedata.category(c) not in ("Cn", "Co", "Cs"))
+    plain = {chr(c) for block in _RARE_IDEOGRAPHS for c in block if unicodedata.decomposition(chr(c)) == ""}
+    return [
+        c
+        for c in assigned
+        if c not in plain and (unicodedata.category(c)[0] in "MC" or not unicodedata.name(c, "").startswith(_PLAIN_NAMES))
+    ]
+
+
+@dataclass(frozen=True)
+class KeyTables:
+    """How :func:`fold` rewrites characters.
+
+    ``source`` and ``target`` are for ``translate``: each character becomes the
+    one at the same place that stands for all equal ones, and those beyond the
+    end of ``target``, which the collation ignores, are dropped. ``ignored`` are
+    the ASCII characters among these. ``spelled`` holds the characters equal to
+    several others, and what to write instead; ``joined`` has the sequences that
+    are equal to a single letter, and that letter.
+    """
 
-def expand_letter(letter: str) -> str:
-    """The letters that a ligature or accented letter consists of, without combining marks."""
-    parts = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", letter).casefold())
-    return "".join(_PAIRS.get(c, c) for c in parts if not unicodedata.category(c).startswith("M") and not c.isspace())
+    source: str
+    target: str
+    ignored: str
+    spelled: dict[str, str]
+    joined: dict[str, str]
 
 
 @lru_cache(maxsize=1)
-def _letter_tables() -> tuple[str, str, str]:
-    """Letters and, at the same places, the one that stands for all equal ones; and the ligatures as ``letter:parts``.
-
-    The classes come from the collation itself: one small job groups all
-    letters under it, so the key agrees with it for every script.
-    """
-    spark = SparkSession.active()
-    letters = _letters()
-    parts = {letter: expand_letter(letter) for letter in letters}
-    long = {letter: whole for letter, whole in parts.items() if len(whole) > 1}
-    rows = spark.createDataFrame(pd.DataFrame({"letter": [*map(chr, range(97, 123)), *letters]}))
-    groups = rows.groupBy(ci("letter")).agg(F.collect_list("letter")).collect()
-    equal = {}
-    for _, group in groups:
-        # Some letters only seem to be ligatures: the collation ignores their second part.
-        if single := [letter.lower() for letter in group if letter not in long]:
-            equal |= dict.fromkeys(group, min(single, key=lambda x: (len(x), x)))
-            for letter in group:
-                long.pop(letter, None)
-    source = [letter for letter, base in equal.items() if letter != base]
-    return "".join(source), "".join(equal[letter] for letter in source), ",".join(f"{k}:{v}" for k, v in long.items())
+def key_tables() -> KeyTables:
+    """The tables of the folded key, read from the collation itself by one small job per Python process."""
+    whole = {c: unicodedata.normalize("NFKC", c) for c in compared_characters()}
+    pairs = [a + b for a in _LIGATURE_PARTS for b in _LIGATURE_PARTS]
+    # Spelled-out forms take part too, so that a character's class shows what it is equal to.
+    words = list(dict.fromkeys([*whole, *whole.values(), *pairs]))
+    rows = SparkSession.active().createDataFrame(pd.DataFrame({"word": words}))
+    # Dealt out in parts that stay apart, as comparing takes long.
+    classes = rows.repartition(16, ci("word")).groupBy(ci("word")).agg(F.collect_list("word")).collect()
+    ignored, single, spelled, joined = set(), {}, {}, {}
+    for _, group in classes:
+        letters = [word for word in group if len(word) == 1]
+        if "\u0301" in group:
+            ignored.update(letters)
+            continue
+        first = min(letters, default="", key=lambda c: (c.isupper(), c))
+        single |= dict.fromkeys(letters, first)
+    for _, group in classes:
+        # Without its ignored characters, a form of one letter says nothing new.
+        forms = {"".join(single.get(c, c) for c in word if c not in ignored) for word in group if len(word) > 1 and not set(word) <= ignored}
+        long = sorted((form for form in forms if len(form) > 1), key=lambda form: (len(form), form))
+        if "a" <= (letter := min(group)).lower() <= "z" and len(letter) == 1:
+            joined |= dict.fromkeys(long, letter.lower())
+        elif long:
+            spelled |= {c: long[0] for c in group if len(c) == 1 and c not in long[0]}
+    # A form may itself hold characters that are spelled out.
+    for c, form in spelled.items():
+        while (longer := "".join(spelled.get(x, x) for x in form)) != form:
+            form = longer
+        spelled[c] = form
+    moved = [c for c, first in single.items() if c != first and c not in spelled]
+    dropped = "".join(sorted(ignored))
+    return KeyTables(
+        "".join(moved) + dropped, "".join(single[c] for c in moved), "".join(filter(str.isascii, dropped)), spelled, joined
+    )
 
 
 def fold(col: str | Column) -> Column:
     """A plain string that is equal for any two values the collation treats as equal.
 
-    Ligatures are written out, combining marks dropped and each letter replaced
-    by the one that stands for its class. It may also equate values that the
-    collation keeps apart, so it serves as a hash key that groups candidates;
-    the exact comparison stays with :func:`ci`. Built-in expressions only.
+    Each character is replaced by the one that stands for all equal ones,
+    ligatures are written out, and what the collation ignores is dropped. It
+    may also equate values that the collation keeps apart, so it serves as a
+    hash key that groups candidates; the exact comparison stays with
+    :func:`ci`. Built-in expressions only; most values are plain ASCII and need
+    no table. Syllables written as separate Hangul letters are not joined.
     """
-    c = F.lower(F.col(col) if isinstance(col, str) else col)
-    source, target, long = _letter_tables()
-    for letter, parts in _PAIRS.items():
-        c = F.replace(c, F.lit(letter), F.lit(parts))
-    ligatures = "[" + "".join(pair[0] for pair in long.split(",") if pair[0] not in _PAIRS) + "]"
-    table = F.str_to_map(F.lit(long), F.lit(","), F.lit(":"))
-    spelled = F.array_join(F.transform(F.split(c, ""), lambda x: F.coalesce(F.try_element_at(table, x), x)), "")
-    return F.regexp_replace(F.translate(F.when(c.rlike(ligatures), spelled).otherwise(c), source, target), r"\p{M}+", "")
+    c = F.col(col) if isinstance(col, str) else col
+    tables = key_tables()
+    plain = F.translate(F.lower(c), tables.ignored, "")
+    moved = F.translate(c, tables.source, tables.target)
+    for sequence, letter in tables.joined.items():
+        moved = F.replace(moved, F.lit(sequence), F.lit(letter))
+    forms = F.str_to_map(F.lit("\x01".join(map("\x02".join, tables.spelled.items()))), F.lit("\x01"), F.lit("\x02"))
+    spelled = F.array_join(F.transform(F.split(moved, ""), lambda x: F.coalesce(F.try_element_at(forms, x), x)), "")
+    has_spelled = F.translate(moved, "".join(tables.spelled), "") != moved
+    return F.when(F.octet_length(c) == F.char_length(c), plain).otherwise(F.when(has_spelled, spelled).otherwise(moved))
 
 
 def ci_match(a: str | Column, b: str | Column) -> Column:

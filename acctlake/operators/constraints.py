@@ -9,7 +9,7 @@ hot value is combined before the shuffle) and join the few offending keys back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acctlake.functions.collation import ci, ci_equals, fold
@@ -99,33 +99,19 @@ def shared_values(df: DataFrame, key: str, col: str, collated: bool) -> DataFram
     """Rows (``key``, ``col``) whose value is shared with a row of another key; NULLs never collide.
 
     ``df`` holds one row per key, so a value count above one means another key.
-    For strings compared ignoring case and accents, rows are first blocked on a
-    plain folded key (hash aggregation with partial counts); only blocks with
-    more than one row are compared under the collation, and that comparison
-    runs over their distinct spellings, so a hot value held by a large share of
-    the rows costs one spelling, not one comparison per row.
+    For strings compared ignoring case and accents, rows are first counted per
+    spelling, so a hot value held by a large share of the rows costs one row.
+    Spellings are grouped on a plain folded key, and only groups of more than
+    one row are compared under the collation.
     """
     keyed = df.select(key, col).where(F.col(col).isNotNull())
     if not collated:
         dup = keyed.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(col)
         return keyed.join(dup, col, "left_semi")
-    blocked = keyed.withColumn("_f", fold(col))
-    blocks = blocked.groupBy("_f").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_f")
-    candidates = blocked.join(blocks, "_f", "left_semi")
-    return candidates.join(shared_spellings(candidates, col), col, "left_semi").select(key, col)
-
-
-def shared_spellings(rows: DataFrame, col: str, counts: str | None = None) -> DataFrame:
-    """Distinct spellings of ``col`` whose collated group holds more than one row.
-
-    ``counts`` names a column of row counts already aggregated per spelling;
-    without it every row counts once.
-    """
-    weight = F.col(counts) if counts else F.lit(1)
-    spellings = rows.groupBy(col).agg(F.sum(weight).alias("_n"))
-    keyed = spellings.withColumn("_k", ci(col))
-    groups = keyed.groupBy("_k").agg(F.sum("_n").alias("_t")).where(F.col("_t") > 1).select("_k")
-    return keyed.join(groups, "_k", "left_semi").select(col)
+    spellings = keyed.groupBy(col).agg(F.count(F.lit(1)).alias("_n")).withColumn("_f", fold(col))
+    alike = spellings.withColumn("_t", F.sum("_n").over(Window.partitionBy("_f"))).where(F.col("_t") > 1)
+    equal = alike.withColumn("_e", F.sum("_n").over(Window.partitionBy("_f", ci(col)))).where(F.col("_e") > 1)
+    return keyed.join(equal.select(col), col, "left_semi")
 
 
 def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:

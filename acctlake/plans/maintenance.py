@@ -17,11 +17,13 @@ from acctlake.functions.collation import sql_fold
 from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal, minus_days
 from acctlake.operators import cascade, rules, updates
 from acctlake.operators.constraints import ConstraintViolation
+from acctlake.operators.differences import apply_changes, table_changes
 from acctlake.operators.joins import distinct_users
 from acctlake.plans.quality import validated_write
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, USUARIO
 from acctlake.session import scratch_dir, stage
-from acctlake.sources.tables import aside_of, copy_once, publish, read_input, read_own, table_path, write_table
+from acctlake.sources.ranged import update_ranges, write_ranged
+from acctlake.sources.tables import aside_of, copy_once, publish, read_input, read_own, table_exists, table_path, write_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -377,7 +379,7 @@ def nightly_account_update(
     )
 
 
-NIGHTLY_ACCOUNT_UPDATE_SQL = f"""
+_NIGHTLY = f"""
 WITH {_STATE_TRANSITIONS},
 flags AS ({APPLY_FLAG_REQUESTS_WITH_LOG_SQL}),
 owners AS (
@@ -393,9 +395,71 @@ creds AS (
 judged AS (
   SELECT *, requested AND NOT coalesce({sql_fold('estado')} = 'activo' AND {sql_fold('usuario_estado')} = 'inactivo', false)
          AS applies FROM creds)
+"""
+NIGHTLY_ACCOUNT_UPDATE_SQL = f"""{_NIGHTLY}
 SELECT id_credencial, usuario_id, estado, CASE WHEN applies THEN new_hash ELSE hash_password END AS hash_password,
        CASE WHEN applies THEN new_salt ELSE salt END AS salt,
        CASE WHEN applies THEN TIMESTAMP '2025-10-22 12:00:00' ELSE ultimo_cambio END AS ultimo_cambio,
        CASE WHEN applies THEN false ELSE requiere_reset END AS requiere_reset, usuario_activo, usuario_estado
 FROM judged
 """
+
+
+def account_change_feed(
+    spark: SparkSession, folder: str, out: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Every stored row that the nightly update changes; copies of both tables are updated from these changes alone.
+
+    ``out`` receives the changes with their new values (``cambios_usuario`` and
+    ``cambios_credencial_acceso``), and holds a copy of both tables in ranges of
+    user ids, started from the stored ones if there is none. Ranges without a
+    changed row are left as they are.
+    """
+    out = out or scratch_dir(spark, "account_change_feed")
+    new = scratch_dir(spark, "nightly-tables")
+    nightly_account_update(spark, folder, new, as_of)
+    feed = None
+    for spec, owner in ((USUARIO, "id_usuario"), (CREDENCIAL, "usuario_id")):
+        old, path = _t(spark, folder, spec.name), table_path(out, f"cambios_{spec.name}")
+        table_changes(old, read_own(spark, new, spec), spec, owner).write.mode("errorifexists").parquet(path)
+        changes = spark.read.parquet(path)
+        copy = table_path(out, spec.name)
+        if not table_exists(spark, copy):
+            aside = aside_of(copy)
+            write_ranged(old, aside, spec, owner)
+            publish(spark, aside, copy)
+        update_ranges(spark, copy, spec, changes.select("usuario_id"), lambda rows: apply_changes(rows, changes, spec))
+        listed = changes.drop("nuevo")
+        feed = listed if feed is None else feed.unionByName(listed)
+    return feed
+
+
+def _changed_sql(columns: dict[str, str]) -> str:
+    """The sorted names of columns whose old and new SQL expressions (``old|new``) differ."""
+    cases = (f"CASE WHEN {pair.replace('|', ' IS DISTINCT FROM ')} THEN '{name}' END" for name, pair in columns.items())
+    return f"list_sort(list_filter([{', '.join(cases)}], lambda x: x IS NOT NULL))"
+
+
+_CHANGED_USER = _changed_sql({"activo": "o.activo|n.activo", "estado": f"{sql_fold('o.estado')}|{sql_fold('n.estado')}"})
+_CHANGED_CREDENTIAL = _changed_sql(
+    {
+        "estado": f"{sql_fold('o.estado')}|{sql_fold('n.estado')}",
+        "hash_password": "o.hash_password|CASE WHEN applies THEN new_hash ELSE o.hash_password END",
+        "salt": "o.salt|CASE WHEN applies THEN new_salt ELSE o.salt END",
+        "ultimo_cambio": "o.ultimo_cambio|CASE WHEN applies THEN TIMESTAMP '2025-10-22 12:00:00' ELSE o.ultimo_cambio END",
+        "requiere_reset": "o.requiere_reset|CASE WHEN applies THEN false ELSE o.requiere_reset END",
+    }
+)
+ACCOUNT_CHANGE_FEED_SQL = f"""{_NIGHTLY},
+changes AS (
+  SELECT 'usuario' AS table_name, o.id_usuario AS row_id, o.id_usuario AS usuario_id,
+         o.id_usuario IN (SELECT id_usuario FROM bajas) AS gone, {_CHANGED_USER} AS changed
+  FROM (SELECT DISTINCT * FROM usuario) o JOIN owners n ON n.id_usuario = o.id_usuario
+  UNION ALL
+  SELECT 'credencial_acceso', o.id_credencial, o.usuario_id, n.id_credencial IS NULL,
+         CASE WHEN n.id_credencial IS NULL THEN [] ELSE {_CHANGED_CREDENTIAL} END
+  FROM credencial_acceso o LEFT JOIN judged n ON n.id_credencial = o.id_credencial)
+SELECT table_name, row_id, usuario_id, CASE WHEN gone THEN 'delete' ELSE 'update' END AS operation,
+       CASE WHEN gone THEN [] ELSE changed END AS changed_columns
+FROM changes WHERE gone OR len(changed) > 0
+"""

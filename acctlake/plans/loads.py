@@ -19,12 +19,14 @@ from acctlake.functions.expressions import DEFAULT_AS_OF, as_of_literal
 from acctlake.operators import constraints as cons
 from acctlake.operators.ids import assign_ids, max_id
 from acctlake.operators.lookups import latest_password_changes
+from acctlake.operators.registration import accept_in_order, add_value_class
 from acctlake.operators.rules import coerce_credential_state
 from acctlake.plans.reports import consistency_of
 from acctlake.schema import ACCOUNT_TABLES, CREDENCIAL, ESTADO, LOG_ERRORES, USUARIO, TableSpec
-from acctlake.session import scratch_dir
+from acctlake.session import scratch_dir, stage
 from acctlake.sources import generate as gen
 from acctlake.sources import layout
+from acctlake.sources.key_index import KeyIndex
 from acctlake.sources.layout import read_back, write_clustered as write_layout
 from acctlake.sources.tables import copy_once, empty_table, read_input, read_table, table_exists, table_path, write_table
 
@@ -521,6 +523,57 @@ FROM c
 """
 
 
+REGISTRATION_CHECKS = ("not_null_apellido", "not_null_email")
+
+
+def register_signups(
+    spark: SparkSession, folder: str, out: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Register sign-ups one by one in arrival order; a refused one never keeps the others out.
+
+    Accepted users are appended to the users of ``out``, refused sign-ups are
+    written to ``alta_usuario_rechazada`` there with what is wrong with them. An
+    index of usernames and email addresses stays in ``out`` for later loads.
+    Returns every sign-up with its violations and, if accepted, its new id.
+    """
+    target = _target(spark, folder, out, "register_signups", (USUARIO,))
+    users = _t(spark, target, USUARIO.name)
+    index = KeyIndex(spark, table_path(target, "claves_usuario"), USUARIO)
+    index.extend(users)
+
+    rows = signup_rows(_t(spark, folder, "alta_usuario"), as_of)
+    for col in USUARIO.unique:
+        taken = index.taken(rows.select("seq", F.lit(col).alias("columna"), F.col(col).alias("valor")))
+        rows = rows.join(taken.select("seq", F.lit(True).alias(f"_taken_{col}")), "seq", "left")
+        rows = add_value_class(rows, col, f"_class_{col}")
+    limits = USUARIO.limits
+    checks = [(name, F.col(name.removeprefix("not_null_")).isNull()) for name in REGISTRATION_CHECKS]
+    checks += [(f"length_{c}", F.char_length(c) > limits[c]) for c in ("username", "nombre", "apellido", "email")]
+    checks.append(("check_estado", ~cons.in_state_domain("estado")))
+    checks += [(f"unique_{c}", F.col(f"_taken_{c}").isNotNull()) for c in USUARIO.unique]
+    checked = stage(rows.withColumn("_broken", cons.sorted_names(checks)), "checked-signups")
+
+    classes = [f"_class_{c}" for c in USUARIO.unique]
+    accepted = accept_in_order(checked.where(F.size("_broken") == 0), "seq", classes)
+    ids = assign_ids(accepted, max_id(users, "id_usuario"), "id_usuario", "seq")
+    judged = checked.join(ids, "seq", "left")
+    late = []
+    for col in USUARIO.unique:
+        # At most one accepted sign-up holds a value.
+        holders = judged.where("id_usuario IS NOT NULL").select(f"_class_{col}", F.col("seq").alias(f"_holder_{col}"))
+        judged = judged.join(holders.where(F.col(f"_class_{col}").isNotNull()), f"_class_{col}", "left")
+        late.append((f"unique_{col}", F.col(f"_holder_{col}") < F.col("seq")))
+    violations = F.array_sort(F.array_union("_broken", cons.sorted_names(late)))
+    result = stage(judged.select("seq", *USUARIO.names, violations.alias("violations")), "registered-signups")
+
+    result.where(F.size("violations") > 0).drop("id_usuario").write.mode("append").parquet(
+        table_path(target, "alta_usuario_rechazada")
+    )
+    write_table(result.where(F.size("violations") == 0).select(*USUARIO.names), table_path(target, USUARIO.name), USUARIO, "append")
+    index.extend(_t(spark, target, USUARIO.name))
+    return result.select("seq", "username", "violations", "id_usuario")
+
+
 def full_account_build(
     spark: SparkSession,
     folder: str,

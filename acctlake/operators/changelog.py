@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from acctlake.operators.ids import rank_rows
 from acctlake.operators.joins import distinct_by_key
 from acctlake.operators.ranges import add_numbers, add_previous, range_width
 from acctlake.schema import USUARIO
@@ -94,6 +95,66 @@ def high_water_mark(changes: DataFrame, after: int | None = None) -> int | None:
     return None if value is None else int(value)
 
 
+def saved_points(changes: DataFrame, points: int = 10) -> list[int]:
+    """Commits that cut the log into ``points`` parts of equally many commits; the last commit is always one."""
+    commits = committed(changes).select("commit_seq").distinct()
+    ranked = rank_rows(commits, "commit_seq", "_rank")
+    n = ranked.count()
+    places = sorted({-(-i * n // points) for i in range(1, points + 1)} - {0})
+    return sorted(row[0] for row in ranked.where(F.col("_rank").isin(places)).select("commit_seq").collect())
+
+
+def states_at(base: DataFrame, changes: DataFrame, points: list[int]) -> DataFrame:
+    """Every stored user as it stood at each of ``points`` (at least one, ascending), from one pass over the log.
+
+    ``cambio`` tells whether the name or flag differs from the point before,
+    or from the stored row at the first point. The log is reduced to one row per
+    user and part before anything is carried from one part to the next.
+    """
+    stops = F.array(*map(F.lit, points)).cast("array<bigint>")
+    part = F.element_at(F.filter(stops, lambda stop: stop >= F.col("commit_seq")), 1)
+    last = [F.max_by(F.struct(F.col(c).alias("v")), F.when(_sets(c), _order())).alias(f"_w_{c}") for c in TRACKED]
+    writes = committed(changes, upto=points[-1]).groupBy("id_usuario", part.alias("commit_seq")).agg(*last)
+    stored = distinct_by_key(base.select("id_usuario", *TRACKED), "id_usuario")
+    states = stored.select("*", F.explode(stops).alias("commit_seq")).join(writes, ["id_usuario", "commit_seq"], "left")
+    history = Window.partitionBy("id_usuario").orderBy("commit_seq")
+    carried = {f"_w_{c}": F.last(f"_w_{c}", ignorenulls=True).over(history) for c in TRACKED}
+    values = {f"_now_{c}": F.when(F.col(f"_w_{c}").isNotNull(), F.col(f"_w_{c}.v")).otherwise(F.col(c)) for c in TRACKED}
+    first = F.row_number().over(history) == 1
+    changed = F.lit(False)
+    for c in TRACKED:
+        before = F.when(first, F.col(c)).otherwise(F.lag(f"_now_{c}").over(history))
+        changed = changed | ~F.col(f"_now_{c}").eqNullSafe(before)
+    return states.withColumns(carried).withColumns(values).select(
+        "commit_seq", "id_usuario", *[F.col(f"_now_{c}").alias(c) for c in TRACKED], changed.alias("cambio")
+    )
+
+
+def compact_log(changes: DataFrame, horizon: int) -> DataFrame:
+    """The committed log without the writes up to ``horizon`` that later ones up to it replace.
+
+    Snapshots at ``horizon`` and later stay the same. A statement keeps the
+    columns whose write stays, and goes if none does. Winning writes carry their
+    values along, so the log isn't joined with itself.
+    """
+    order = [F.col("commit_seq"), F.col("stmt_seq"), F.col("txn_id")]
+    last = [
+        F.max_by(F.struct("txn_id", "commit_seq", "stmt_seq", F.lit(c).alias("col"), *TRACKED), F.when(_sets(c), F.struct(*order))).alias(c)
+        for c in TRACKED
+    ]
+    early = committed(changes, upto=horizon).groupBy("id_usuario").agg(*last)
+    winners = early.select("id_usuario", F.explode(F.array_compact(F.array(*TRACKED))).alias("w")).select("id_usuario", "w.*")
+    kept = winners.groupBy("txn_id", "commit_seq", "stmt_seq", "id_usuario").agg(
+        F.array_sort(F.collect_set("col")).alias("set_cols"),
+        *[F.max(F.when(F.col("col") == c, F.col(c))).alias(c) for c in TRACKED],
+    )
+    written = F.array_sort(F.array_distinct(F.filter("set_cols", lambda c: c.isin(*TRACKED))))
+    late = distinct_by_key(committed(changes, after=horizon), "txn_id", "stmt_seq").withColumn("set_cols", written)
+    values = [F.when(F.array_contains("set_cols", c), F.col(c)).alias(c) for c in TRACKED]
+    late = late.where(F.size("set_cols") > 0).select("txn_id", "commit_seq", "stmt_seq", "id_usuario", "set_cols", *values)
+    return kept.select(late.columns).unionByName(late)
+
+
 def _long_writes(statements: DataFrame) -> DataFrame:
     """One row per (statement, written tracked column) with the value as struct ``val``."""
     items = []

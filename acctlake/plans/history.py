@@ -230,3 +230,97 @@ SELECT a.id_usuario AS id_menor, b.id_usuario AS id_mayor,
 FROM locks a JOIN locks b ON a.txn_id = b.txn_id AND a.id_usuario < b.id_usuario
 GROUP BY ALL HAVING ascendentes > 0 AND descendentes > 0
 """
+
+
+def save_user_states(spark: SparkSession, folder: str, out: str | None = None, points: int = 10) -> DataFrame:
+    """Save the full state of all users at ``points`` places of the change log, for :func:`read_saved_state`.
+
+    Returns the saved commits with the number of active users, and of users
+    that changed since the commit saved before.
+    """
+    out = out or scratch_dir(spark, "save_user_states")
+    users, changes = _t(spark, folder, USUARIO.name), _t(spark, folder, "cambios")
+    commits = changelog.saved_points(changes, points)
+    path = table_path(out, SAVED_POINTS)
+    if commits:
+        states = table_path(out, SAVED_STATES)
+        changelog.states_at(users, changes, commits).repartition("commit_seq", "id_usuario").write.mode(
+            "errorifexists"
+        ).partitionBy("commit_seq").parquet(states)
+        # Only this folder makes the states count as saved.
+        spark.read.parquet(states).groupBy(F.col("commit_seq").cast("long")).agg(
+            F.count_if("activo").alias("activos"), F.count_if("cambio").alias("cambiados")
+        ).write.parquet(path)
+    else:
+        spark.createDataFrame([], "commit_seq long, activos long, cambiados long").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+SAVED_POINTS, SAVED_STATES = "puntos_guardados", "estados_guardados"
+
+
+def read_saved_state(spark: SparkSession, folder: str, saved: str, commit_seq: int) -> DataFrame:
+    """Every stored user as a snapshot at ``commit_seq`` sees it, from the nearest saved state and the commits after it.
+
+    ``saved`` is the folder that :func:`save_user_states` wrote. Before the first
+    saved commit, the stored users are the start.
+    """
+    points = spark.read.parquet(table_path(saved, SAVED_POINTS))
+    start = points.where(F.col("commit_seq") <= commit_seq).agg(F.max("commit_seq")).first()[0]
+    changes = _t(spark, folder, "cambios")
+    if start is None:
+        return changelog.snapshot_as_of(_t(spark, folder, USUARIO.name), changes, commit_seq)
+    state = spark.read.parquet(table_path(saved, SAVED_STATES)).where(F.col("commit_seq") == start)
+    later = changelog.committed(changes, upto=commit_seq, after=start)
+    return changelog.overlay_writes(state.select("id_usuario", *changelog.TRACKED), changelog.last_writes(later))
+
+
+SAVE_USER_STATES_SQL = """
+WITH log AS (SELECT DISTINCT * FROM cambios WHERE commit_seq IS NOT NULL),
+ranked AS (SELECT commit_seq, row_number() OVER (ORDER BY commit_seq) AS place, count(*) OVER () AS n
+           FROM (SELECT DISTINCT commit_seq FROM log)),
+points AS (SELECT DISTINCT commit_seq FROM ranked, range(1, 11) AS i(i) WHERE place = (i * n + 9) // 10),
+stored AS (SELECT DISTINCT id_usuario, nombre, activo FROM usuario),
+grid AS (SELECT * FROM stored, points),
+names AS (SELECT g.id_usuario, g.commit_seq, arg_max({'v': l.nombre}, (l.commit_seq, l.stmt_seq)) AS w
+          FROM grid g JOIN log l ON l.id_usuario = g.id_usuario AND l.commit_seq <= g.commit_seq
+          WHERE list_contains(l.set_cols, 'nombre') GROUP BY ALL),
+flags AS (SELECT g.id_usuario, g.commit_seq, arg_max({'v': l.activo}, (l.commit_seq, l.stmt_seq)) AS w
+          FROM grid g JOIN log l ON l.id_usuario = g.id_usuario AND l.commit_seq <= g.commit_seq
+          WHERE list_contains(l.set_cols, 'activo') GROUP BY ALL),
+states AS (SELECT g.id_usuario, g.commit_seq, g.nombre AS first_nombre, g.activo AS first_activo,
+                  CASE WHEN n.w IS NULL THEN g.nombre ELSE n.w.v END AS nombre,
+                  CASE WHEN f.w IS NULL THEN g.activo ELSE f.w.v END AS activo
+           FROM grid g LEFT JOIN names n USING (id_usuario, commit_seq) LEFT JOIN flags f USING (id_usuario, commit_seq)),
+steps AS (SELECT *, lag(nombre, 1, first_nombre) OVER w AS old_nombre, lag(activo, 1, first_activo) OVER w AS old_activo
+          FROM states WINDOW w AS (PARTITION BY id_usuario ORDER BY commit_seq))
+SELECT commit_seq, count(*) FILTER (activo) AS activos,
+       count(*) FILTER (nombre IS DISTINCT FROM old_nombre OR activo IS DISTINCT FROM old_activo) AS cambiados
+FROM steps GROUP BY commit_seq
+"""
+
+
+def compact_change_log(spark: SparkSession, folder: str, out: str | None = None, horizon: int | None = None) -> DataFrame:
+    """Write the change log without overwritten and uncommitted writes; states from ``horizon`` on stay readable.
+
+    Without ``horizon``, it lies half way through the committed range.
+    """
+    path = table_path(out or scratch_dir(spark, "compact_change_log"), "cambios")
+    changes = _t(spark, folder, "cambios")
+    horizon = midpoint_commit(changes) if horizon is None else horizon
+    changelog.compact_log(changes, horizon).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+COMPACT_CHANGE_LOG_SQL = f"""
+WITH writes AS (
+  SELECT DISTINCT txn_id, commit_seq, stmt_seq, id_usuario, nombre, activo, col
+  FROM (SELECT *, unnest(set_cols) AS col FROM cambios WHERE commit_seq IS NOT NULL) WHERE col IN ('nombre', 'activo')),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY id_usuario, col, commit_seq <= {_MIDPOINT}
+                               ORDER BY commit_seq DESC, stmt_seq DESC, txn_id DESC) AS place FROM writes)
+SELECT txn_id, commit_seq, stmt_seq, id_usuario, list_sort(list(col)) AS set_cols,
+       max(nombre) FILTER (col = 'nombre') AS nombre, bool_or(activo) FILTER (col = 'activo') AS activo
+FROM kept WHERE commit_seq > {_MIDPOINT} OR place = 1
+GROUP BY txn_id, commit_seq, stmt_seq, id_usuario
+"""

@@ -41,3 +41,18 @@ def duplicate_account_groups(users: DataFrame) -> DataFrame:
     return members.join(sizes, "component").select(
         F.col("node").alias("id_usuario"), F.col("component").alias("keep_id"), "usuarios"
     )
+
+
+def merge_accounts(users: DataFrame, creds: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Users and credentials after each group of :func:`duplicate_account_groups` became its smallest user.
+
+    Credentials of removed users pass to the one that stays. Of those that then
+    share an owner, the one with the smallest id stays; credentials without a
+    stored user are treated alike.
+    """
+    removed = groups.where(F.col("id_usuario") != F.col("keep_id"))
+    kept = distinct_by_key(users, "id_usuario").join(removed.select("id_usuario"), "id_usuario", "left_anti")
+    owner = removed.select(F.col("id_usuario").alias("usuario_id"), "keep_id")
+    passed = creds.join(owner, "usuario_id", "left").withColumn("usuario_id", F.coalesce("keep_id", "usuario_id"))
+    first = passed.groupBy("usuario_id").agg(F.min("id_credencial").alias("id_credencial"))
+    return kept.select(users.columns), passed.join(first, ["usuario_id", "id_credencial"], "left_semi").select(creds.columns)

@@ -295,9 +295,13 @@ def apply_state_transitions(
     new_creds = cred_marked.withColumn(
         "estado", F.when(F.col("_deact"), F.lit(STATE_INACTIVE)).otherwise(F.col("estado"))
     ).select(*CREDENCIAL.names)
+    return summary, apply_final_states(users, transitions), new_creds
+
+
+def apply_final_states(users: DataFrame, transitions: DataFrame) -> DataFrame:
+    """Users with the final state of their requests."""
     finals = transitions.select("id_usuario", F.struct(F.col("estado_final").alias("estado")).alias("_new"))
-    new_users = apply_latest(users, finals, "id_usuario", ["estado"]).select(*USUARIO.names)
-    return summary, new_users, new_creds
+    return apply_latest(users, finals, "id_usuario", ["estado"]).select(*USUARIO.names)
 
 
 def credential_state_history(users: DataFrame, creds: DataFrame, requests: DataFrame) -> DataFrame:
@@ -330,3 +334,44 @@ def credential_state_history(users: DataFrame, creds: DataFrame, requests: DataF
             (first_inactive & F.col("_open").isNotNull()).alias("desactiva_credenciales"),
         )
     )
+
+
+def request_outcomes(
+    users: DataFrame, creds: DataFrame, states: DataFrame, flags: DataFrame, passwords: DataFrame, attempts: DataFrame
+) -> DataFrame:
+    """What became of every state, flag and password request, each listed once.
+
+    ``users`` and ``creds`` are the tables after the state requests, which
+    decide whether a password may change. A request whose user, state or flag
+    keeps it from applying says so; of the others, the latest per kind and user
+    is applied and replaces those before it.
+    """
+    stored = distinct_by_key(users.select("id_usuario", "estado"), "id_usuario").select(
+        "id_usuario", is_state("estado", STATE_INACTIVE).alias("_inactive")
+    )
+    owned = creds.groupBy(F.col("usuario_id").alias("id_usuario")).agg(
+        F.bool_and(is_state("estado", STATE_ACTIVE)).alias("_all_active")
+    )
+    exhausted = exhausted_requests(attempts).select(F.lit("activo").alias("kind"), F.col("request_id").alias("seq")).distinct()
+    valid_state = F.coalesce(ci_equals("estado", STATE_ACTIVE) | ci_equals("estado", STATE_INACTIVE), F.lit(False))
+    requests = (
+        states.select(F.lit("estado").alias("kind"), "seq", "id_usuario", (~valid_state).alias("_invalid"))
+        .union(flags.select(F.lit("activo"), "seq", "id_usuario", F.col("activo").isNull()))
+        .union(passwords.select(F.lit("password"), "seq", "usuario_id", F.lit(False)))
+    )
+    known = (
+        distinct_by_key(requests, "kind", "seq")
+        .join(stored, "id_usuario", "left")
+        .join(owned, "id_usuario", "left")
+        .join(exhausted.withColumn("_exhausted", F.lit(True)), ["kind", "seq"], "left")
+    )
+    password = F.col("kind") == "password"
+    problem = (
+        F.when(F.col("_invalid") | (password & F.col("_all_active") & F.col("_inactive")), "rejected")
+        .when(F.col("_inactive").isNull() | (password & F.col("_all_active").isNull()), "unknown")
+        .when(F.col("_exhausted"), "exhausted")
+    )
+    judged = known.select("kind", "seq", "id_usuario", problem.alias("_problem"))
+    last = judged.where("_problem IS NULL").groupBy("kind", "id_usuario").agg(F.max("seq").alias("_last"))
+    outcome = F.coalesce("_problem", F.when(F.col("seq") < F.col("_last"), "superseded").otherwise("applied"))
+    return judged.join(last, ["kind", "id_usuario"], "left").select("kind", "seq", "id_usuario", outcome.alias("outcome"))

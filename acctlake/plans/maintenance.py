@@ -370,10 +370,15 @@ def nightly_account_update(
     write_table(creds, table_path(aside, CREDENCIAL.name), CREDENCIAL, "create")
     publish(spark, aside, out)
 
-    owners = distinct_users(read_own(spark, out, USUARIO), ["activo", "estado"]).select(
+    return credentials_with_owners(read_own(spark, out, USUARIO), read_own(spark, out, CREDENCIAL))
+
+
+def credentials_with_owners(users: DataFrame, creds: DataFrame) -> DataFrame:
+    """Each credential with the flag and state of its user, NULL without one."""
+    owners = distinct_users(users, ["activo", "estado"]).select(
         F.col("id_usuario").alias("usuario_id"), F.col("activo").alias("usuario_activo"), F.col("estado").alias("usuario_estado")
     )
-    return read_own(spark, out, CREDENCIAL).join(owners, "usuario_id", "left").select(
+    return creds.join(owners, "usuario_id", "left").select(
         "id_credencial", "usuario_id", "estado", "hash_password", "salt", "ultimo_cambio", "requiere_reset",
         "usuario_activo", "usuario_estado",
     )
@@ -463,3 +468,38 @@ SELECT table_name, row_id, usuario_id, CASE WHEN gone THEN 'delete' ELSE 'update
        CASE WHEN gone THEN [] ELSE changed END AS changed_columns
 FROM changes WHERE gone OR len(changed) > 0
 """
+
+
+def request_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of every state, flag and password request in the nightly update."""
+    users, creds, states = (_t(spark, folder, name) for name in (USUARIO.name, CREDENCIAL.name, "solicitud_estado"))
+    transitions = stage(updates.state_transitions(states, users), "state-transitions")
+    _, users, creds = updates.apply_state_transitions(users, creds, transitions)
+    return updates.request_outcomes(
+        users, creds, states, _t(spark, folder, "solicitud_activo"), _t(spark, folder, "solicitud_password"), _t(spark, folder, "intentos")
+    )
+
+
+REQUEST_OUTCOMES_SQL = f"""
+WITH {_STATE_TRANSITIONS},
+users AS (SELECT s.id_usuario, coalesce({sql_fold('coalesce(t.estado, s.estado)')} = 'inactivo', false) AS inactive
+          FROM stored s LEFT JOIN t USING (id_usuario)),
+owned AS (SELECT c.usuario_id AS id_usuario, bool_and(coalesce({sql_fold('c.estado')} = 'activo' AND NOT coalesce(t.deact, false), false)) AS active
+          FROM credencial_acceso c LEFT JOIN t ON t.id_usuario = c.usuario_id GROUP BY 1),
+exhausted AS (
+  SELECT request_id FROM intentos WHERE failed AND attempt BETWEEN 1 AND 3 GROUP BY request_id HAVING count(DISTINCT attempt) = 3),
+requests AS (
+  SELECT 'estado' AS kind, seq, id_usuario, coalesce({sql_fold('estado')}, '') NOT IN ('activo', 'inactivo') AS invalid FROM solicitud_estado
+  UNION SELECT 'activo', seq, id_usuario, activo IS NULL FROM solicitud_activo
+  UNION SELECT 'password', seq, usuario_id, false FROM solicitud_password),
+judged AS (
+  SELECT kind, seq, r.id_usuario,
+         CASE WHEN invalid OR (kind = 'password' AND o.active AND u.inactive) THEN 'rejected'
+              WHEN u.id_usuario IS NULL OR (kind = 'password' AND o.id_usuario IS NULL) THEN 'unknown'
+              WHEN kind = 'activo' AND seq IN (SELECT request_id FROM exhausted) THEN 'exhausted' END AS problem
+  FROM requests r LEFT JOIN users u ON u.id_usuario = r.id_usuario LEFT JOIN owned o ON o.id_usuario = r.id_usuario)
+SELECT kind, seq, id_usuario,
+       coalesce(problem, CASE WHEN seq < max(seq) FILTER (problem IS NULL) OVER (PARTITION BY kind, id_usuario)
+                              THEN 'superseded' ELSE 'applied' END) AS outcome
+FROM judged
+"""

@@ -14,8 +14,9 @@ from acctlake.functions.collation import sql_fold
 from acctlake.operators import constraints as cons
 from acctlake.operators import rules
 from acctlake.operators.duplicates import duplicate_account_groups as account_groups
+from acctlake.operators.duplicates import merge_accounts
 from acctlake.schema import CREDENCIAL, USUARIO
-from acctlake.session import scratch_dir
+from acctlake.session import scratch_dir, stage
 from acctlake.sources.tables import aside_of, publish, read_input, read_own, table_path, write_table
 
 
@@ -320,3 +321,55 @@ links AS (SELECT id_usuario AS a, least AS b FROM tied UNION SELECT least, id_us
 reach AS (SELECT a AS id_usuario, a AS other FROM links UNION SELECT r.id_usuario, l.b FROM reach r JOIN links l ON l.a = r.other)
 SELECT id_usuario, min(other) AS keep_id, count(*) AS usuarios FROM reach GROUP BY id_usuario
 """
+
+
+def merge_duplicate_accounts(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Merge users that are one account under several spellings, each with one credential, and publish the result.
+
+    Users, credentials and ``usuario_fusionado``, which maps each removed user to
+    the one that stays, appear in ``out`` together. Returns each remaining user
+    with the number of users and credentials that its group had.
+    """
+    out = out or scratch_dir(spark, "merge_duplicate_accounts")
+    aside = aside_of(out)
+    users, creds = _pair(spark, folder)
+    groups = stage(account_groups(users), "account-groups")
+    kept_users, kept_creds = merge_accounts(users, creds, groups)
+    write_table(kept_users, table_path(aside, USUARIO.name), USUARIO, "create")
+    kept_creds = rules.repair_credential_states(kept_creds, read_own(spark, aside, USUARIO))
+    write_table(kept_creds, table_path(aside, CREDENCIAL.name), CREDENCIAL, "create")
+    groups.where(F.col("id_usuario") != F.col("keep_id")).select("id_usuario", "keep_id").write.parquet(
+        table_path(aside, "usuario_fusionado")
+    )
+    publish(spark, aside, out)
+
+    sizes = groups.where(F.col("id_usuario") == F.col("keep_id")).select("id_usuario", "usuarios")
+    moved = spark.read.parquet(table_path(out, "usuario_fusionado"))
+    owner = F.coalesce("keep_id", "usuario_id").alias("id_usuario")
+    held = creds.join(moved, creds["usuario_id"] == moved["id_usuario"], "left").groupBy(owner).agg(F.count("*").alias("credenciales"))
+    last = read_own(spark, out, CREDENCIAL).select(
+        F.col("usuario_id").alias("id_usuario"), "id_credencial", F.col("estado").alias("estado_credencial")
+    )
+    kept = read_own(spark, out, USUARIO).select("id_usuario")
+    return kept.join(sizes, "id_usuario", "left").join(held, "id_usuario", "left").join(last, "id_usuario", "left").select(
+        "id_usuario",
+        F.coalesce("usuarios", F.lit(1)).cast("long").alias("usuarios"),
+        F.coalesce("credenciales", F.lit(0)).cast("long").alias("credenciales"),
+        "id_credencial",
+        "estado_credencial",
+    )
+
+
+MERGE_DUPLICATE_ACCOUNTS_SQL = f"""
+WITH g AS ({DUPLICATE_ACCOUNT_GROUPS_SQL}),
+m AS (SELECT u.id_usuario, u.estado, coalesce(g.keep_id, u.id_usuario) AS keep_id
+      FROM (SELECT DISTINCT id_usuario, estado FROM usuario) u LEFT JOIN g USING (id_usuario)),
+c AS (SELECT m.keep_id, c.id_credencial, c.estado,
+             row_number() OVER (PARTITION BY m.keep_id ORDER BY c.id_credencial) AS place
+      FROM credencial_acceso c JOIN m ON m.id_usuario = c.usuario_id)
+SELECT m.id_usuario, (SELECT count(*) FROM m x WHERE x.keep_id = m.id_usuario) AS usuarios,
+       (SELECT count(*) FROM c WHERE c.keep_id = m.id_usuario) AS credenciales, c.id_credencial,
+       CASE WHEN {sql_fold('c.estado')} = 'activo' AND {sql_fold('m.estado')} = 'inactivo' THEN 'INACTIVO' ELSE c.estado END
+         AS estado_credencial
+FROM m LEFT JOIN c ON c.keep_id = m.id_usuario AND c.place = 1 WHERE m.id_usuario = m.keep_id
+"""

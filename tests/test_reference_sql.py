@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from acctlake.plans import history, loads, maintenance, quality, reports
+from acctlake.plans import history, in_place, loads, maintenance, quality, reports
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -63,6 +63,9 @@ CASES = [
     (maintenance.cascade_rekey, maintenance.CASCADE_REKEY_SQL),
     (maintenance.credential_state_history, maintenance.CREDENTIAL_STATE_HISTORY_SQL),
     (maintenance.nightly_account_update, maintenance.NIGHTLY_ACCOUNT_UPDATE_SQL),
+    (in_place.nightly_update_in_place, maintenance.NIGHTLY_ACCOUNT_UPDATE_SQL),
+    (maintenance.request_outcomes, maintenance.REQUEST_OUTCOMES_SQL),
+    (quality.merge_duplicate_accounts, quality.MERGE_DUPLICATE_ACCOUNTS_SQL),
     (history.user_version_history, history.USER_VERSION_HISTORY_SQL),
     (history.lock_order_conflicts, history.LOCK_ORDER_CONFLICTS_SQL),
     (history.apply_committed, history.APPLY_COMMITTED_SQL),

@@ -29,7 +29,9 @@ PENALTY = 6.0
 
 FOLDS, HELD_OUT = 4, 2
 
-_OTHER = re.compile(r"[\W\d_]+")
+# Characters such as ½, ² and Ⅷ count as parts of words in Python's patterns, but are no letters.
+_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+_OTHER = re.compile(rf"[\W\d_{_NUMBERS}]+")
 
 
 def trigrams(text: str | None) -> np.ndarray:
@@ -54,18 +56,20 @@ class LanguageModels:
         grams = trigrams(text)
         if not len(grams) or not self.names:
             return []
-        log = self.log_likelihood[grams]
-        chosen, best = np.array([int(log.sum(axis=0).argmax())]), None
-        alone = float(log[:, chosen[0]].sum())
+        bucket, counts = np.unique(grams, return_counts=True)
+        log = self.log_likelihood[bucket]
+        totals = counts @ log.astype(np.float64)
+        chosen, best = np.array([int(totals.argmax())]), None
+        alone = float(totals[chosen[0]])
         penalty = 0.5 * PENALTY * np.log(len(grams) / OVERLAP + 1.0)
         shares = np.ones(1)
         if len(self.names) > 1:
             likely = np.exp(log - log.max(axis=1, keepdims=True))
-            peak = float(log.max(axis=1).sum())
-            order = np.argsort(-_mixture(likely)[0], kind="stable")
+            peak = float(counts @ log.max(axis=1).astype(np.float64))
+            order = np.argsort(-_mixture(likely, counts)[0], kind="stable")
             best = alone / OVERLAP
             for size in range(2, len(order) + 1):
-                found, fit = _mixture(likely[:, order[:size]])
+                found, fit = _mixture(likely[:, order[:size]], counts)
                 gained = (fit + peak) / OVERLAP - (size - 1) * penalty
                 if gained <= best:
                     break
@@ -74,12 +78,15 @@ class LanguageModels:
         return [(self.names[chosen[i]], float(shares[i])) for i in ranked]
 
 
-def _mixture(likely: np.ndarray, rounds: int = EM_ROUNDS) -> tuple[np.ndarray, float]:
-    """Mixture shares by expectation-maximisation, and the log-likelihood they reach."""
+def _mixture(likely: np.ndarray, counts: np.ndarray, rounds: int = EM_ROUNDS) -> tuple[np.ndarray, float]:
+    """Mixture shares by expectation-maximisation, and the log-likelihood they reach.
+
+    ``likely`` has a row per different trigram, which occurs ``counts`` times.
+    """
     shares = np.full(likely.shape[1], 1.0 / likely.shape[1])
     for _ in range(rounds):
-        shares = shares * ((1.0 / (likely @ shares)) @ likely) / len(likely)
-    return shares, float(np.log(likely @ shares).sum())
+        shares = shares * ((counts / (likely @ shares)) @ likely) / counts.sum()
+    return shares, float(counts @ np.log(likely @ shares))
 
 
 def fit_languages(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> LanguageModels:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -49,13 +50,15 @@ CLOSED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
     "head": {"body"},
 }
-# Whole names in class, id or role; `has-sidebar` is a layout, not a sidebar.
+# Names in class, id or role, or their last part; `has-sidebar` is a layout, not a sidebar.
 ASIDE_CLASS = re.compile(
     r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|footer|menu|nav\w*|newsletter|notice|popup|"
     r"promo\w*|related|share|sharing|sidebar|social|sponsor\w*|subscribe|widget",
     re.IGNORECASE,
 )
 
+_LAYOUT = frozenset("has with no without hide layout".split())
+
 _TAG = re.compile(r"""<(?:!--|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|([!?])[^>]*>)""")
 _CLASS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
@@ -152,7 +155,7 @@ def parse(page: str) -> Node:
         mark = " ".join(filter(None, (value for found in _CLASS.findall(tag[3]) for value in found))) if tag[3] else ""
         inside = any(node.name.partition(".")[0] in ("article", "main") for node in open_)
         aside = name in ASIDE and not (inside and name == "header")
-        aside = aside or name not in KEPT and any(map(ASIDE_CLASS.fullmatch, mark.split()))
+        aside = aside or name not in KEPT and any(map(is_aside_name, mark.split()))
         node = Node(f"{name}.{re.sub('[0-9]+', '', mark)}" if mark else name, aside)
         if name not in HIDDEN:
             open_[-1].parts.append(node)
@@ -162,6 +165,14 @@ def parse(page: str) -> Node:
     return root
 
 
+def is_aside_name(name: str) -> bool:
+    """Whether a class, id or role such as ``sidebar``, ``site-nav`` or ``comment-list`` names something beside the text."""
+    parts = [part for part in re.split("[-_]+", name) if part]
+    if not parts or parts[0].lower() in _LAYOUT:
+        return False
+    return bool(ASIDE_CLASS.fullmatch(name) or ASIDE_CLASS.fullmatch(parts[-1]) or re.fullmatch("comments?", parts[0], re.IGNORECASE))
+
+
 def runs(nodes: list[Node]) -> list[list[Node]]:
     """Neighbouring siblings of the same name, taken together."""
     out: list[list[Node]] = []
@@ -274,43 +285,38 @@ def host_templates(counts: DataFrame) -> DataFrame:
     )
 
 
-def blocks(node: Node, template: bool = True) -> Iterator[str]:
-    """Texts of a tree's slots in page order, without what is set aside or, with ``template``, constant."""
-    if node.aside:
-        return
-    for part in node.parts:
+def texts(root: Node, constant: bool = False, aside: bool = False) -> Iterator[str]:
+    """Texts of a tree in page order; constant ones and those set aside only if asked for."""
+    todo: list[tuple[Node, Node | str]] = [(root, root)]
+    while todo:
+        holder, part = todo.pop()
         if isinstance(part, Node):
-            yield from blocks(part, template)
-        elif not (template and node.constant):
+            if aside or not part.aside:
+                todo += [(part, below) for below in reversed(part.parts)]
+        elif constant or not holder.constant:
             yield part
 
 
-def visible_text(node: Node) -> Iterator[str]:
-    """All texts of a tree in page order."""
-    for part in node.parts:
-        if isinstance(part, str):
-            yield part
-        else:
-            yield from visible_text(part)
-
-
 def extract_page(page: str, constants: frozenset[int], main: int | None) -> str:
     """The main text of a page, given its host's template.
 
     Elements around the host's main slot are not set aside, whatever they are
-    called. A page with nothing but template keeps that.
+    called. If all is template, what stands beside the main slot is kept with it.
     """
     root = parse(page)
+    around_main: dict[int, Node] = {}
     for run in page_runs(root):
         if run.text in constants:
             for node in run.nodes:
                 node.constant = True
         around = run if run.path == main else None
+        if around:
+            around_main |= {id(node): node for node in (run.above or run).nodes}
         while around:
             for node in around.nodes:
                 node.aside = False
             around = around.above
-    return "\n".join(list(blocks(root)) or blocks(root, template=False))
+    return "\n".join(list(texts(root)) or (part for node in around_main.values() for part in texts(node, constant=True)))
 
 
 def page_trees(pages: DataFrame) -> DataFrame:
@@ -328,7 +334,7 @@ def page_trees(pages: DataFrame) -> DataFrame:
             out: Columns = {name: [] for name in ("host", "copy", "depth", "path", "text", "chars", "aside")}
             for host, page in zip(rows["host"], rows["html"]):
                 root = parse(page or "")
-                copy = number("\n".join(visible_text(root)))
+                copy = number("\n".join(texts(root, constant=True, aside=True)))
                 if (host, copy) in seen:
                     continue
                 seen.add((host, copy))
@@ -369,6 +375,9 @@ def learn_templates(pages: DataFrame) -> DataFrame:
     types = [pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64()]
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Trees are as deep as pages nest their elements; Python's own calls take no room on the C stack.
+        sys.setrecursionlimit(1_000_000)
+
         def result(host: str, group: list[Run]) -> pa.RecordBatch:
             rows = [(host, *row) for row in slot_texts(group)]
             return pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(types)], names)
@@ -403,8 +412,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def start():
         def step(rows: Columns) -> Columns:
             given = zip(rows["html"], rows["constants"], rows["main"])
-            texts = [extract_page(page or "", frozenset(constants or ()), main) for page, constants, main in given]
-            return {"page_id": rows["page_id"], "url": rows["url"], "text": texts}
+            found = [extract_page(page or "", frozenset(constants or ()), main) for page, constants, main in given]
+            return {"page_id": rows["page_id"], "url": rows["url"], "text": found}
 
         return step
 

@@ -10,6 +10,7 @@ pieces find their place by their rank among the pieces of equal length.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -32,16 +33,22 @@ FIT_STEPS = 400
 # Patterns that leave more of a sequence empty are left to the best-fit step.
 LEAST_FILL = 0.995
 
+# Characters of white space in a row from which on the slower library is used.
+LONG_SPACE = 100_000
+
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 _SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_SPACE = re.compile(rf"\s{{{LONG_SPACE}}}")
+
 
 class ByteTokenizer:
     """Token ids of a byte-level BPE vocabulary file of the ``tokenizers`` library.
 
     The file's ids follow its merge order, so ``tiktoken`` yields the same ids
     several times faster. Texts that spell out a special token, which only
-    ``tokenizers`` knows, take that library.
+    ``tokenizers`` knows, take that library, and so do those with white space too
+    long for ``tiktoken``.
     """
 
     def __init__(self, path: str):
@@ -57,7 +64,7 @@ class ByteTokenizer:
         self.fast = tiktoken.Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def ids(self, text: str) -> np.ndarray:
-        if any(token in text for token in self.special):
+        if any(token in text for token in self.special) or len(text) > LONG_SPACE and _LONG_SPACE.search(text):
             return np.array(self.exact.encode(text, add_special_tokens=False).ids, "<u4")
         return np.array(self.fast.encode_ordinary(text), "<u4")
 

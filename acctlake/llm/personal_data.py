@@ -13,6 +13,7 @@ documents; only the counts per vote pattern, a bounded number, reach the driver.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -97,11 +98,21 @@ def loose_spans(text: str, exact: list[Span]) -> list[Span]:
     found += [("ip", *m.span()) for m in _IP.finditer(text)]
     found += [("card", *m.span()) for m in _CARD.finditer(text) if 13 <= len(_digits(m[0])) <= 19]
     found += [("phone", *m.span()) for m in _LOCAL_PHONE.finditer(text) if 7 <= len(_digits(m[0])) <= 12]
-    taken = [(a, b) for _, a, b in exact]
+    # What is taken, as disjoint stretches in order.
+    starts: list[int] = []
+    ends: list[int] = []
+    for _, start, end in sorted(exact, key=lambda span: span[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
     free: list[Span] = []
     for kind, start, end in found:
-        if all(end <= a or b <= start for a, b in taken):
-            taken.append((start, end))
+        at = bisect_right(starts, start)
+        if (at == 0 or ends[at - 1] <= start) and (at == len(starts) or end <= starts[at]):
+            starts.insert(at, start)
+            ends.insert(at, end)
             free.append((kind, start, end))
     return free
 

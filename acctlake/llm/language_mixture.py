@@ -29,15 +29,14 @@ PENALTY = 6.0
 
 FOLDS, HELD_OUT = 4, 2
 
-# Characters such as ½, ² and Ⅷ count as parts of words in Python's patterns, but are no letters.
-_NUMBERS = "".join(c for c in map(chr, range(0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-_OTHER = re.compile(rf"[\W\d_{_NUMBERS}]+")
+_OTHER = re.compile(r"[\W\d_]+")
 
 
 def trigrams(text: str | None) -> np.ndarray:
     """Hash buckets of the letter trigrams of a text, word breaks included; empty without a letter."""
     letters = _OTHER.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    # Signs such as ½ and ² count as parts of words in patterns, but are no letters.
+    if not any(map(str.isalpha, letters)):
         return np.zeros(0, np.int64)
     codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     mixed = (codes[:-2] * np.uint64(961748941) + codes[1:-1] * np.uint64(982451653) + codes[2:]) * np.uint64(0x9E3779B97F4A7C15)

@@ -17,10 +17,13 @@ import re
 import zlib
 from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from acctlake.llm.common import map_columns, read_table
+from acctlake.llm.common import read_table
 from acctlake.session import scratch_dir
 
 # Smaller payloads are stored again rather than referred to.
@@ -33,11 +36,16 @@ RECORD = (
     "file string, start long, end long, problem string, record_id string, record_type string, target_uri string, "
     "refers_to string, payload_bytes long, payload_digest string, payload binary"
 )
-_FIELDS = [part.split()[0] for part in RECORD.split(", ")]
 _VERSION = re.compile(rb"WARC/1\.[0-9]\r?\n")
 _NEXT = re.compile(rb"WARC/1\.[0-9]\r?\n|\x1f\x8b\x08")
 # Compressed bytes read at once.
 PIECE = 1 << 16
+# Records are written in blocks of about so many compressed bytes, and files hold so many blocks.
+BLOCK_BYTES = 1 << 20
+FILE_BLOCKS = 128
+# Records are handed on when their payloads reach so many bytes, or when there are so many records.
+BATCH_BYTES = 1 << 24
+BATCH_RECORDS = 5_000
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFrame:
@@ -72,8 +80,27 @@ def record_name(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str, records_per_file: int = 20_000) -> None:
-    """Write one WARC record per page into files under ``path``.
+def gzip_member(data: bytes) -> bytes:
+    return zlib.compress(data, wbits=31)
+
+
+def _compressed_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records as gzip members of their own, joined to blocks; only a record that is longer makes a longer block."""
+    block, size = [], 0
+    for batch in batches:
+        for record in batch.column(0):
+            member = gzip_member(record.as_py())
+            if block and size + len(member) > BLOCK_BYTES:
+                yield pa.RecordBatch.from_pydict({"value": [b"".join(block)]})
+                block, size = [], 0
+            block.append(member)
+            size += len(member)
+    if block:
+        yield pa.RecordBatch.from_pydict({"value": [b"".join(block)]})
+
+
+def write_archives(pages: DataFrame, path: str, blocks_per_file: int = FILE_BLOCKS) -> None:
+    """Write one WARC record per page, each a gzip member, into files under ``path``.
 
     Revisits keep the HTTP header, with the payload's length, but not the
     payload. Line breaks in a URL are dropped, as they would end its header.
@@ -104,9 +131,11 @@ def write_archives(pages: DataFrame, path: str, records_per_file: int = 20_000)
         F.lit(END),
         "body",
     )
-    # The text writer ends each value with the two blank lines that end a record.
-    pages.withColumn("body", body).select(record.alias("value")).write.option("lineSep", END).option(
-        "maxRecordsPerFile", records_per_file
+    records = pages.withColumn("body", body).select(F.concat(record, F.lit(END)).cast("binary").alias("record"))
+    blocks = records.mapInArrow(_compressed_blocks, "value binary").select(F.col("value").cast("string"))
+    # The text writer copies the bytes as they are, and ends each block with a separator: here an empty gzip member.
+    blocks.write.option("encoding", "ISO-8859-1").option("lineSep", gzip_member(b"").decode("latin-1")).option(
+        "maxRecordsPerFile", blocks_per_file
     ).text(path)
 
 
@@ -256,20 +285,26 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Every record and every gap of the archives under ``path``.
 
     Gaps have a ``problem`` and a byte range; records have neither a problem nor
-    a missing field. An archive is read by one task, so files should not exceed
-    a few hundred megabytes.
+    a missing field. An archive is read by one task, which holds its stored bytes
+    and a bounded number of records; a file may have up to 2 GB.
     """
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-
-    def start():
-        def step(rows):
-            found = [(file, record) for file, data in zip(rows["path"], rows["content"]) for record in salvage(data)]
-            out = {name: [record.get(name) for _, record in found] for name in _FIELDS}
-            return out | {"file": [file for file, _ in found]}
-
-        return step
-
-    return map_columns(files, start, RECORD, rows=1)
+    fields = T.StructType.fromDDL(RECORD)
+    arrow = to_arrow_schema(fields)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, content in zip(batch.column(0), batch.column(1)):
+                found, size = [], 0
+                for record in salvage(content.as_py()):
+                    found.append({"file": file.as_py(), **record})
+                    size += len(record.get("payload") or b"")
+                    if size >= BATCH_BYTES or len(found) >= BATCH_RECORDS:
+                        yield pa.RecordBatch.from_pylist(found, schema=arrow)
+                        found, size = [], 0
+                yield pa.RecordBatch.from_pylist(found, schema=arrow)
+
+    return files.mapInArrow(run, fields)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -159,3 +159,25 @@ def test_token_counts_do_not_depend_on_blocks(spark, block_bytes):
         mine = sorted((row.document, row.start, row.n_tokens, row.closed) for row in found if row.file == name)
         assert mine == [(i, sum(sizes[:i]) + i, n, True) for i, n in enumerate(sizes)]
     assert sorted((r.document, r.start, r.n_tokens, r.closed) for r in found if r.file == "open") == [(0, 0, 0, True), (1, 1, 3, False)]
+
+
+def test_archives_hold_one_gzip_member_per_record_in_bounded_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archives, "BATCH_RECORDS", 7)
+    rng = np.random.default_rng(5)
+    rows = [(i, f"http://a.example/{i}", rng.bytes(2_000).hex() + "é") for i in range(2_000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    web_archives.write_archives(web_archives.with_revisits(pages).coalesce(1), f"{tmp_path}/a", blocks_per_file=1)
+    files = sorted((tmp_path / "a").glob("part-*"))
+    assert len(files) >= 4 and all(file.stat().st_size < 1.1 * web_archives.BLOCK_BYTES for file in files)
+    assert b"".join(gzip.decompress(file.read_bytes()) for file in files).count(b"WARC/1.1\r\n") == 2_000
+    found = web_archives.read_archives(spark, f"{tmp_path}/a")
+    assert found.select("file", "start").distinct().count() == found.filter("problem is null").count() == 2_000
+    assert {(row.record_id, bytes(row.payload).decode()) for row in found.collect()} == {(f"<urn:page:{i}>", html) for i, _, html in rows}
+
+
+def test_no_pages_give_no_records(spark, tmp_path):
+    none = spark.createDataFrame([], "page_id long, url string, html string, payload_digest int, body int, stored int")
+    none.write.parquet(f"{tmp_path}/pages.parquet")
+    assert web_archives.archived_pages(spark, str(tmp_path)).count() == 0
+    one = spark.createDataFrame([(1, "u", "x", 5, 6, 7)], none.schema)
+    assert [row.payload_bytes for row in web_archives.with_revisits(one).selectExpr("octet_length(html) payload_bytes").collect()] == [1]

@@ -34,6 +34,9 @@ RADIUS = 16
 BLOCKS = 4
 # Items searched for in one pass over the documents.
 PASS_ITEMS = 20_000
+# Windows are fingerprinted in stretches of so many words, and compared with items in so many pairs at once.
+STRETCH_WORDS = 1 << 16
+PAIRS_AT_ONCE = 1 << 21
 
 MATCH = "doc_id long, item_id long, first_word long, n_words long, similarity double, bits int"
 _PLAIN = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256)).lower()
@@ -111,36 +114,49 @@ class ItemIndex:
             at = np.minimum(np.searchsorted(self.pairs, codes), len(self.pairs) - 1)
             known[first_known[self.pairs[at] == codes] + 1] = 1
         known = np.cumsum(known)
-        sums = None
         found = defaultdict(list)
+        for origin in range(0, n, STRETCH_WORDS):
+            self._search_stretch(words, ids, known, origin, found)
+        return sorted(
+            (self.by_length[length][item][0], *hit)
+            for (length, item), windows in found.items()
+            for hit in self.verified(words, min(length, n), self.by_length[length][item][1], windows)
+        )
+
+    def _search_stretch(
+        self, words: list[bytes], ids: np.ndarray, known: np.ndarray, origin: int, found: dict[tuple, list]
+    ) -> None:
+        """Add the windows within the radius of an item that start in the stretch of words from ``origin``.
+
+        ``known`` counts the word pairs of items before each word.
+        """
+        n, sums = len(words), None
         for length in self.by_length:
             width = min(length, n)
             if width < length and width - SHINGLE_WORDS + 1 < self.needed[length]:
                 continue  # too short to share enough shingles
-            if length > 1 and known[-1] < self.needed[length]:
+            stop = min(origin + STRETCH_WORDS, n - width + 1)
+            if stop <= origin:
                 continue
             if length > 1:
-                starts = np.flatnonzero(known[width:] - known[:n - width + 1] >= self.needed[length])
+                starts = np.flatnonzero(known[origin + width:stop + width] - known[origin:stop] >= self.needed[length])
             else:
-                starts = np.flatnonzero(ids >= 0)
+                starts = np.flatnonzero(ids[origin:stop] >= 0)
             if not len(starts):
                 continue
             if sums is None:
-                sums = np.zeros((n + 1, 64), np.uint32)
-                np.cumsum(word_bits(words), axis=0, out=sums[1:], dtype=np.uint32)
-            for first in range(0, len(starts), 1 << 15):
-                part = starts[first:first + (1 << 15)]
-                prints = np.packbits((sums[part + width] - sums[part]) * 2 > width, axis=1).view(np.uint64)[:, 0]
-                blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
-                maybe = np.flatnonzero(np.logical_or.reduce([self.near[length][b, blocks[:, b]] for b in range(BLOCKS)]))
-                bits = np.bitwise_count(prints[maybe, None] ^ self.prints[length][None])
+                bits = word_bits(words[origin:origin + STRETCH_WORDS + max(self.by_length)])
+                sums = np.zeros((len(bits) + 1, 64), np.uint32)
+                np.cumsum(bits, axis=0, out=sums[1:], dtype=np.uint32)
+            prints = np.packbits((sums[starts + width] - sums[starts]) * 2 > width, axis=1).view(np.uint64)[:, 0]
+            blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
+            maybe = np.flatnonzero(np.logical_or.reduce([self.near[length][b, blocks[:, b]] for b in range(BLOCKS)]))
+            rows_at_once = max(1, PAIRS_AT_ONCE // len(self.prints[length]))
+            for first in range(0, len(maybe), rows_at_once):
+                rows = maybe[first:first + rows_at_once]
+                bits = np.bitwise_count(prints[rows, None] ^ self.prints[length][None])
                 for row, item in zip(*np.nonzero(bits <= self.radius)):
-                    found[length, int(item)].append((int(bits[row, item]), int(part[maybe[row]])))
-        return sorted(
-            (self.by_length[length][item][0], *hit)
-            for (length, item), windows in found.items()
-            for hit in self.verified(words, min(length, n), self.by_length[length][item][1], windows)
-        )
+                    found[length, int(item)].append((int(bits[row, item]), origin + int(starts[rows[row]])))
 
     def verified(self, words: list[bytes], length: int, wanted: Counter, windows: list[tuple[int, int]]) -> list[tuple]:
         """Of the candidate windows (bits, start) for one item, those similar enough that don't overlap a better one."""

@@ -201,7 +201,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame) -> RuleModel:
     in either are left out.
     """
     sample = sampled(docs, "doc_id", TREES * TREE_ROWS, docs.count())
-    features = [row.features for row in with_rules(sample, None).select("features").toLocalIterator()]
+    features = [row.features for row in with_rules(sample, None).select("features").collect()]
     forest = grow_forest(np.array(features).reshape(-1, FEATURES))
     known = labels.select("doc_id", "quality").filter("quality in (0, 1)").dropDuplicates(["doc_id"])
     scored = with_rules(docs, forest).filter(~base_failed()).select(

@@ -261,6 +261,17 @@ def write_clustered(spark: SparkSession, folder: str, out: str | None = None) ->
 WRITE_CLUSTERED_SQL = "SELECT * FROM credencial_acceso"
 
 
+def write_credentials_on_curve(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Rewrite the stored credentials so that state, login-time and owner filters all read less; read them back."""
+    out = out or scratch_dir(spark, "write_credentials_on_curve")
+    path = table_path(out, "credencial_acceso_en_curva")
+    layout.write_on_curve(_t(spark, folder, CREDENCIAL.name), path)
+    return read_back(spark, path)
+
+
+WRITE_CREDENTIALS_ON_CURVE_SQL = "SELECT * FROM credencial_acceso"
+
+
 def write_clustered_users(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rewrite the stored users laid out for surname, active-flag and state lookups; read them back."""
     out = out or scratch_dir(spark, "write_clustered_users")

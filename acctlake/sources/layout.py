@@ -13,6 +13,10 @@ Users are partitioned by state word and active flag and sorted on
 ``apellido_clave``, the surname folded so that all spellings equal ignoring case
 and accents lie together.
 
+A third layout serves several filters on credentials equally: rows lie along a
+curve through state, login time and owner (``posicion``, the interleaved bits of
+each value's rank), so every file covers a narrow range of all three.
+
 Timestamps are written as INT64 microseconds: Parquet keeps no usable
 statistics for the legacy INT96 encoding, and without statistics no row group
 can be skipped. Stored values are never changed; the added columns are derived
@@ -36,6 +40,9 @@ STATE_PARTITION = "estado_particion"
 ACTIVE_PARTITION = "activo_particion"
 SURNAME_KEY = "apellido_clave"
 OTHER_STATE = "OTRO"
+CURVE_POSITION = "posicion"
+# Each column is cut into 2 ** CURVE_BITS ranges of about equally many rows.
+CURVE_BITS = 8
 # Rows that one task sorts and writes; small tables still get a few tasks.
 ROWS_PER_TASK = 4_000_000
 LEAST_TASKS = 8
@@ -92,6 +99,47 @@ def _write_sorted(
         spark.conf.set("spark.sql.parquet.outputTimestampType", previous)
 
 
+def _range_rank(value: F.Column, bounds: list[int]) -> F.Column:
+    """How many of the ascending ``bounds`` lie at or below ``value``, by binary search; 0 for NULL."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(CURVE_BITS))))
+    known = F.array(*(F.lit(bound).cast("long") for bound in bounds))
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: at + F.when(value >= F.get(known, at + step - 1), step).otherwise(F.lit(0))
+    )
+
+
+def interleaved(ranks: list[str]) -> F.Column:
+    """The position on the curve: the ranks' bits in turn, highest first."""
+    position = F.lit(0).cast("long")
+    for bit in range(CURVE_BITS):
+        for place, rank in enumerate(reversed(ranks)):
+            digit = F.shiftright(F.col(rank), bit).bitwiseAND(F.lit(1)).cast("long")
+            position = position.bitwiseOR(F.shiftleft(digit, bit * len(ranks) + place))
+    return position
+
+
+def write_on_curve(df: DataFrame, path: str, partitions: int | None = None, mode: str = "errorifexists") -> None:
+    """Write credentials so that filters on state, login time or owner each read a part of the files.
+
+    The bounds of the ranges are approximate percentiles, so skewed values still
+    spread evenly. :func:`read_clustered` reads the result.
+    """
+    data = conform(df, CREDENCIAL).withColumn(STATE_PARTITION, _state_partition("estado"))
+    values = {"_login": F.unix_micros("ultima_sesion"), "_owner": F.col("usuario_id")}
+    ranges = 1 << CURVE_BITS
+    marks = [i / ranges for i in range(1, ranges)]
+    found = data.agg(*(F.percentile_approx(value, marks, 10 * ranges).alias(name) for name, value in values.items())).first()
+    # The few states take the highest bits, one half of the range for the first.
+    state = F.lit(ranges - 1)
+    for place, word in enumerate((*STATE_DOMAIN, OTHER_STATE)):
+        state = F.when(F.col(STATE_PARTITION) == word, F.lit(ranges - (ranges >> place))).otherwise(state)
+    ranked = data.withColumns(
+        {"_state": state, **{name: _range_rank(value, found[name] or []) for name, value in values.items()}}
+    )
+    placed = ranked.withColumn(CURVE_POSITION, interleaved(["_state", *values])).drop("_state", *values)
+    _write_sorted(placed, path, [], CURVE_POSITION, CREDENCIAL.primary_key, partitions, mode)
+
+
 def write_clustered_users(df: DataFrame, path: str, partitions: int | None = None, mode: str = "errorifexists") -> None:
     """Write users laid out for lookups by surname, active flag and state."""
     data = conform(df, USUARIO).withColumns(
@@ -134,11 +182,12 @@ def read_clustered(
     lo: dt.datetime | None = None,
     hi: dt.datetime | None = None,
     spec: TableSpec = CREDENCIAL,
+    owners: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Read the laid-out table, optionally filtered by state (collated) and a login range (UTC).
+    """Read the laid-out table, optionally filtered by state (collated), a login range (UTC) and a range of owner ids.
 
     The state filter is applied twice: on the partition column, which prunes
-    folders, and exactly on the stored value under the collation.
+    folders or files, and exactly on the stored value under the collation.
     """
     df = spark.read.parquet(path)
     if state is not None:
@@ -148,6 +197,8 @@ def read_clustered(
         df = df.where(F.col("ultima_sesion") >= instant_literal(lo))
     if hi is not None:
         df = df.where(F.col("ultima_sesion") <= instant_literal(hi))
+    if owners is not None:
+        df = df.where(F.col("usuario_id").between(*owners))
     return df.select(*spec.names)
 
 

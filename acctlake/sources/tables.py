@@ -186,6 +186,24 @@ def publish(spark: SparkSession, aside: str, path: str) -> None:
         raise OSError(f"cannot rename {aside} to {path}")
 
 
+def replace_published(spark: SparkSession, aside: str, path: str) -> None:
+    """Put what was written to ``aside`` in the place of the table at ``path``.
+
+    The table is away only between two renames, not while rows are written. Its
+    earlier version stays beside it as ``<path>.old-<id>``, for readers that have
+    begun and as a way back; remove it when neither is needed.
+    """
+    earlier = f"{path.rstrip('/')}.old-{uuid.uuid4().hex[:12]}"
+    if not table_exists(spark, path):
+        return publish(spark, aside, path)
+    publish(spark, path, earlier)
+    try:
+        publish(spark, aside, path)
+    except Exception:
+        publish(spark, earlier, path)
+        raise
+
+
 def aside_of(path: str) -> str:
     """A fresh name next to ``path`` for what :func:`publish` moves there."""
     return f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"

@@ -27,7 +27,7 @@ from acctlake.operators.ids import assign_ids
 from acctlake.plans.loads import signup_candidates
 from acctlake.schema import CREDENCIAL, LOG_ERRORES, SPECS, USUARIO
 from acctlake.session import scratch_dir
-from acctlake.sources.tables import read_input, table_path
+from acctlake.sources.tables import aside_of, read_input, replace_published, table_path
 
 BATCH = "batch"
 
@@ -82,9 +82,11 @@ def batches(spark: SparkSession, out: str, name: str, before: int | None = None)
 
 
 def publish(df: DataFrame, out: str, name: str) -> DataFrame:
-    """Replace the table ``name`` of ``out`` with the state reached so far, and read it back."""
+    """Replace the table ``name`` of ``out`` with the state reached so far, once that is written, and read it back."""
     path = table_path(out, name)
-    df.write.mode("overwrite").parquet(path)
+    aside = aside_of(path)
+    df.write.parquet(aside)
+    replace_published(df.sparkSession, aside, path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

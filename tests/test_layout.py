@@ -9,11 +9,12 @@ import glob
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 from acctlake.functions.collation import ci
 from acctlake.schema import CREDENCIAL, USUARIO
-from acctlake.sources.layout import read_back, read_clustered, read_clustered_users, write_clustered, write_clustered_users
-from acctlake.sources.tables import read_input
+from acctlake.sources.layout import read_back, read_clustered, read_clustered_users, write_clustered, write_clustered_users, write_on_curve
+from acctlake.sources.tables import aside_of, read_input, replace_published
 
 def scan_metrics(df) -> dict:
     """Metrics of the Parquet scan after running ``df``: files, partitions and rows read."""
@@ -22,7 +23,8 @@ def scan_metrics(df) -> dict:
     for i in range(leaves.size()):
         metrics = leaves.apply(i).metrics()
         if metrics.contains("numFiles"):
-            return {k: metrics.apply(k).value() for k in ("numFiles", "numPartitions", "numOutputRows")}
+            names = ("numFiles", "numPartitions", "numOutputRows")
+            return {k: metrics.apply(k).value() for k in names if metrics.contains(k)}
     raise AssertionError("no file scan in the plan")
 
 
@@ -90,3 +92,41 @@ def test_user_layout_lets_lookups_read_less(spark, odd, workdir):
         found = read_clustered_users(spark, path, **choice)
         assert Counter(map(tuple, found.collect())) == Counter(map(tuple, users.where(rows).collect()))
         assert scan_metrics(found)["numOutputRows"] < total
+
+
+def test_one_layout_serves_filters_on_state_login_time_and_owner(spark, sf001, workdir):
+    creds = read_input(spark, sf001, "credencial_acceso")
+    path = f"{workdir}/curve"
+    write_on_curve(creds, path, partitions=64)
+    total = creds.count()
+    last = creds.agg({"usuario_id": "max"}).first()[0]
+    filters = (
+        ({"state": "inactivo"}, ci("estado") == "inactivo", 0.6),
+        ({"lo": LO, "hi": HI}, "ultima_sesion BETWEEN timestamp'2025-06-01 00:00:00Z' AND timestamp'2025-06-01 06:00:00Z'", 0.4),
+        ({"owners": (last // 2, last // 2 + 9)}, f"usuario_id BETWEEN {last // 2} AND {last // 2 + 9}", 0.4),
+    )
+    for choice, rows, share in filters:
+        found = read_clustered(spark, path, **choice)
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, creds.where(rows).collect()))
+        assert scan_metrics(found)["numOutputRows"] <= share * total, choice
+
+
+def test_curve_takes_missing_and_equal_values(spark, sf0001, workdir):
+    creds = read_input(spark, sf0001, "credencial_acceso")
+    same = creds.selectExpr(*(f"CAST(NULL AS timestamp) {c}" if c == "ultima_sesion" else c for c in CREDENCIAL.names))
+    for name, rows in (("none", creds.limit(0)), ("same", same)):
+        write_on_curve(rows, f"{workdir}/{name}")
+        assert read_back(spark, f"{workdir}/{name}").count() == rows.count()
+
+
+def test_a_replaced_table_keeps_its_earlier_version(spark, workdir):
+    path = f"{workdir}/t.parquet"
+    for rows in (3, 5):
+        aside = aside_of(path)
+        spark.range(rows).write.parquet(aside)
+        replace_published(spark, aside, path)
+    (earlier,) = glob.glob(f"{path}.old-*")
+    assert (spark.read.parquet(path).count(), spark.read.parquet(earlier).count()) == (5, 3)
+    with pytest.raises(Exception):
+        replace_published(spark, f"{workdir}/missing", path)
+    assert spark.read.parquet(path).count() == 5

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from acctlake.plans import history, in_place, loads, maintenance, quality, reports
+from acctlake.plans import history, in_place, loads, maintenance, quality, reports, summaries
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -34,6 +34,7 @@ CASES = [
     (reports.public_users, reports.PUBLIC_USERS_SQL),
     (reports.safe_credentials, reports.SAFE_CREDENTIALS_SQL),
     (reports.consistency_report, reports.CONSISTENCY_REPORT_SQL),
+    (summaries.account_totals, summaries.ACCOUNT_TOTALS_SQL),
     (reports.password_age_by_state, reports.PASSWORD_AGE_BY_STATE_SQL),
     (reports.stale_active_credentials, reports.STALE_ACTIVE_CREDENTIALS_SQL),
     (quality.null_violations, quality.NULL_VIOLATIONS_SQL),
@@ -83,6 +84,7 @@ CASES = [
     (loads.write_table_job, loads.READ_TABLE_SQL),
     (loads.write_clustered, loads.WRITE_CLUSTERED_SQL),
     (loads.write_clustered_users, loads.WRITE_CLUSTERED_USERS_SQL),
+    (loads.write_credentials_on_curve, loads.WRITE_CREDENTIALS_ON_CURVE_SQL),
     (loads.bulk_load_accounts, loads.BULK_LOAD_ACCOUNTS_SQL),
     (loads.load_signups, loads.LOAD_SIGNUPS_SQL),
     (loads.entry_latest_changes, loads.ENTRY_LATEST_CHANGES_SQL),

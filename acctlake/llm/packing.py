@@ -258,16 +258,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """Add ``sequence_id`` and ``offset`` to every row of ``pieces``, whose ``length`` is 1 to ``capacity``.
 
     Each sequence is filled without gaps from offset 0. Other columns pass
-    through; they should be small, as rows are sorted by length once. Pieces
-    of equal length may trade places, so any repeated rows are placed apart.
+    through and may be large: only the lengths are sorted. Pieces of equal
+    length may trade places, so any repeated rows are placed apart.
     """
     spark = pieces.sparkSession
     names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    sized = stage(pieces.select(*names, F.rand(11).alias("_tie")), "pieces")
+    whole = stage(pieces.select(*names, F.monotonically_increasing_id().alias("_piece")), "pieces")
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Ties are dealt at random, so that a length held by many pieces spreads over partitions.
+    # Ties are dealt by a hash, so that a length held by many pieces spreads over partitions.
     ordered = stage(
-        sized.repartitionByRange(parts, "length", "_tie")
+        whole.select("_piece", "length", F.xxhash64("_piece").alias("_tie"))
+        .repartitionByRange(parts, "length", "_tie")
         .sortWithinPartitions("length")
         .withColumn("_row", F.monotonically_increasing_id())
         .drop("_tie"),
@@ -292,20 +293,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         sequence, offset = slots.place(length.to_numpy(), before[run] + row.to_numpy() - firsts[run])
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    return ordered.withColumn("_at", placed("length", "_row")).select(*names, "_at.sequence_id", "_at.offset")
+    places = ordered.select("_piece", placed("length", "_row").alias("_at")).select("_piece", "_at.*")
+    return whole.join(places, "_piece").select(*names, "sequence_id", "offset")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The place of every piece of every document, with a checksum of its token ids.
+    """Every piece of every document with its place in a sequence, its token ids and their checksum.
 
-    The ids themselves are those of :func:`token_pieces`, which a loader can
-    join on ``doc_id`` and ``piece``.
+    The tokens of a sequence are the ``ids`` of its pieces, joined by ``offset``.
     """
-    pieces = token_pieces(docs, vocabulary, sequence_tokens)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), sequence_tokens)
+    pieces = token_pieces(docs, vocabulary, sequence_tokens).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces, sequence_tokens).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing of a folder's documents with the vocabulary in ``$TOKENIZER_DIR``."""
+    """The places and checksums of a folder's documents, packed with the vocabulary in ``$TOKENIZER_DIR``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack_documents(read_table(spark, folder, "documents"), vocabulary)
+    return pack_documents(read_table(spark, folder, "documents"), vocabulary).drop("ids")

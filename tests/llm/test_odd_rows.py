@@ -65,5 +65,5 @@ def test_stages_keep_columns_and_take_odd_rows(spark, odd_docs, no_docs, labels,
         assert 0 < kept.count() <= odd_docs.count(), name
         assert stage(spark, no_docs, str(tmp_path)).count() == 0, name
     assert corpus_pipeline.run(spark, str(tmp_path)).columns == [
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
     ]

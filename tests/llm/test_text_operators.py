@@ -123,6 +123,19 @@ def test_packing_round_trip(spark, sf001, docs):
     assert len(by_sequence) <= 1.01 * total / 2048 + 1
 
 
+def test_packed_sequences_hold_the_tokens_of_every_text(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY)
+    texts = {1: "one short text", 2: None, 3: "a longer text of many words " * 900, 4: "one short text"}
+    rows = packing.pack_documents(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), vocabulary).collect()
+    sequences = defaultdict(bytes)
+    for row in sorted(rows, key=lambda row: (row.sequence_id, row.offset)):
+        sequences[row.sequence_id] += row.ids
+    for doc_id, text in texts.items():
+        pieces = sorted((row for row in rows if row.doc_id == doc_id), key=lambda row: row.piece)
+        held = b"".join(sequences[row.sequence_id][4 * row.offset:4 * (row.offset + row.length)] for row in pieces)
+        assert np.frombuffer(held, "<u4").tolist() == [*packing.load_tokenizer(vocabulary).ids(text or ""), 0]
+
+
 def test_special_tokens_are_read_as_the_vocabulary_does():
     tokenizer = packing.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
     for text in ("a  b   c\n\n d \t x", "it's I'LL", "<|endoftext|> after", "", "  　x  ", "😀 naïve １２ ³½"):

@@ -23,6 +23,7 @@ from acctlake.operators.ids import rank_rows
 from acctlake.operators.joins import distinct_by_key
 from acctlake.operators.ranges import add_numbers, add_previous, range_width
 from acctlake.schema import USUARIO
+from acctlake.session import partitions_for_rows
 
 TRACKED = ("nombre", "activo")
 
@@ -63,7 +64,11 @@ def overlay_writes(target: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def _overlay(target: DataFrame, writes: DataFrame, how: str) -> DataFrame:
-    joined = target.join(writes, "id_usuario", how)
+    return _written_over(target.join(writes, "id_usuario", how))
+
+
+def _written_over(joined: DataFrame) -> DataFrame:
+    """Rows with the values of their ``_w_<column>`` structs; columns without a write kept."""
     return joined.withColumns(
         {c: F.when(F.col(f"_w_{c}").isNotNull(), F.col(f"_w_{c}.v")).otherwise(F.col(c)) for c in TRACKED}
     ).drop(*[f"_w_{c}" for c in TRACKED])
@@ -155,19 +160,6 @@ def compact_log(changes: DataFrame, horizon: int) -> DataFrame:
     return kept.select(late.columns).unionByName(late)
 
 
-def _long_writes(statements: DataFrame) -> DataFrame:
-    """One row per (statement, written tracked column) with the value as struct ``val``."""
-    items = []
-    for c in TRACKED:
-        vals = [
-            (F.col(o) if o == c else F.lit(None).cast(USUARIO.column(o).data_type)).alias(o) for o in TRACKED
-        ]
-        items.append(F.when(_sets(c), F.struct(F.lit(c).alias("col"), F.struct(*vals).alias("val"))))
-    return statements.select(
-        "id_usuario", "commit_seq", "stmt_seq", F.explode(F.filter(F.array(*items), lambda x: x.isNotNull())).alias("_w")
-    ).select("id_usuario", "commit_seq", "stmt_seq", F.col("_w.col").alias("col"), F.col("_w.val").alias("val"))
-
-
 def read_committed(
     base: DataFrame,
     changes: DataFrame,
@@ -177,78 +169,74 @@ def read_committed(
 ) -> DataFrame:
     """What each read sees: per column, the last committed write at or before its position.
 
-    An as-of lookup per (user, column). Partitioning a window by user alone
-    would put a busy user's whole history in one task, so commit positions are
-    cut into ranges of equal width and the lookup runs in two bounded steps,
-    like a parallel prefix scan:
+    An as-of lookup per user. Partitioning a window by user alone would put a
+    busy user's whole history in one task, so commit positions are cut into
+    ranges of equal width and the lookup runs in two bounded steps, like a
+    parallel prefix scan:
 
-    1. inside each (user, column, range) the reads are ordered among the writes
-       and pick the last write before them in the same range;
-    2. the last write of each earlier range, a per-range aggregate, is carried
-       forward with a window over the range summaries of one (user, column).
+    1. inside each (user, range) the reads are ordered among the writes and
+       pick each column's last write before them in the same range;
+    2. the last writes of each earlier range, a per-range aggregate, are carried
+       forward with a window over the range summaries of one user.
 
     Without ``buckets``, the number of ranges grows with the log (one range per
     ``rows_per_bucket`` committed statements, at least 1024), so a range holds
-    a bounded share of even the busiest user's writes. A read that finds
-    neither keeps the stored value.
+    a bounded share of even the busiest user's writes. The number of tasks grows
+    with the tables too. A read that finds neither keeps the stored value.
     """
     statements = committed(changes)
     width = range_width(statements, "commit_seq", buckets, rows_per_bucket)
-
-    stored = distinct_by_key(base.select("id_usuario", *TRACKED), "id_usuario")
-    known_reads = reads.select("read_id", "id_usuario", "position").join(
-        stored.select("id_usuario"), "id_usuario", "left_semi"
-    )
-    writes = _long_writes(statements).withColumn("b", F.floor(F.col("commit_seq") / width))
-    cols = F.explode(F.array(*[F.lit(c) for c in TRACKED])).alias("col")
-    read_rows = known_reads.select("read_id", "id_usuario", "position", cols).withColumn(
-        "b", F.floor(F.col("position") / width)
+    parts = partitions_for_rows(changes, reads, base)
+
+    stored = base.select("id_usuario", *TRACKED).repartition(parts, "id_usuario").distinct()
+    known_reads = (
+        reads.select("read_id", "id_usuario", "position")
+        .distinct()
+        .join(stored.select("id_usuario"), "id_usuario", "left_semi")
+        .withColumn("b", F.floor(F.col("position") / width))
     )
+    written = {f"_w_{c}": F.when(_sets(c), F.struct(F.col(c).alias("v"))) for c in TRACKED}
+    writes = statements.withColumns({"b": F.floor(F.col("commit_seq") / width), **written})
 
-    # Step 1: last write before the read inside its own range.
+    # Step 1: last writes before the read inside its own range.
     union = writes.select(
-        "id_usuario", "col", "b", F.col("commit_seq").alias("pos"), F.lit(0).alias("kind"), "stmt_seq",
-        F.lit(None).cast("long").alias("read_id"), "val",
+        "id_usuario", "b", F.col("commit_seq").alias("pos"), F.lit(0).alias("kind"), "stmt_seq", *written
     ).unionByName(
-        read_rows.select(
-            "id_usuario", "col", "b", F.col("position").alias("pos"), F.lit(1).alias("kind"),
-            F.lit(None).cast("int").alias("stmt_seq"), "read_id", F.lit(None).cast(writes.schema["val"].dataType).alias("val"),
-        )
+        known_reads.select("id_usuario", "b", F.col("position").alias("pos"), F.lit(1).alias("kind"), "read_id"),
+        allowMissingColumns=True,
     )
-    in_range = Window.partitionBy("id_usuario", "col", "b").orderBy("pos", "kind", "stmt_seq").rowsBetween(
+    in_range = Window.partitionBy("id_usuario", "b").orderBy("pos", "kind", "stmt_seq").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = (
-        union.withColumn("_local", F.last(F.when(F.col("kind") == 0, F.struct("val")), ignorenulls=True).over(in_range))
+        union.repartition(parts, "id_usuario", "b")
+        .withColumns({w: F.last(w, ignorenulls=True).over(in_range) for w in written})
         .where(F.col("kind") == 1)
-        .select("read_id", "id_usuario", "col", "b", "_local")
+        .select("read_id", "id_usuario", "b", *written)
     )
 
-    # Step 2: carry the last write of earlier ranges forward.
-    summaries = writes.groupBy("id_usuario", "col", "b").agg(
-        F.max_by(F.struct("val"), F.struct("commit_seq", "stmt_seq")).alias("_last")
-    ).withColumn("kind", F.lit(1))
-    markers = read_rows.select("id_usuario", "col", "b").distinct().withColumn(
-        "_last", F.lit(None).cast(summaries.schema["_last"].dataType)
-    ).withColumn("kind", F.lit(0))
-    earlier = Window.partitionBy("id_usuario", "col").orderBy("b", "kind").rowsBetween(Window.unboundedPreceding, -1)
+    # Step 2: carry the last writes of earlier ranges forward.
+    summaries = (
+        writes.select("id_usuario", "b", "commit_seq", "stmt_seq", *written)
+        .repartition(parts, "id_usuario", "b")
+        .groupBy("id_usuario", "b")
+        .agg(*[F.max_by(w, F.when(F.col(w).isNotNull(), _order())).alias(w) for w in written])
+        .withColumn("kind", F.lit(1))
+    )
+    markers = known_reads.select("id_usuario", "b").distinct().withColumn("kind", F.lit(0))
+    earlier = Window.partitionBy("id_usuario").orderBy("b", "kind").rowsBetween(Window.unboundedPreceding, -1)
     carry = (
-        markers.unionByName(summaries)
-        .withColumn("_carry", F.last("_last", ignorenulls=True).over(earlier))
+        summaries.unionByName(markers, allowMissingColumns=True)
+        .repartition(parts, "id_usuario")
+        .withColumns({f"_carried{w}": F.last(w, ignorenulls=True).over(earlier) for w in written})
         .where(F.col("kind") == 0)
-        .select("id_usuario", "col", "b", "_carry")
+        .select("id_usuario", "b", *[f"_carried{w}" for w in written])
     )
 
-    seen = local.join(carry, ["id_usuario", "col", "b"], "left").withColumn(
-        "_seen", F.coalesce(F.col("_local"), F.col("_carry"))
-    )
-    per_read = seen.groupBy("read_id", "id_usuario").agg(
-        *[F.max(F.when(F.col("col") == c, F.col("_seen"))).alias(f"_w_{c}") for c in TRACKED]
-    )
-    out = per_read.join(stored, "id_usuario", "inner").withColumns(
-        {c: F.when(F.col(f"_w_{c}").isNotNull(), F.col(f"_w_{c}.val.{c}")).otherwise(F.col(c)) for c in TRACKED}
+    seen = local.join(carry, ["id_usuario", "b"], "left").select(
+        "read_id", "id_usuario", *[F.coalesce(w, f"_carried{w}").alias(w) for w in written]
     )
-    return out.select("read_id", "id_usuario", *TRACKED)
+    return _written_over(seen.join(stored, "id_usuario")).select("read_id", "id_usuario", *TRACKED)
 
 
 def user_version_history(base: DataFrame, changes: DataFrame) -> DataFrame:

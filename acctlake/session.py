@@ -30,6 +30,8 @@ RECOMMENDED_CONF = {
 
 # Target size of one shuffle partition before adaptive coalescing.
 SHUFFLE_PARTITION_BYTES = 256 * 1024 * 1024
+# Rows of one shuffle partition, for jobs whose tasks hold their partition sorted.
+ROWS_PER_PARTITION = 500_000
 
 
 def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
@@ -41,6 +43,15 @@ def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
     return max(cores, -(-int(input_bytes) // SHUFFLE_PARTITION_BYTES))
 
 
+def partitions_for_rows(*tables: DataFrame) -> int:
+    """How many partitions a shuffle of ``tables`` takes: about half a million rows each, at least the configured number.
+
+    A task that sorts or groups its partition then needs no more memory as the tables grow.
+    """
+    rows = sum(table.count() for table in tables)
+    return max(int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_PARTITION))
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "acctlake") -> SparkSession:
     """A session with the recommended settings, for local runs and tests."""
     builder = SparkSession.builder.master(master).appName(app)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from acctlake import session
+from acctlake.operators import changelog
 from acctlake.operators.changelog import lock_order_conflicts
 from acctlake.operators.duplicates import duplicate_account_groups
 from acctlake.operators.ranges import add_numbers, add_previous, range_width
@@ -87,3 +90,27 @@ def test_rebuilt_accounts_are_valid_and_stay_as_they_are(spark, odd, workdir):
     aside = spark.read.parquet(f"{workdir}/one/credencial_cuarentena.parquet")
     assert kept + aside.count() == read_input(spark, odd, "credencial_acceso").count()
     assert aside.where(F.size("violations") == 0).count() == 0
+
+
+@pytest.fixture
+def busy_log(spark, monkeypatch):
+    """A log of 400 statements, most of them for one user, and partitions of at most 10 rows."""
+    monkeypatch.setattr(session, "ROWS_PER_PARTITION", 10)
+    return spark.range(400).selectExpr(
+        "id div 2 AS txn_id", "id div 2 AS commit_seq", "cast(id % 2 AS int) AS stmt_seq", "if(id % 4 = 0, id, 1) AS id_usuario",
+        "array('nombre') AS set_cols", "cast(id AS string) AS nombre", "true AS activo",
+    )
+
+
+def partitions_by(df, *columns):
+    """Partition counts of the shuffles of ``df`` by exactly these columns."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [int(n) for n in re.findall(rf"hashpartitioning\({', '.join(rf'{c}#\d+L?' for c in columns)}, (\d+)\)", plan)]
+
+
+def test_reads_are_looked_up_in_partitions_of_bounded_size(spark, busy_log):
+    users = spark.range(400).selectExpr("id AS id_usuario", "'stored' AS nombre", "true AS activo")
+    reads = spark.range(5).selectExpr("id AS read_id", "1L AS id_usuario", "40 * id AS position")
+    seen = changelog.read_committed(users, busy_log, reads)
+    assert min(partitions_by(seen, "id_usuario", "b")) >= 40
+    assert {row.read_id: row.nombre for row in seen.collect()} == {i: str(80 * i + 1) for i in range(5)}

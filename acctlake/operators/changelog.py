@@ -277,22 +277,24 @@ def lock_order_conflicts(users: DataFrame, changes: DataFrame) -> DataFrame:
     """Pairs of users that some transactions lock in ascending and others in descending id order.
 
     A transaction locks a user at its first statement that writes a column of
-    it. Users that a single transaction locks are left out first, since a
-    conflict takes two; the rest are paired within each transaction.
+    it. The log is dealt out by transaction, never by user, since one user may
+    hold a large share of it. Whether users are stored is asked only of the
+    pairs in conflict.
     """
+    parts = partitions_for_rows(changes)
     locks = (
         changes.where(F.size("set_cols") > 0)
+        .select("txn_id", "id_usuario", "stmt_seq")
+        .repartition(parts, "txn_id")
         .groupBy("txn_id", "id_usuario")
         .agg(F.min("stmt_seq").alias("at"))
-        .join(users.select("id_usuario").distinct(), "id_usuario", "left_semi")
     )
-    contested = locks.groupBy("id_usuario").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    locks = locks.join(contested, "id_usuario", "left_semi")
     low = locks.select("txn_id", F.col("id_usuario").alias("id_menor"), F.col("at").alias("_low"))
     high = locks.select("txn_id", F.col("id_usuario").alias("id_mayor"), F.col("at").alias("_high"))
-    return (
+    conflicts = (
         low.join(high, "txn_id")
         .where(F.col("id_menor") < F.col("id_mayor"))
+        .repartition(parts, "id_menor", "id_mayor")
         .groupBy("id_menor", "id_mayor")
         .agg(
             F.count_if(F.col("_low") < F.col("_high")).alias("ascendentes"),
@@ -300,3 +302,6 @@ def lock_order_conflicts(users: DataFrame, changes: DataFrame) -> DataFrame:
         )
         .where((F.col("ascendentes") > 0) & (F.col("descendentes") > 0))
     )
+    for column in ("id_menor", "id_mayor"):
+        conflicts = conflicts.join(users.select(F.col("id_usuario").alias(column)), column, "left_semi")
+    return conflicts.select("id_menor", "id_mayor", "ascendentes", "descendentes")

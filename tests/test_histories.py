@@ -114,3 +114,11 @@ def test_reads_are_looked_up_in_partitions_of_bounded_size(spark, busy_log):
     seen = changelog.read_committed(users, busy_log, reads)
     assert min(partitions_by(seen, "id_usuario", "b")) >= 40
     assert {row.read_id: row.nombre for row in seen.collect()} == {i: str(80 * i + 1) for i in range(5)}
+
+
+def test_locks_are_dealt_out_by_transaction_and_not_by_user(spark, busy_log):
+    users = spark.range(400).selectExpr("id AS id_usuario")
+    found = lock_order_conflicts(users, busy_log)
+    assert min(partitions_by(found, "txn_id")) >= 40
+    assert not partitions_by(found, "id_usuario")
+    assert found.count() == 0

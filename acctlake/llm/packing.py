@@ -263,11 +263,11 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     spark = pieces.sparkSession
     names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
-    whole = stage(pieces.select(*names, F.monotonically_increasing_id().alias("_piece")), "pieces")
+    whole = stage(pieces.select(*names, F.monotonically_increasing_id().alias("_piece"), F.rand(11).alias("_tie")), "pieces")
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    # Ties are dealt by a hash, so that a length held by many pieces spreads over partitions.
+    # Ties are dealt at random, so that a length held by many pieces spreads over partitions.
     ordered = stage(
-        whole.select("_piece", "length", F.xxhash64("_piece").alias("_tie"))
+        whole.select("_piece", "length", "_tie")
         .repartitionByRange(parts, "length", "_tie")
         .sortWithinPartitions("length")
         .withColumn("_row", F.monotonically_increasing_id())

@@ -358,8 +358,7 @@ def nightly_account_update(
 
     transitions = stage(updates.state_transitions(states, users), "state-transitions")
     _, users, creds = updates.apply_state_transitions(users, creds, transitions)
-    users = stage(updates.apply_flag_requests(users, _t(spark, folder, "solicitud_activo"), attempts), "nightly-users")
-    creds = stage(creds, "nightly-credentials")
+    users = updates.apply_flag_requests(users, _t(spark, folder, "solicitud_activo"), attempts)
     creds, rejected = updates.apply_password_requests(creds, users, passwords, as_of)
     _, users, creds = cascade.cascade_delete(users, creds, _t(spark, folder, "bajas"))
 
